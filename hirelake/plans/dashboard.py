@@ -6,7 +6,9 @@ Each function takes a session and the folder holding ``jobs`` and
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.operators import dashboard as dash
 from hirelake.operators import quality, skills
@@ -229,3 +231,34 @@ n AS (SELECT job_id, count(DISTINCT skill) AS k FROM job_skills WHERE job_id IS
 SELECT coalesce(k, 0)::BIGINT AS n_skills, count(*)::BIGINT AS postings
 FROM ids LEFT JOIN n USING (job_id) GROUP BY 1 ORDER BY 1
 """
+
+
+def dashboard_results(jobs: DataFrame, skills_df: DataFrame, flt: JobFilter, n: int = 1000,
+                      topn: int = 15) -> dict[str, DataFrame]:
+    """All result tables of one dashboard view. The filtered postings feed
+    six results, so they are persisted once (memory, spilling to disk) and
+    each result reads them instead of rescanning the table."""
+    filtered = flt.apply(jobs).persist(StorageLevel.MEMORY_AND_DISK)
+    everything = JobFilter("", None, None, None, None)
+    listing = dash.job_listing(filtered, everything, n)
+    hist = dash.salary_histogram(filtered, JobFilter("", None, None, flt.smin, flt.smax))
+    return {
+        "listing": listing,
+        "trend": dash.daily_trend(filtered, everything),
+        "companies": dash.top_companies(filtered, everything, topn),
+        "salary_histogram": hist,
+        "category_report": skills.category_report(filtered, skills_df, everything),
+        "kpis": dash.listing_kpis(listing),
+    }
+
+
+def dashboard_refresh(spark: SparkSession, root: str, flt: JobFilter = STANDARD) -> DataFrame:
+    """One dashboard view as a single table: ``result, row`` with each
+    result row as JSON text, in the dashboard's order."""
+    parts = dashboard_results(tables.jobs(spark, root), tables.job_skills(spark, root), flt)
+    out = None
+    for i, (name, df) in enumerate(parts.items()):
+        rows = df.select(F.lit(i).alias("part"), F.lit(name).alias("result"),
+                         F.to_json(F.struct(*df.columns)).alias("row"))
+        out = rows if out is None else out.unionByName(rows)
+    return out.select("result", "row")

@@ -8,7 +8,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.operators import approx, cleaning, insights, versions
+from hirelake.operators import approx, cleaning, insights, similarity, versions
 from hirelake.operators.filters import STANDARD
 from hirelake.sources import raw_pages as rp
 from hirelake.sources import responses as rs
@@ -127,3 +127,15 @@ def flatten_raw_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def response_status_summary(spark: SparkSession, root: str) -> DataFrame:
     return rs.response_status_summary(tables.responses(spark, root))
+
+
+def employer_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.employer_clusters(tables.postings(spark, root))
+
+
+def near_duplicate_postings(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.near_duplicate_postings(tables.postings(spark, root))
+
+
+def skill_rank(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.skill_rank(tables.job_skills(spark, root))
