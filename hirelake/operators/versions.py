@@ -50,8 +50,10 @@ def unseen(rows: DataFrame, stored_jobs: DataFrame) -> DataFrame:
 
 def postings_to_load(clean: DataFrame, stored_jobs: DataFrame,
                      order: Sequence[str] = LANDED_ORDER) -> DataFrame:
-    """Winners of ids not yet stored: ``job_id`` plus the cleaned columns."""
-    return unseen(first_versions(clean, order), stored_jobs).select(*CLEAN_COLUMNS)
+    """Winners of ids not yet stored: the cleaned columns, plus the winning
+    row's ``ingest_date`` when the input has one."""
+    carry = ["ingest_date"] if "ingest_date" in clean.columns else []
+    return unseen(first_versions(clean, order, carry), stored_jobs).select(*CLEAN_COLUMNS, *carry)
 
 
 def repost_salary_changes(clean: DataFrame) -> DataFrame:

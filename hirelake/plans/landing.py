@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirelake import schemas
 from hirelake.session import path_exists, scratch_path
@@ -28,7 +29,7 @@ def write_landed(rows: DataFrame, landing: str) -> None:
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     if not path_exists(spark, landing):
-        return spark.createDataFrame([], schemas.LANDED.add("source", "string"))
+        return spark.createDataFrame([], T.StructType(schemas.LANDED.fields + [T.StructField("source", T.StringType())]))
     return spark.read.parquet(landing)
 
 

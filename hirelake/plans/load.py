@@ -33,14 +33,15 @@ class LoadReport:
     skills: int
 
 
-def load(store: PostingStore, clean: DataFrame, order=LANDED_ORDER) -> LoadReport:
+def load(store: PostingStore, clean: DataFrame, order=LANDED_ORDER,
+         load_id: str | None = None) -> LoadReport:
     """Append the first salaried version of every unseen id, with its skills.
 
     The inserted counts are read back from what was written, so they never
     re-evaluate the anti-join against the grown store. Replaying the same
     input inserts nothing."""
     rows = postings_to_load(clean, store.jobs(), order)
-    load_id = store.append(rows)
+    load_id = store.append(rows, load_id)
     counts = store.batch(load_id).agg(
         F.count(F.lit(1)).alias("p"), F.coalesce(F.sum(F.size("skills")), F.lit(0)).alias("s")).first()
     return LoadReport(load_id, int(counts["p"]), int(counts["s"]))

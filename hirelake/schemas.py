@@ -34,6 +34,13 @@ LOADED = T.StructType(JOBS.fields + [
     T.StructField("skills", T.ArrayType(T.StringType())),
 ])
 
+# A loaded row as the store keeps it: the winning row's landing day (when
+# known) and the load that wrote it are kept next to the posting.
+STORED = T.StructType(LOADED.fields + [
+    T.StructField("ingest_date", T.DateType()),
+    T.StructField("load_id", T.StringType()),
+])
+
 # Landed rows in the append-only layout: one posting per row, as JSON text.
 LANDED = T.StructType([
     T.StructField("ingest_date", T.DateType()),

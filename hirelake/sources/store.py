@@ -50,12 +50,11 @@ class PostingStore:
     # --- reads -------------------------------------------------------------
 
     def loaded(self) -> DataFrame:
-        """Rows loaded into this store: ``jobs`` columns, ``skills`` and
-        ``load_id``."""
+        """Rows loaded into this store: ``jobs`` columns, ``skills``, the
+        winning row's ``ingest_date`` (when known) and ``load_id``."""
         path = self.current_path()
         if path is None:
-            schema = schemas.LOADED.add("load_id", "string")
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schemas.STORED)
         return self.spark.read.parquet(path)
 
     def jobs(self) -> DataFrame:
@@ -73,8 +72,9 @@ class PostingStore:
     # --- writes ------------------------------------------------------------
 
     def _write(self, rows: DataFrame, path: str, mode: str, load_id: str) -> None:
+        day = F.col("ingest_date") if "ingest_date" in rows.columns else F.lit(None).cast("date")
         (
-            rows.select(*schemas.JOB_COLUMNS, "skills")
+            rows.select(*schemas.JOB_COLUMNS, "skills", day.alias("ingest_date"))
             .withColumn("load_id", F.lit(load_id))
             .sortWithinPartitions("date_posted")
             .write.mode(mode).parquet(path)
@@ -94,6 +94,9 @@ class PostingStore:
         self._write(rows, f"{self.root}/{self._new_version()}", "error", load_id)
         return load_id
 
+    def schema(self):
+        return schemas.STORED
+
     def batch(self, load_id: str) -> DataFrame:
         """The rows one load wrote, read back from storage."""
         return self.loaded().where(F.col("load_id") == load_id).select(*schemas.JOB_COLUMNS, "skills")
