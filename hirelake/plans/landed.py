@@ -139,3 +139,254 @@ def near_duplicate_postings(spark: SparkSession, root: str) -> DataFrame:
 
 def skill_rank(spark: SparkSession, root: str) -> DataFrame:
     return similarity.skill_rank(tables.job_skills(spark, root))
+
+
+# --- Reference SQL (DuckDB), used by the tests ------------------------------
+
+# The 29 characters Python's str.isspace accepts, for DuckDB's trim.
+_WS_CHARS = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+_WS_SQL = "'" + _WS_CHARS + "'"
+_WS_RE = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in _WS_CHARS) + "]"
+
+_NUM_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+
+
+def _salary_sql(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({col}), '{_NUM_RE}') "
+            f"THEN round(trim({col})::DECIMAL(38,10), 4)::DECIMAL(18,4) END")
+
+
+def _date_sql(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match(substr({col}, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN try_cast(substr({col}, 1, 10) AS DATE) END")
+
+
+CLEAN_ROWS_SQL = f"""
+WITH p AS (
+  SELECT *, CASE WHEN json_valid(job_highlights) THEN json_extract(job_highlights, '$.Qualifications') END AS q
+  FROM postings),
+s AS (
+  SELECT *, CASE
+      WHEN json_type(q) = 'ARRAY' THEN list_transform(
+          list_filter(json_extract(q, '$[*]'), lambda x: json_type(x) = 'VARCHAR'), lambda x: json_extract_string(x, '$'))
+      WHEN json_type(q) = 'VARCHAR' THEN string_split(json_extract_string(q, '$'), '-')
+      ELSE []::VARCHAR[] END AS items,
+    {_salary_sql('job_min_salary')} AS lo, {_salary_sql('job_max_salary')} AS hi
+  FROM p),
+clean AS (
+  SELECT ingest_date, page, job_id, job_title AS title, employer_name AS company, job_location AS location,
+         coalesce(lo, hi) AS salary_min, coalesce(hi, lo) AS salary_max,
+         ((coalesce(lo, hi) + coalesce(hi, lo)) * 0.5)::DECIMAL(21,6) AS avg_salary,
+         {_date_sql('job_posted_at_datetime_utc')} AS date_posted,
+         list_sort(list_distinct(list_filter(list_transform(items, lambda x: lower(trim(x, {_WS_SQL}))),
+                                             lambda x: x IS NOT NULL AND x <> ''))) AS skills
+  FROM s WHERE lo IS NOT NULL OR hi IS NOT NULL)
+"""
+
+CLEAN_POSTINGS_SQL = CLEAN_ROWS_SQL + "SELECT * FROM clean"
+
+QUARANTINE_POSTINGS_SQL = f"""
+SELECT ingest_date, page, job_id, job_min_salary, job_max_salary, job_posted_at_datetime_utc, reason FROM (
+  SELECT *, CASE
+    WHEN job_id IS NULL OR trim(job_id) = '' THEN 'null_id'
+    WHEN (job_min_salary IS NOT NULL AND trim(job_min_salary) <> ''
+          AND NOT regexp_full_match(trim(job_min_salary), '{_NUM_RE}'))
+      OR (job_max_salary IS NOT NULL AND trim(job_max_salary) <> ''
+          AND NOT regexp_full_match(trim(job_max_salary), '{_NUM_RE}')) THEN 'bad_salary'
+    WHEN {_salary_sql('job_min_salary')} IS NULL AND {_salary_sql('job_max_salary')} IS NULL THEN 'no_salary'
+    WHEN job_posted_at_datetime_utc IS NOT NULL AND {_date_sql('job_posted_at_datetime_utc')} IS NULL THEN 'bad_date'
+    END AS reason
+  FROM postings) WHERE reason IS NOT NULL
+"""
+
+UNSALARIED_SHARE_BY_DAY_SQL = f"""
+SELECT ingest_date, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE lo IS NULL AND hi IS NULL)::BIGINT AS unsalaried,
+       count(*) FILTER (WHERE (lo IS NULL) <> (hi IS NULL))::BIGINT AS one_bound,
+       (count(*) FILTER (WHERE lo IS NULL AND hi IS NULL))::DOUBLE / count(*) AS share
+FROM (SELECT ingest_date, {_salary_sql('job_min_salary')} AS lo, {_salary_sql('job_max_salary')} AS hi
+      FROM postings) GROUP BY 1
+"""
+
+POSTING_VERSIONS_SQL = """
+SELECT job_id, count(*)::BIGINT AS deliveries, count(DISTINCT ingest_date)::BIGINT AS days,
+       min(ingest_date) AS first_ingest, max(ingest_date) AS last_ingest,
+       count(DISTINCT (coalesce(job_min_salary, chr(0)) || chr(1) || coalesce(job_max_salary, chr(0))))::BIGINT
+         AS salary_versions,
+       count(DISTINCT query)::BIGINT AS queries
+FROM postings WHERE job_id IS NOT NULL GROUP BY job_id
+"""
+
+_FIRST_SQL = """
+first AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY ingest_date, page, title NULLS FIRST,
+        company NULLS FIRST, location NULLS FIRST, salary_min, salary_max, date_posted NULLS FIRST, skills) AS rn
+    FROM clean WHERE job_id IS NOT NULL) WHERE rn = 1)
+"""
+
+REPOST_SALARY_CHANGES_SQL = CLEAN_ROWS_SQL + "," + _FIRST_SQL + """
+SELECT DISTINCT c.job_id, f.ingest_date AS first_ingest, f.salary_min AS first_min, f.salary_max AS first_max,
+       c.ingest_date, c.page, c.salary_min, c.salary_max
+FROM clean c JOIN first f USING (job_id)
+WHERE (c.ingest_date > f.ingest_date OR (c.ingest_date = f.ingest_date AND c.page > f.page))
+  AND (c.salary_min IS DISTINCT FROM f.salary_min OR c.salary_max IS DISTINCT FROM f.salary_max)
+"""
+
+STORED_VERSION_DRIFT_SQL = CLEAN_ROWS_SQL + """
+, landed AS (SELECT DISTINCT job_id, ingest_date, title, salary_min, salary_max FROM clean
+             WHERE job_id IS NOT NULL AND job_id IN (SELECT job_id FROM jobs))
+SELECT l.job_id, l.ingest_date, l.title, l.salary_min, l.salary_max, s.stored_min, s.stored_max
+FROM landed l
+JOIN (SELECT job_id, min(salary_min) AS stored_min, min(salary_max) AS stored_max FROM jobs GROUP BY 1) s
+  USING (job_id)
+WHERE NOT EXISTS (SELECT 1 FROM jobs j WHERE j.job_id = l.job_id AND j.title IS NOT DISTINCT FROM l.title
+                  AND j.salary_min = l.salary_min AND j.salary_max = l.salary_max)
+"""
+
+POSTING_LAG_DISTRIBUTION_SQL = f"""
+WITH pick AS (
+  SELECT * FROM (
+    SELECT job_id, ingest_date, query, job_posted_at_datetime_utc AS ts,
+           row_number() OVER (PARTITION BY job_id, ingest_date
+                              ORDER BY page, query, job_posted_at_datetime_utc NULLS LAST) AS rn
+    FROM postings WHERE job_id IS NOT NULL) WHERE rn = 1),
+d AS (SELECT query, ingest_date - {_date_sql('ts')} AS lag FROM pick WHERE {_date_sql('ts')} IS NOT NULL)
+SELECT query, CASE WHEN lag < 0 THEN '<0' WHEN lag = 0 THEN '0' WHEN lag = 1 THEN '1' WHEN lag = 2 THEN '2'
+                   WHEN lag <= 6 THEN '3-6' WHEN lag <= 29 THEN '7-29' WHEN lag <= 89 THEN '30-89'
+                   ELSE '90+' END AS bucket, count(*)::BIGINT AS rows
+FROM d GROUP BY 1, 2
+"""
+
+INGEST_DAY_SUMMARY_SQL = """
+WITH ids AS (SELECT DISTINCT ingest_date, job_id FROM postings WHERE job_id IS NOT NULL),
+firsts AS (SELECT job_id, min(ingest_date) AS f FROM ids GROUP BY 1),
+per AS (
+  SELECT i.ingest_date, count(*) AS distinct_ids,
+         count(*) FILTER (WHERE i.ingest_date = f.f AND i.job_id NOT IN (SELECT job_id FROM jobs)) AS new_ids
+  FROM ids i JOIN firsts f USING (job_id) GROUP BY 1),
+r AS (SELECT ingest_date, count(*) AS rows FROM postings GROUP BY 1),
+u AS (SELECT ingest_date, count(*) AS uniq FROM (SELECT DISTINCT * FROM postings) GROUP BY 1)
+SELECT r.ingest_date, r.rows::BIGINT AS rows, coalesce(distinct_ids, 0)::BIGINT AS distinct_ids,
+       coalesce(new_ids, 0)::BIGINT AS new_ids, (coalesce(distinct_ids, 0) - coalesce(new_ids, 0))::BIGINT AS seen_ids,
+       (r.rows - u.uniq)::BIGINT AS copies
+FROM r JOIN u USING (ingest_date) LEFT JOIN per USING (ingest_date)
+"""
+
+EMPLOYER_NAME_VARIANTS_SQL = f"""
+WITH s AS (SELECT employer_name AS spelling, count(*) AS rows FROM postings
+           WHERE employer_name IS NOT NULL GROUP BY 1),
+b AS (SELECT spelling, rows,
+             trim(regexp_replace(regexp_replace(lower(spelling), '[.,]', '', 'g'), '{_WS_RE}+', ' ', 'g'),
+                  {_WS_SQL}) AS base FROM s),
+k AS (SELECT spelling, rows, CASE WHEN regexp_matches(base, ' (inc|llc|corp|ltd|co)$')
+                                  THEN regexp_replace(base, ' (inc|llc|corp|ltd|co)$', '') ELSE base END AS name_key
+      FROM b),
+n AS (SELECT name_key, count(*) AS spellings FROM k GROUP BY 1 HAVING count(*) >= 2)
+SELECT name_key, spelling, rows::BIGINT AS rows, spellings::BIGINT AS spellings FROM k JOIN n USING (name_key)
+"""
+
+QUERY_OVERLAP_SQL = """
+WITH ids AS (SELECT DISTINCT job_id, query FROM postings WHERE job_id IS NOT NULL),
+n AS (SELECT query, count(*) AS n FROM ids GROUP BY 1)
+SELECT a.query AS query_a, b.query AS query_b, count(*)::BIGINT AS shared,
+       any_value(na.n)::BIGINT AS a_ids, any_value(nb.n)::BIGINT AS b_ids
+FROM ids a JOIN ids b ON a.job_id = b.job_id AND a.query < b.query
+JOIN n na ON na.query = a.query JOIN n nb ON nb.query = b.query
+GROUP BY 1, 2
+"""
+
+LOCATION_SALARY_STATS_SQL = """
+WITH one AS (
+  SELECT * FROM (SELECT location, avg_salary,
+                        row_number() OVER (PARTITION BY job_id ORDER BY avg_salary, location NULLS FIRST) AS rn
+                 FROM jobs WHERE job_id IS NOT NULL) WHERE rn = 1)
+SELECT location, count(*)::BIGINT AS postings,
+       median(avg_salary) AS median_salary,
+       min(avg_salary) AS min_salary, max(avg_salary) AS max_salary
+FROM one GROUP BY location HAVING count(*) >= 10
+"""
+
+TOP_SKILLS_BY_TITLE_SQL = f"""
+WITH t AS (SELECT DISTINCT job_id,
+                  lower(trim(regexp_replace(title, '{_WS_RE}+', ' ', 'g'), {_WS_SQL})) AS title
+           FROM jobs WHERE job_id IS NOT NULL AND title IS NOT NULL),
+s AS (SELECT DISTINCT job_id, skill FROM job_skills WHERE job_id IS NOT NULL AND skill <> 'nan'),
+c AS (SELECT title, skill, count(*) AS postings FROM t JOIN s USING (job_id) GROUP BY 1, 2)
+SELECT title, rank::INT AS rank, skill, postings::BIGINT AS postings FROM (
+  SELECT *, row_number() OVER (PARTITION BY title ORDER BY postings DESC, skill) AS rank FROM c)
+WHERE rank <= 5
+"""
+
+_CLEAN_SKILL_SQL = "trim(regexp_replace(lower(regexp_replace(skill, '[^a-z0-9+#. /-]', ' ', 'g')), '\\s+', ' ', 'g'))"
+
+EMERGING_SKILLS_SQL = f"""
+WITH d AS (SELECT job_id, min(date_posted) AS d FROM jobs
+           WHERE job_id IS NOT NULL AND date_posted IS NOT NULL GROUP BY 1),
+s AS (SELECT DISTINCT job_id, {_CLEAN_SKILL_SQL} AS skill FROM job_skills WHERE job_id IS NOT NULL)
+SELECT skill, min(d) AS first_seen, count(*)::BIGINT AS postings,
+       count(*) FILTER (WHERE d >= DATE '2025-10-01')::BIGINT AS recent_postings
+FROM s JOIN d USING (job_id) WHERE skill <> '' GROUP BY skill
+"""
+
+SKILL_SPELLING_GROUPS_SQL = f"""
+WITH r AS (SELECT skill, count(*) AS rows FROM job_skills GROUP BY skill),
+k AS (SELECT skill, rows, regexp_replace({_CLEAN_SKILL_SQL}, '[ ./-]', '', 'g') AS group_key
+      FROM r WHERE {_CLEAN_SKILL_SQL} <> ''),
+g AS (SELECT group_key, count(*) AS skills FROM k WHERE group_key <> '' GROUP BY 1 HAVING count(*) >= 2)
+SELECT group_key, skill, rows::BIGINT AS rows, skills::BIGINT AS skills FROM k JOIN g USING (group_key)
+"""
+
+KEYWORD_MATCH_COUNTS_SQL = """
+WITH f AS (SELECT * FROM jobs WHERE date_posted BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+                               AND avg_salary BETWEEN 0 AND 250000),
+k AS (SELECT * FROM (VALUES ('data'), ('engineer'), ('remote'), ('nurse'), ('analyst')) t(keyword))
+SELECT keyword, (SELECT count(DISTINCT job_id) FROM f
+                 WHERE title ILIKE '%' || keyword || '%' OR company ILIKE '%' || keyword || '%'
+                    OR location ILIKE '%' || keyword || '%')::BIGINT AS postings
+FROM k
+"""
+
+SKILL_COOCCURRENCE_SQL = """
+WITH s AS (SELECT DISTINCT job_id, skill FROM job_skills WHERE job_id IS NOT NULL AND skill IS NOT NULL),
+n AS (SELECT skill, count(*) AS n FROM s GROUP BY 1),
+p AS (SELECT a.skill AS skill_a, b.skill AS skill_b, count(*) AS postings
+      FROM s a JOIN s b ON a.job_id = b.job_id AND a.skill < b.skill GROUP BY 1, 2 HAVING count(*) >= 5)
+SELECT skill_a, skill_b, postings::BIGINT AS postings, na.n::BIGINT AS a_postings, nb.n::BIGINT AS b_postings
+FROM p JOIN n na ON na.skill = skill_a JOIN n nb ON nb.skill = skill_b
+"""
+
+LIST_RAW_FILES_SQL = """
+SELECT path, CASE WHEN len(string_split(path, '/')) >= 3 THEN string_split(path, '/')[2] END AS folder,
+       CASE WHEN regexp_full_match(path, 'raw/[^/]*/page_[0-9]+\\.json')
+            THEN try_cast(regexp_extract(path, 'page_([0-9]+)\\.json$', 1) AS INTEGER) END AS page,
+       regexp_full_match(path, 'raw/[^/]*/page_[0-9]+\\.json') AS is_page
+FROM raw_pages WHERE starts_with(path, 'raw/')
+"""
+
+LATEST_RAW_FOLDER_SQL = """
+WITH f AS (SELECT path, string_split(path, '/')[2] AS folder FROM raw_pages
+           WHERE len(string_split(path, '/')) >= 3),
+m AS (SELECT max(folder) AS folder FROM f)
+SELECT folder, count(*) FILTER (WHERE regexp_full_match(path, 'raw/[^/]*/page_[0-9]+\\.json'))::BIGINT AS files,
+       count(*)::BIGINT AS objects
+FROM f JOIN m USING (folder) GROUP BY folder
+"""
+
+RESPONSE_STATUS_SUMMARY_SQL = """
+WITH r AS (
+  SELECT query, (fetched_at AT TIME ZONE 'UTC')::DATE AS day, status,
+         status BETWEEN 200 AND 299 AS ok,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS obj,
+         CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN json_extract(body, '$.data') END AS data
+  FROM responses)
+SELECT query, day, count(*)::BIGINT AS requests, count(*) FILTER (WHERE ok)::BIGINT AS ok,
+       count(*) FILTER (WHERE status = 429)::BIGINT AS rate_limited,
+       count(*) FILTER (WHERE NOT ok AND status <> 429)::BIGINT AS failed,
+       count(*) FILTER (WHERE ok AND obj AND (data IS NULL OR json_type(data) = 'NULL'
+                          OR (json_type(data) = 'ARRAY' AND json_array_length(data) = 0)))::BIGINT AS empty,
+       count(*) FILTER (WHERE ok AND NOT coalesce(obj, false))::BIGINT AS unparseable,
+       coalesce(sum(CASE WHEN ok AND json_type(data) = 'ARRAY' THEN json_array_length(data) ELSE 0 END), 0)::BIGINT
+         AS postings
+FROM r GROUP BY 1, 2
+"""
