@@ -10,6 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.functions.categories import DEFINITIONS
 from hirelake.operators import dashboard as dash
 from hirelake.operators import quality, skills
 from hirelake.operators.filters import NO_FILTER, STANDARD, JobFilter
@@ -262,3 +263,55 @@ def dashboard_refresh(spark: SparkSession, root: str, flt: JobFilter = STANDARD)
                          F.to_json(F.struct(*df.columns)).alias("row"))
         out = rows if out is None else out.unionByName(rows)
     return out.select("result", "row")
+
+_PAIRS_SQL = f"""
+pairs AS (SELECT DISTINCT job_id, cat FROM (
+  SELECT job_id, {_OVERVIEW_CASE_SQL} AS cat FROM (SELECT job_id, {_SCRUB_SQL} AS s FROM job_skills
+                                                   WHERE job_id IS NOT NULL)))
+"""
+
+SALARY_BY_CATEGORY_SQL = f"""
+WITH {_PAIRS_SQL},
+sal AS (SELECT job_id, min(avg_salary) AS salary FROM jobs WHERE {STANDARD_WHERE_SQL} GROUP BY 1)
+SELECT cat, count(*)::BIGINT AS postings, min(salary) AS min_salary, max(salary) AS max_salary,
+       avg(salary)::DOUBLE AS mean_salary
+FROM pairs JOIN sal USING (job_id) GROUP BY cat
+"""
+
+MONTHLY_CATEGORY_DEMAND_SQL = f"""
+WITH {_PAIRS_SQL},
+m AS (SELECT DISTINCT job_id, date_trunc('month', date_posted)::DATE AS month FROM jobs WHERE {STANDARD_WHERE_SQL})
+SELECT month, cat, count(DISTINCT job_id)::BIGINT AS c FROM pairs JOIN m USING (job_id) GROUP BY 1, 2
+"""
+
+COMPANY_CATEGORY_MIX_SQL = f"""
+WITH {_PAIRS_SQL},
+cj AS (SELECT DISTINCT company, job_id FROM jobs WHERE job_id IS NOT NULL),
+t AS (SELECT company, count(*) AS company_postings FROM cj GROUP BY company)
+SELECT cj.company, cat, count(DISTINCT cj.job_id)::BIGINT AS postings, any_value(t.company_postings)::BIGINT AS company_postings
+FROM cj JOIN pairs USING (job_id) JOIN t ON t.company IS NOT DISTINCT FROM cj.company
+GROUP BY cj.company, cat
+"""
+
+STORED_SKILL_COVERAGE_SQL = """
+WITH ids AS (SELECT job_id, min(date_posted) AS d FROM jobs WHERE job_id IS NOT NULL GROUP BY 1),
+s AS (SELECT job_id, bool_and(skill = 'nan') AS nan_only FROM job_skills WHERE job_id IS NOT NULL GROUP BY 1)
+SELECT date_trunc('month', d)::DATE AS month, count(*)::BIGINT AS postings,
+       count(*) FILTER (WHERE s.job_id IS NULL)::BIGINT AS no_skills,
+       count(*) FILTER (WHERE coalesce(nan_only, false))::BIGINT AS nan_only
+FROM ids LEFT JOIN s USING (job_id) GROUP BY 1
+"""
+
+CATEGORY_REPORT_SQL = f"""
+WITH o AS ({SKILL_CATEGORIES_SQL}),
+b AS ({CATEGORY_BREAKDOWN_SQL}),
+d AS (SELECT * FROM (VALUES {", ".join(f"('{c}', '{t}')" for c, t in DEFINITIONS)}) v(category, description))
+SELECT o.cat AS category, b.postings, b.occurrences, d.description AS category_includes, b.included_skills
+FROM o LEFT JOIN b ON b.cat = o.cat LEFT JOIN d ON d.category = o.cat
+WHERE EXISTS (SELECT 1 FROM b)
+"""
+
+SQL_FILTERED_JOBS_SQL = f"""
+SELECT job_id, title, company, location, salary_min, salary_max, avg_salary, date_posted
+FROM jobs WHERE {STANDARD_WHERE_SQL}
+"""

@@ -390,3 +390,59 @@ SELECT query, day, count(*)::BIGINT AS requests, count(*) FILTER (WHERE ok)::BIG
          AS postings
 FROM r GROUP BY 1, 2
 """
+
+_PAGE_RE = "raw/[0-9]{4}-[0-9]{2}-[0-9]{2}/page_[0-9]+\\.json"
+
+PAGE_OBJECTS_SQL = f"""
+pages AS (
+  SELECT path, modified_at, try_cast(regexp_extract(path, 'raw/([^/]*)/', 1) AS DATE) AS ingest_date,
+         try_cast(regexp_extract(path, 'page_([0-9]+)\\.json$', 1) AS INTEGER) AS page, content
+  FROM raw_pages
+  WHERE regexp_full_match(path, '{_PAGE_RE}') AND try_cast(regexp_extract(path, 'raw/([^/]*)/', 1) AS DATE) IS NOT NULL
+    AND CASE WHEN json_valid(content) THEN json_type(content) = 'ARRAY' ELSE false END),
+elems AS (
+  SELECT path, modified_at, ingest_date, page, unnest(json_extract(content, '$[*]')) AS e,
+         unnest(range(json_array_length(content)::BIGINT)) AS position FROM pages),
+objs AS (SELECT * FROM elems WHERE json_type(e) = 'OBJECT')
+"""
+
+
+def _text_sql(member: str) -> str:
+    return f"CASE WHEN json_type(e, '$.{member}') = 'VARCHAR' THEN json_extract_string(e, '$.{member}') END"
+
+
+def _raw_salary_text_sql(member: str) -> str:
+    return (f"CASE WHEN json_type(e, '$.{member}') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN json_extract_string(e, '$.{member}') END")
+
+
+READ_RAW_PAGES_SQL = f"""
+WITH {PAGE_OBJECTS_SQL}
+SELECT path, ingest_date, page, position::INT AS position,
+       {_text_sql('job_id')} AS job_id, {_text_sql('job_title')} AS job_title,
+       {_text_sql('employer_name')} AS employer_name, {_text_sql('job_location')} AS job_location,
+       CASE WHEN regexp_full_match(trim({_raw_salary_text_sql('job_min_salary')}), '{_NUM_RE}')
+            THEN trim({_raw_salary_text_sql('job_min_salary')})::DOUBLE END AS job_min_salary,
+       CASE WHEN regexp_full_match(trim({_raw_salary_text_sql('job_max_salary')}), '{_NUM_RE}')
+            THEN trim({_raw_salary_text_sql('job_max_salary')})::DOUBLE END AS job_max_salary,
+       {_text_sql('job_posted_at_datetime_utc')} AS job_posted_at_datetime_utc
+FROM objs
+"""
+
+LANDING_FILE_HEALTH_SQL = f"""
+WITH c AS (
+  SELECT path,
+         regexp_full_match(path, '{_PAGE_RE}')
+           AND try_cast(regexp_extract(path, 'raw/([^/]*)/', 1) AS DATE) IS NOT NULL AS is_page,
+         CASE WHEN json_valid(content) THEN json_type(content) = 'ARRAY' ELSE false END AS is_arr,
+         content FROM raw_pages),
+s AS (SELECT path, CASE WHEN NOT is_page THEN 'stray' WHEN NOT is_arr THEN 'broken'
+                        WHEN json_array_length(CASE WHEN is_arr THEN content END) = 0 THEN 'empty' ELSE 'ok' END AS status,
+             CASE WHEN is_arr THEN content END AS arr FROM c)
+SELECT path, status,
+       CASE WHEN status IN ('ok', 'empty') THEN json_array_length(arr)::BIGINT END AS postings,
+       CASE WHEN status = 'ok' THEN len(list_filter(json_extract(arr, '$[*]'),
+              lambda x: json_type(x) = 'OBJECT' AND coalesce(json_type(x, '$.job_id'), 'NULL') = 'NULL'))::BIGINT END
+         AS null_ids
+FROM s
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelake import schemas
+from hirelake.plans.landed import PAGE_OBJECTS_SQL
 from hirelake.session import path_exists, scratch_path
 from hirelake.sources import raw_pages as rp
 from hirelake.sources import responses as rs
@@ -81,3 +82,33 @@ def migrate_raw_pages(spark: SparkSession, root: str) -> DataFrame:
 def rejected_raw_pages(spark: SparkSession, root: str) -> DataFrame:
     """Page files rejected as broken, with the reason."""
     return rp.rejected_files(tables.raw_pages(spark, root))
+
+
+# --- Reference SQL (DuckDB), used by the tests ------------------------------
+
+INGEST_RESPONSES_SQL = """
+WITH r AS (SELECT DISTINCT (fetched_at AT TIME ZONE 'UTC')::DATE AS ingest_date, query, page, status, fetched_at, body
+           FROM responses WHERE page BETWEEN 1 AND 10),
+g AS (SELECT * FROM r WHERE status BETWEEN 200 AND 299 AND CASE WHEN json_valid(body)
+        THEN json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.data'), '') = 'ARRAY'
+             AND json_array_length(body, '$.data') > 0 ELSE false END),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ingest_date, query, page
+                                                     ORDER BY fetched_at DESC, body DESC) AS rn FROM g) WHERE rn = 1),
+kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ingest_date, query ORDER BY page) AS k FROM best)
+         WHERE page = k),
+e AS (SELECT ingest_date, query, page, unnest(json_extract(body, '$.data[*]')) AS p,
+             unnest(range(json_array_length(body, '$.data')::BIGINT)) AS position FROM kept)
+SELECT ingest_date, query, page, position::INT AS position,
+       CASE WHEN coalesce(json_type(p, '$.job_id'), 'NULL') <> 'NULL' THEN json_extract_string(p, '$.job_id') END
+         AS job_id,
+       p::VARCHAR AS posting
+FROM e
+"""
+
+MIGRATE_RAW_PAGES_SQL = f"""
+WITH {PAGE_OBJECTS_SQL}
+SELECT ingest_date, NULL::VARCHAR AS query, page, position::INT AS position,
+       CASE WHEN json_type(e, '$.job_id') = 'VARCHAR' THEN json_extract_string(e, '$.job_id') END AS job_id,
+       e::VARCHAR AS posting
+FROM objs
+"""

@@ -18,6 +18,14 @@ from pyspark.sql import functions as F
 from hirelake import schemas
 from hirelake.operators.cleaning import clean_landed_postings, clean_postings
 from hirelake.operators.versions import LANDED_ORDER, first_versions, postings_to_load
+from hirelake.plans.landed import (
+    _WS_SQL,
+    CLEAN_ROWS_SQL,
+    PAGE_OBJECTS_SQL,
+    _date_sql,
+    _raw_salary_text_sql,
+    _salary_sql,
+)
 from hirelake.session import scratch_path
 from hirelake.sources import raw_pages as rp
 from hirelake.sources import tables
@@ -96,3 +104,86 @@ def backfill_latest_folder(spark: SparkSession, root: str) -> DataFrame:
     if report is None:
         return spark.createDataFrame([], schemas.LOADED)
     return store.batch(report.load_id).select(*OUTPUT)
+
+
+# --- Reference SQL (DuckDB), used by the tests ------------------------------
+
+_WINNERS_SQL = CLEAN_ROWS_SQL + """
+, winners AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY ingest_date, page, title NULLS FIRST,
+        company NULLS FIRST, location NULLS FIRST, salary_min, salary_max, date_posted NULLS FIRST, skills) AS rn
+    FROM clean WHERE job_id IS NOT NULL) WHERE rn = 1)
+"""
+
+REBUILD_JOBS_FROM_LANDING_SQL = _WINNERS_SQL + """
+SELECT job_id, title, company, location, salary_min, salary_max, avg_salary, date_posted, skills FROM winners
+"""
+
+LOAD_POSTINGS_SQL = _WINNERS_SQL + """
+SELECT job_id, title, company, location, salary_min, salary_max, avg_salary, date_posted, skills FROM winners
+WHERE job_id NOT IN (SELECT job_id FROM jobs WHERE job_id IS NOT NULL)
+"""
+
+INSERTED_DAILY_COUNTS_SQL = f"SELECT date_posted AS d, count(*)::BIGINT AS jobs FROM ({LOAD_POSTINGS_SQL}) GROUP BY 1"
+
+INSERTED_SKILL_COUNTS_SQL = (
+    f"SELECT skill, count(*)::BIGINT AS postings FROM (SELECT unnest(skills) AS skill FROM ({LOAD_POSTINGS_SQL})) "
+    "GROUP BY 1"
+)
+
+KEYWORD_ALERTS_SQL = _WINNERS_SQL + """
+SELECT job_id, ingest_date, title, company, location, avg_salary, date_posted FROM winners
+WHERE job_id NOT IN (SELECT job_id FROM jobs WHERE job_id IS NOT NULL)
+  AND avg_salary BETWEEN 0 AND 250000
+  AND (title ILIKE '%data%' OR company ILIKE '%data%' OR location ILIKE '%data%')
+"""
+
+COMPANY_COUNTS_SQL = """
+SELECT employer_name, count(DISTINCT job_id)::BIGINT AS postings, count(*)::BIGINT AS rows
+FROM postings GROUP BY employer_name
+"""
+
+_RAW_CLEAN_SQL = f"""
+WITH {PAGE_OBJECTS_SQL},
+s AS (
+  SELECT *, json_extract(e, '$.job_highlights.Qualifications') AS q,
+         {_salary_sql(_raw_salary_text_sql('job_min_salary'))} AS lo,
+         {_salary_sql(_raw_salary_text_sql('job_max_salary'))} AS hi
+  FROM objs),
+clean AS (
+  SELECT modified_at, path, page, position,
+         CASE WHEN json_type(e, '$.job_id') = 'VARCHAR' THEN json_extract_string(e, '$.job_id') END AS job_id,
+         CASE WHEN json_type(e, '$.job_title') = 'VARCHAR' THEN json_extract_string(e, '$.job_title') END AS title,
+         CASE WHEN json_type(e, '$.employer_name') = 'VARCHAR' THEN json_extract_string(e, '$.employer_name') END
+           AS company,
+         CASE WHEN json_type(e, '$.job_location') = 'VARCHAR' THEN json_extract_string(e, '$.job_location') END
+           AS location,
+         coalesce(lo, hi) AS salary_min, coalesce(hi, lo) AS salary_max,
+         ((coalesce(lo, hi) + coalesce(hi, lo)) * 0.5)::DECIMAL(21,6) AS avg_salary,
+         {_date_sql("CASE WHEN json_type(e, '$.job_posted_at_datetime_utc') = 'VARCHAR' THEN json_extract_string(e, '$.job_posted_at_datetime_utc') END")} AS date_posted,
+         list_sort(list_distinct(list_filter(list_transform(CASE
+             WHEN json_type(q) = 'ARRAY' THEN list_transform(
+                 list_filter(json_extract(q, '$[*]'), lambda x: json_type(x) = 'VARCHAR'),
+                 lambda x: json_extract_string(x, '$'))
+             WHEN json_type(q) = 'VARCHAR' THEN string_split(json_extract_string(q, '$'), '-')
+             ELSE []::VARCHAR[] END, lambda x: lower(trim(x, {_WS_SQL}))),
+           lambda x: x IS NOT NULL AND x <> ''))) AS skills
+  FROM s WHERE lo IS NOT NULL OR hi IS NOT NULL)
+"""
+
+STREAM_RAW_PAGES_SQL = _RAW_CLEAN_SQL + """
+SELECT job_id, title, company, location, salary_min, salary_max, avg_salary, date_posted, skills FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY modified_at, path, position) AS rn
+  FROM clean WHERE job_id IS NOT NULL AND job_id NOT IN (SELECT job_id FROM jobs WHERE job_id IS NOT NULL))
+WHERE rn = 1
+"""
+
+BACKFILL_LATEST_FOLDER_SQL = _RAW_CLEAN_SQL + """
+, latest AS (SELECT max(string_split(path, '/')[2]) AS folder FROM raw_pages WHERE len(string_split(path, '/')) >= 3)
+SELECT job_id, title, company, location, salary_min, salary_max, avg_salary, date_posted, skills FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY page, path, position) AS rn
+  FROM clean WHERE job_id IS NOT NULL AND job_id NOT IN (SELECT job_id FROM jobs WHERE job_id IS NOT NULL)
+    AND string_split(path, '/')[2] = (SELECT folder FROM latest))
+WHERE rn = 1
+"""
