@@ -446,3 +446,50 @@ SELECT path, status,
          AS null_ids
 FROM s
 """
+
+
+def _norm_sql(col: str) -> str:
+    return f"lower(trim(regexp_replace({col}, '{_WS_RE}+', ' ', 'g'), {_WS_SQL}))"
+
+
+_NAME_KEY_SQL = f"""CASE WHEN regexp_matches(b, ' (inc|llc|corp|ltd|co)$')
+  THEN regexp_replace(b, ' (inc|llc|corp|ltd|co)$', '') ELSE b END"""
+
+EMPLOYER_CLUSTERS_SQL = f"""
+WITH RECURSIVE s AS (SELECT employer_name AS id, count(*) AS rows FROM postings
+                     WHERE employer_name IS NOT NULL GROUP BY 1),
+kb AS (SELECT id, trim(regexp_replace(regexp_replace(lower(id), '[.,]', '', 'g'), '{_WS_RE}+', ' ', 'g'),
+                       {_WS_SQL}) AS b FROM s),
+k AS (SELECT id, {_NAME_KEY_SQL} AS k FROM kb),
+ids AS (SELECT DISTINCT job_id, employer_name AS id FROM postings
+        WHERE job_id IS NOT NULL AND employer_name IS NOT NULL),
+links AS (SELECT a.id AS src, b.id AS dst FROM ids a JOIN ids b USING (job_id) WHERE a.id <> b.id
+          UNION SELECT a.id, b.id FROM k a JOIN k b USING (k) WHERE a.id <> b.id),
+reach(id, comp) AS (SELECT id, id FROM s
+                    UNION SELECT links.dst, reach.comp FROM reach JOIN links ON links.src = reach.id),
+comp AS (SELECT id, min(comp) AS cluster FROM reach GROUP BY id)
+SELECT comp.id AS spelling, cluster, (count(*) OVER (PARTITION BY cluster))::BIGINT AS cluster_size,
+       s.rows::BIGINT AS rows
+FROM comp JOIN s USING (id)
+"""
+
+NEAR_DUPLICATE_POSTINGS_SQL = f"""
+WITH RECURSIVE r AS (
+  SELECT DISTINCT job_id, {_norm_sql('job_title')} AS t, {_norm_sql('employer_name')} AS c,
+         {_norm_sql('job_location')} AS l,
+         list_distinct(list_filter(regexp_split_to_array(lower(job_description), '{_WS_RE}+'),
+                                   lambda w: w <> '')) AS words
+  FROM postings WHERE job_id IS NOT NULL AND job_description IS NOT NULL AND job_title IS NOT NULL
+    AND employer_name IS NOT NULL AND job_location IS NOT NULL),
+links AS (
+  SELECT DISTINCT a.job_id AS src, b.job_id AS dst FROM r a JOIN r b
+    ON a.t = b.t AND a.c = b.c AND a.l = b.l AND a.job_id < b.job_id
+  WHERE len(a.words) > 0 AND len(b.words) > 0
+    AND len(list_intersect(a.words, b.words)) * 10
+        >= (len(a.words) + len(b.words) - len(list_intersect(a.words, b.words))) * 9),
+e AS (SELECT src, dst FROM links UNION SELECT dst, src FROM links),
+reach(id, comp) AS (SELECT DISTINCT src, src FROM e
+                    UNION SELECT e.dst, reach.comp FROM reach JOIN e ON e.src = reach.id),
+g AS (SELECT id, min(comp) AS group_id FROM reach GROUP BY id)
+SELECT id AS job_id, group_id, (count(*) OVER (PARTITION BY group_id))::BIGINT AS size FROM g
+"""
