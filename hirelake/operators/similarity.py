@@ -10,6 +10,7 @@ from hirelake.functions.text import collapse_spaces, name_key, split_words
 from hirelake.operators.graph import connected_components, pagerank
 from hirelake.operators.insights import skill_pairs
 from hirelake.operators.quality import PLACEHOLDER_SKILL
+from hirelake.session import ensure_checkpoint_dir
 
 
 def employer_clusters(postings: DataFrame) -> DataFrame:
@@ -52,19 +53,34 @@ def near_duplicate_links(postings: DataFrame) -> DataFrame:
     that share a rare prefix word within the same (title, employer,
     location) block and pass the size filter; each is then verified on the
     full word sets. Returns ``a, b`` (a < b)."""
-    rows = (
+    base = (
         postings.where(F.col("job_id").isNotNull() & F.col("job_description").isNotNull())
         .select(
             "job_id",
             _norm(F.col("job_title")).alias("t"),
             _norm(F.col("employer_name")).alias("c"),
             _norm(F.col("job_location")).alias("l"),
-            F.array_sort(F.array_distinct(split_words(F.lower("job_description")))).alias("words"),
+            "job_description",
         )
         .where(F.col("t").isNotNull() & F.col("c").isNotNull() & F.col("l").isNotNull())
+    )
+    # Only blocks holding two different ids can link; most hold one, so they
+    # are dropped before any description is split into words.
+    shared = (
+        base.select("t", "c", "l", "job_id").distinct()
+        .groupBy("t", "c", "l").agg(F.count(F.lit(1)).alias("_ids"))
+        .where(F.col("_ids") >= 2).drop("_ids")
+    )
+    ensure_checkpoint_dir(postings.sparkSession)
+    # The word sets feed three branches below; write them once.
+    rows = (
+        base.join(shared, ["t", "c", "l"], "left_semi")
+        .select("job_id", "t", "c", "l",
+                F.array_sort(F.array_distinct(split_words(F.lower("job_description")))).alias("words"))
         .distinct()
         .withColumn("rid", F.sha2(F.to_json(F.struct("job_id", "t", "c", "l", "words")), 256))
         .withColumn("n", F.size("words"))
+        .checkpoint()
     )
     tokens = rows.select("rid", F.explode("words").alias("w"))
     freq = tokens.groupBy("w").agg(F.count(F.lit(1)).alias("f"))
