@@ -31,7 +31,8 @@ def with_qualifications(postings: DataFrame) -> DataFrame:
     return postings.withColumn("qualifications", qualifications_from_json_text(F.col("job_highlights")))
 
 
-def clean_postings(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def clean_postings(raw: DataFrame, keep: list[str] | None = None,
+                   require_salary: bool = True) -> DataFrame:
     """Clean delivered postings.
 
     ``raw`` carries the delivered fields (``job_id``, ``job_title``,
@@ -40,7 +41,8 @@ def clean_postings(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     Rows whose two salary bounds are both unusable are dropped; a missing
     bound takes the other; ``avg_salary`` is their unrounded mean; the date is
     the written calendar day; ``skills`` is the normalized skill list.
-    ``keep`` names input columns carried through in front."""
+    ``keep`` names input columns carried through in front;
+    ``require_salary=False`` keeps the unsalaried rows too."""
     lo = parse_salary(F.col("job_min_salary"))
     hi = parse_salary(F.col("job_max_salary"))
     parsed = raw.select(
@@ -54,16 +56,18 @@ def clean_postings(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
         posting_date(F.col("job_posted_at_datetime_utc")).alias("date_posted"),
         extract_skills(F.col("qualifications")).alias("skills"),
     )
+    if require_salary:
+        parsed = parsed.where(F.col("salary_min").isNotNull())
     return (
-        parsed.where(F.col("salary_min").isNotNull())
-        .withColumn("avg_salary", salary_midpoint(F.col("salary_min"), F.col("salary_max")))
+        parsed.withColumn("avg_salary", salary_midpoint(F.col("salary_min"), F.col("salary_max")))
         .select(*(keep or []), *CLEAN_COLUMNS)
     )
 
 
-def clean_landed_postings(postings: DataFrame) -> DataFrame:
+def clean_landed_postings(postings: DataFrame, require_salary: bool = True) -> DataFrame:
     """Clean rows of the landed ``postings`` table, keeping day and page."""
-    return clean_postings(with_qualifications(postings), keep=["ingest_date", "page"])
+    return clean_postings(with_qualifications(postings), keep=["ingest_date", "page"],
+                          require_salary=require_salary)
 
 
 def _present(c: Column) -> Column:

@@ -8,7 +8,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.operators import approx, cleaning, insights, similarity, versions
+from hirelake.operators import approx, cleaning, insights, models, similarity, versions
 from hirelake.operators.filters import STANDARD
 from hirelake.sources import raw_pages as rp
 from hirelake.sources import responses as rs
@@ -141,6 +141,15 @@ def skill_rank(spark: SparkSession, root: str) -> DataFrame:
     return similarity.skill_rank(tables.job_skills(spark, root))
 
 
+def posting_skill_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    return models.posting_skill_clusters(tables.jobs(spark, root), tables.job_skills(spark, root), k)
+
+
+def salary_regression(spark: SparkSession, root: str) -> DataFrame:
+    return models.salary_regression(tables.jobs(spark, root), tables.job_skills(spark, root),
+                                    tables.postings(spark, root))
+
+
 # --- Reference SQL (DuckDB), used by the tests ------------------------------
 
 # The 29 characters Python's str.isspace accepts, for DuckDB's trim.
@@ -493,3 +502,4 @@ reach(id, comp) AS (SELECT DISTINCT src, src FROM e
 g AS (SELECT id, min(comp) AS group_id FROM reach GROUP BY id)
 SELECT id AS job_id, group_id, (count(*) OVER (PARTITION BY group_id))::BIGINT AS size FROM g
 """
+

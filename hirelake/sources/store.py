@@ -63,8 +63,14 @@ class PostingStore:
             return own
         return self.base_jobs.select(*schemas.JOB_COLUMNS).unionByName(own)
 
-    def job_skills(self) -> DataFrame:
-        own = self.loaded().select("job_id", F.explode("skills").alias("skill"))
+    def job_skills(self, missing_skill: str | None = None) -> DataFrame:
+        """One row per stored (posting, skill). With ``missing_skill`` (such
+        as ``"nan"``), a posting without skills gets one row with that text,
+        as older loads wrote; by default it gets no row."""
+        skills = F.col("skills")
+        if missing_skill is not None:
+            skills = F.when(F.size("skills") == 0, F.array(F.lit(missing_skill))).otherwise(skills)
+        own = self.loaded().select("job_id", F.explode(skills).alias("skill"))
         if self.base_skills is None:
             return own
         return self.base_skills.select("job_id", "skill").unionByName(own)

@@ -146,3 +146,10 @@ def test_report_keeps_overview_categories_missing_from_breakdown(spark):
     rows = [tuple(r) for r in sk.category_report(jobs, only_powerbi, FILTER)
             .select("category", "postings").collect()]
     assert rows == [("Other", None)]
+
+
+def test_placeholder_skill_option(store):
+    assert store.job_skills().count() == 17
+    with_nan = store.job_skills(missing_skill="nan")
+    assert with_nan.count() == 18
+    assert [r.job_id for r in with_nan.where("skill = 'nan'").collect()] == ["j3"]
