@@ -10,7 +10,7 @@ which keeps the seven hot category keys from landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.categories import (
@@ -48,6 +48,15 @@ def overview_pairs(skills: DataFrame) -> DataFrame:
     )
 
 
+def overview_counts(in_scope: DataFrame) -> DataFrame:
+    """Distinct postings per overview category of in-scope skill rows."""
+    return (
+        overview_pairs(in_scope)
+        .groupBy("cat")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+
+
 def skill_categories(jobs: DataFrame, skills: DataFrame, flt: JobFilter) -> DataFrame:
     """Distinct passing postings per overview category, most first."""
     pairs = overview_pairs(skills).join(passing_ids(jobs, flt), "job_id", "left_semi")
@@ -58,11 +67,10 @@ def skill_categories(jobs: DataFrame, skills: DataFrame, flt: JobFilter) -> Data
     )
 
 
-def breakdown_rows(jobs: DataFrame, skills: DataFrame, flt: JobFilter) -> DataFrame:
-    """Skill rows in scope, cleaned, shape- and stop-term-filtered and
+def breakdown_of(in_scope: DataFrame) -> DataFrame:
+    """In-scope skill rows cleaned, shape- and stop-term-filtered and
     classified under the breakdown's rules: ``job_id, skill, cat``."""
-    s = clean_skill(F.col("skill"))
-    rows = skills_in_scope(skills, jobs, flt).select("job_id", s.alias("skill"))
+    rows = in_scope.select("job_id", clean_skill(F.col("skill")).alias("skill"))
     words = F.size(F.split(F.col("skill"), " "))
     n = F.length("skill")
     shape = (F.col("skill") != "") & words.between(1, 4) & n.between(2, 50)
@@ -73,18 +81,21 @@ def breakdown_rows(jobs: DataFrame, skills: DataFrame, flt: JobFilter) -> DataFr
     )
 
 
+def breakdown_rows(jobs: DataFrame, skills: DataFrame, flt: JobFilter) -> DataFrame:
+    """Breakdown rows of the skills of passing postings."""
+    return breakdown_of(skills_in_scope(skills, jobs, flt))
+
+
 def category_skill_counts(jobs: DataFrame, skills: DataFrame, flt: JobFilter) -> DataFrame:
     """Rows per (category, cleaned skill): the unbounded skill list."""
     return breakdown_rows(jobs, skills, flt).groupBy("cat", "skill").agg(F.count(F.lit(1)).alias("c"))
 
 
-def category_breakdown(jobs: DataFrame, skills: DataFrame, flt: JobFilter) -> DataFrame:
-    """Per breakdown category: distinct postings, skill rows and the counted
-    skill list ``skill (count)`` ordered by count descending, then skill.
+def breakdown_table(rows: DataFrame) -> DataFrame:
+    """Per category: distinct postings, skill rows and the counted skill list.
 
     The list is built from the pre-aggregated (category, skill) counts, so each
     category's list is assembled from distinct skills, not from raw rows."""
-    rows = breakdown_rows(jobs, skills, flt)
     counts = rows.groupBy("cat").agg(
         F.count_distinct("job_id").alias("postings"),
         F.count(F.lit(1)).alias("occurrences"),
@@ -96,12 +107,17 @@ def category_breakdown(jobs: DataFrame, skills: DataFrame, flt: JobFilter) -> Da
             "WITHIN GROUP (ORDER BY c DESC, skill)"
         ).alias("included_skills")
     )
+    return counts.join(lists, "cat", "left").select(
+        "cat", "postings", "occurrences",
+        F.coalesce("included_skills", F.lit("")).alias("included_skills"),
+    )
+
+
+def category_breakdown(jobs: DataFrame, skills: DataFrame, flt: JobFilter) -> DataFrame:
+    """Per breakdown category: distinct postings, skill rows and the counted
+    skill list ``skill (count)`` ordered by count descending, then skill."""
     return (
-        counts.join(lists, "cat", "left")
-        .select(
-            "cat", "postings", "occurrences",
-            F.coalesce("included_skills", F.lit("")).alias("included_skills"),
-        )
+        breakdown_table(breakdown_rows(jobs, skills, flt))
         .orderBy(F.col("postings").desc(), F.col("occurrences").desc(), F.col("cat"))
     )
 
@@ -109,18 +125,22 @@ def category_breakdown(jobs: DataFrame, skills: DataFrame, flt: JobFilter) -> Da
 def category_report(jobs: DataFrame, skills: DataFrame, flt: JobFilter) -> DataFrame:
     """Overview categories, in overview order, with the breakdown's measures
     (null where the breakdown lacks the category) and each category's
-    description. An empty breakdown gives no rows."""
+    description. An empty breakdown gives no rows.
+
+    Both halves start from the same in-scope skill rows (the filter's ids are
+    broadcast or shuffled once and reused). The two per-category tables hold
+    at most seven rows each, so the emptiness check is a window over their
+    full outer join rather than a second pass over the breakdown."""
     spark = jobs.sparkSession
-    overview = skill_categories(jobs, skills, flt)
-    breakdown = category_breakdown(jobs, skills, flt)
-    # One-row guard: keeps the report only when the breakdown has a row.
-    guard = breakdown.select(F.lit(1).alias("_k")).limit(1)
+    in_scope = skills_in_scope(skills, jobs, flt)
+    overview = overview_counts(in_scope)
+    breakdown = breakdown_table(breakdown_of(in_scope)).withColumnRenamed("cat", "_bcat")
     defs = F.broadcast(category_definitions(spark))  # seven fixed rows
+    both = overview.join(breakdown, F.col("cat") == F.col("_bcat"), "full")
+    any_breakdown = F.max(F.col("_bcat").isNotNull().cast("int")).over(Window.partitionBy())
     return (
-        overview.withColumn("_k", F.lit(1))
-        .join(guard, "_k", "left_semi")
-        .join(breakdown.withColumnRenamed("cat", "_bcat"),
-              F.col("cat") == F.col("_bcat"), "left")
+        both.withColumn("_any", any_breakdown)
+        .where((F.col("_any") == 1) & F.col("cat").isNotNull())
         .join(defs, F.col("cat") == F.col("category"), "left")
         .orderBy(F.col("c").desc(), F.col("cat"))
         .select(
