@@ -18,6 +18,7 @@ from hirelake.functions.parse import (
     qualifications_from_json_text,
     salary_midpoint,
 )
+from hirelake.functions.text import strip_unicode
 
 CLEAN_COLUMNS = [
     "job_id", "title", "company", "location",
@@ -31,6 +32,42 @@ def with_qualifications(postings: DataFrame) -> DataFrame:
     return postings.withColumn("qualifications", qualifications_from_json_text(F.col("job_highlights")))
 
 
+def project_jobs(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Rename the delivered fields to the stored names and parse them:
+    ``job_title`` to ``title``, ``employer_name`` to ``company``,
+    ``job_location`` to ``location``, salary texts to decimals, the timestamp
+    to its written day and ``qualifications`` to the skill list."""
+    return raw.select(
+        *(keep or []),
+        "job_id",
+        F.col("job_title").alias("title"),
+        F.col("employer_name").alias("company"),
+        F.col("job_location").alias("location"),
+        parse_salary(F.col("job_min_salary")).alias("salary_min"),
+        parse_salary(F.col("job_max_salary")).alias("salary_max"),
+        posting_date(F.col("job_posted_at_datetime_utc")).alias("date_posted"),
+        extract_skills(F.col("qualifications")).alias("skills"),
+    )
+
+
+def drop_unsalaried(rows: DataFrame) -> DataFrame:
+    """Drop a posting only when both salary bounds are missing."""
+    return rows.dropna(how="all", subset=["salary_min", "salary_max"])
+
+
+def fill_salary_bounds(rows: DataFrame) -> DataFrame:
+    """A missing bound takes the other bound."""
+    return rows.withColumns({
+        "salary_min": F.coalesce("salary_min", "salary_max"),
+        "salary_max": F.coalesce("salary_max", "salary_min"),
+    })
+
+
+def with_salary_midpoint(rows: DataFrame) -> DataFrame:
+    """``avg_salary`` is the unrounded mean of the (filled) bounds."""
+    return rows.withColumn("avg_salary", salary_midpoint(F.col("salary_min"), F.col("salary_max")))
+
+
 def clean_postings(raw: DataFrame, keep: list[str] | None = None,
                    require_salary: bool = True) -> DataFrame:
     """Clean delivered postings.
@@ -42,25 +79,26 @@ def clean_postings(raw: DataFrame, keep: list[str] | None = None,
     bound takes the other; ``avg_salary`` is their unrounded mean; the date is
     the written calendar day; ``skills`` is the normalized skill list.
     ``keep`` names input columns carried through in front;
-    ``require_salary=False`` keeps the unsalaried rows too."""
-    lo = parse_salary(F.col("job_min_salary"))
-    hi = parse_salary(F.col("job_max_salary"))
-    parsed = raw.select(
-        *(keep or []),
-        "job_id",
-        F.col("job_title").alias("title"),
-        F.col("employer_name").alias("company"),
-        F.col("job_location").alias("location"),
-        F.coalesce(lo, hi).alias("salary_min"),
-        F.coalesce(hi, lo).alias("salary_max"),
-        posting_date(F.col("job_posted_at_datetime_utc")).alias("date_posted"),
-        extract_skills(F.col("qualifications")).alias("skills"),
-    )
+    ``require_salary=False`` keeps the unsalaried rows too. A narrow chain of
+    projections: no shuffle, the same on a batch and a stream."""
+    rows = project_jobs(raw, keep)
     if require_salary:
-        parsed = parsed.where(F.col("salary_min").isNotNull())
+        rows = drop_unsalaried(rows)
+    return with_salary_midpoint(fill_salary_bounds(rows)).select(*(keep or []), *CLEAN_COLUMNS)
+
+
+def explode_skills(rows: DataFrame) -> DataFrame:
+    """One ``(job_id, skill)`` row per item of each ``skills`` list."""
+    return rows.select("job_id", F.explode("skills").alias("skill"))
+
+
+def dedupe_skills(pairs: DataFrame) -> DataFrame:
+    """Skill rows stripped and lower-cased, null skills dropped, and each
+    ``(job_id, skill)`` pair kept once."""
     return (
-        parsed.withColumn("avg_salary", salary_midpoint(F.col("salary_min"), F.col("salary_max")))
-        .select(*(keep or []), *CLEAN_COLUMNS)
+        pairs.select("job_id", F.lower(strip_unicode(F.col("skill"))).alias("skill"))
+        .dropna(subset=["skill"])
+        .dropDuplicates(["job_id", "skill"])
     )
 
 

@@ -63,6 +63,11 @@ def top_companies(jobs: DataFrame, flt: JobFilter, topn: int = 15) -> DataFrame:
 HISTOGRAM_BINS = 20
 
 
+def salary_range_label(lo, hi):
+    """``lo–hi`` with both truncated toward zero, joined by an en dash."""
+    return F.concat_ws("–", lo.cast("long").cast("string"), hi.cast("long").cast("string"))
+
+
 def salary_histogram(jobs: DataFrame, flt: JobFilter, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Average salaries of passing rows in ``bins`` equal-width bins over
     ``[smin, smax]``. ``avg_salary == smax`` lands in bin ``bins + 1``; empty
@@ -83,11 +88,7 @@ def salary_histogram(jobs: DataFrame, flt: JobFilter, bins: int = HISTOGRAM_BINS
             F.max("avg_salary").alias("bin_max"),
             F.count(F.lit(1)).alias("c"),
         )
-        .withColumn("range", F.concat_ws(
-            "–",
-            F.col("bin_min").cast("long").cast("string"),
-            F.col("bin_max").cast("long").cast("string"),
-        ))
+        .withColumn("range", salary_range_label(F.col("bin_min"), F.col("bin_max")))
         .orderBy("bin")
     )
 

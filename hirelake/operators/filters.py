@@ -72,5 +72,26 @@ class JobFilter:
         return jobs.where(self.condition())
 
 
+def filter_date_range(jobs: DataFrame, start_d: dt.date | None, end_d: dt.date | None) -> DataFrame:
+    """Postings dated in ``[start_d, end_d]``; null dates never match."""
+    return jobs.where(JobFilter("", start_d, end_d, None, None).date_condition())
+
+
+def filter_salary_range(jobs: DataFrame, smin, smax) -> DataFrame:
+    """Postings whose ``avg_salary`` lies in ``[smin, smax]``."""
+    return jobs.where(JobFilter("", None, None, smin, smax).salary_condition())
+
+
+def filter_keyword(jobs: DataFrame, keyword: str) -> DataFrame:
+    """Postings whose title, company or location contains ``keyword``
+    ignoring case (``%``/``_`` wildcards); an empty keyword keeps all."""
+    return jobs.where(JobFilter(keyword).keyword_condition())
+
+
+def filter_jobs(jobs: DataFrame, flt: "JobFilter") -> DataFrame:
+    """The three conditions together, as one predicate."""
+    return flt.apply(jobs)
+
+
 STANDARD = JobFilter("data", dt.date(2025, 1, 1), dt.date(2025, 12, 31), 0, 250000)
 NO_FILTER = JobFilter("", None, None, None, None)

@@ -67,16 +67,24 @@ def skill_categories(jobs: DataFrame, skills: DataFrame, flt: JobFilter) -> Data
     )
 
 
+def filter_skill_shape(rows: DataFrame) -> DataFrame:
+    """Keep non-empty cleaned skills of 1 to 4 words and 2 to 50 characters."""
+    words = F.size(F.split(F.col("skill"), " "))
+    n = F.length("skill")
+    return rows.where((F.col("skill") != "") & words.between(1, 4) & n.between(2, 50))
+
+
+def filter_skill_stop_terms(rows: DataFrame) -> DataFrame:
+    """Drop cleaned skills containing any stop term."""
+    return rows.where(~F.col("skill").rlike("|".join(STOP_TERMS)))
+
+
 def breakdown_of(in_scope: DataFrame) -> DataFrame:
     """In-scope skill rows cleaned, shape- and stop-term-filtered and
     classified under the breakdown's rules: ``job_id, skill, cat``."""
     rows = in_scope.select("job_id", clean_skill(F.col("skill")).alias("skill"))
-    words = F.size(F.split(F.col("skill"), " "))
-    n = F.length("skill")
-    shape = (F.col("skill") != "") & words.between(1, 4) & n.between(2, 50)
-    stop = F.col("skill").rlike("|".join(STOP_TERMS))
     return (
-        rows.where(shape & ~stop)
+        filter_skill_stop_terms(filter_skill_shape(rows))
         .withColumn("cat", classify(F.col("skill"), BREAKDOWN_RULES))
     )
 
@@ -91,28 +99,68 @@ def category_skill_counts(jobs: DataFrame, skills: DataFrame, flt: JobFilter) ->
     return breakdown_rows(jobs, skills, flt).groupBy("cat", "skill").agg(F.count(F.lit(1)).alias("c"))
 
 
-def breakdown_table(rows: DataFrame) -> DataFrame:
-    """Per category: distinct postings, skill rows and the counted skill list.
-
-    The list is built from the pre-aggregated (category, skill) counts, so each
-    category's list is assembled from distinct skills, not from raw rows."""
-    counts = rows.groupBy("cat").agg(
+def category_counts(rows: DataFrame) -> DataFrame:
+    """Distinct postings and skill rows per category."""
+    return rows.groupBy("cat").agg(
         F.count_distinct("job_id").alias("postings"),
         F.count(F.lit(1)).alias("occurrences"),
     )
+
+
+def category_skill_list(rows: DataFrame) -> DataFrame:
+    """Per category, ``skill (count)`` items joined by ``, ``, by count
+    descending then skill. Built from pre-aggregated (category, skill)
+    counts, so each list is assembled from distinct skills, not raw rows."""
     per_skill = rows.groupBy("cat", "skill").agg(F.count(F.lit(1)).alias("c"))
-    lists = per_skill.groupBy("cat").agg(
+    return per_skill.groupBy("cat").agg(
         F.expr(
             "listagg(concat(skill, ' (', c, ')'), ', ') "
             "WITHIN GROUP (ORDER BY c DESC, skill)"
         ).alias("included_skills")
     )
+
+
+def attach_skill_lists(counts: DataFrame, lists: DataFrame) -> DataFrame:
+    """Category counts with their skill list; an empty string when none."""
     return counts.join(lists, "cat", "left").select(
         "cat", "postings", "occurrences",
         F.coalesce("included_skills", F.lit("")).alias("included_skills"),
     )
 
 
+def breakdown_table(rows: DataFrame) -> DataFrame:
+    """Per category: distinct postings, skill rows and the counted skill list."""
+    return attach_skill_lists(category_counts(rows), category_skill_list(rows))
+
+
+def attach_definitions(rows: DataFrame) -> DataFrame:
+    """Each ``cat`` row with its category description (seven fixed rows,
+    broadcast)."""
+    defs = F.broadcast(category_definitions(rows.sparkSession))
+    return rows.join(defs, F.col("cat") == F.col("category"), "left")
+
+
+def align_breakdown(overview: DataFrame, breakdown: DataFrame) -> DataFrame:
+    """Overview categories with the breakdown's measures (null where the
+    breakdown lacks the category); nothing when the breakdown is empty.
+
+    Both inputs hold at most seven rows, so the emptiness check is a window
+    over their full outer join rather than a second pass over the data."""
+    b = breakdown.withColumnRenamed("cat", "_bcat")
+    both = overview.join(b, F.col("cat") == F.col("_bcat"), "full")
+    any_breakdown = F.max(F.col("_bcat").isNotNull().cast("int")).over(Window.partitionBy())
+    return (
+        both.withColumn("_any", any_breakdown)
+        .where((F.col("_any") == 1) & F.col("cat").isNotNull())
+        .drop("_any", "_bcat")
+    )
+
+
+def join_job_skills(skills: DataFrame, filtered_jobs: DataFrame) -> DataFrame:
+    """Skill rows joined to the filtered postings' distinct ids."""
+    return skills.join(filtered_jobs.select("job_id").distinct(), "job_id")
+
+
 def category_breakdown(jobs: DataFrame, skills: DataFrame, flt: JobFilter) -> DataFrame:
     """Per breakdown category: distinct postings, skill rows and the counted
     skill list ``skill (count)`` ordered by count descending, then skill."""
@@ -128,20 +176,11 @@ def category_report(jobs: DataFrame, skills: DataFrame, flt: JobFilter) -> DataF
     description. An empty breakdown gives no rows.
 
     Both halves start from the same in-scope skill rows (the filter's ids are
-    broadcast or shuffled once and reused). The two per-category tables hold
-    at most seven rows each, so the emptiness check is a window over their
-    full outer join rather than a second pass over the breakdown."""
-    spark = jobs.sparkSession
+    broadcast or shuffled once and reused)."""
     in_scope = skills_in_scope(skills, jobs, flt)
-    overview = overview_counts(in_scope)
-    breakdown = breakdown_table(breakdown_of(in_scope)).withColumnRenamed("cat", "_bcat")
-    defs = F.broadcast(category_definitions(spark))  # seven fixed rows
-    both = overview.join(breakdown, F.col("cat") == F.col("_bcat"), "full")
-    any_breakdown = F.max(F.col("_bcat").isNotNull().cast("int")).over(Window.partitionBy())
+    aligned = align_breakdown(overview_counts(in_scope), breakdown_table(breakdown_of(in_scope)))
     return (
-        both.withColumn("_any", any_breakdown)
-        .where((F.col("_any") == 1) & F.col("cat").isNotNull())
-        .join(defs, F.col("cat") == F.col("category"), "left")
+        attach_definitions(aligned)
         .orderBy(F.col("c").desc(), F.col("cat"))
         .select(
             F.col("cat").alias("category"),

@@ -24,7 +24,7 @@ LANDED_ORDER = [
 ]
 
 
-def first_versions(clean: DataFrame, order: Sequence[str] = LANDED_ORDER,
+def first_seen_posting(clean: DataFrame, order: Sequence[str] = LANDED_ORDER,
                    carry: Sequence[str] = ()) -> DataFrame:
     """One row per non-null ``job_id``: its least version under ``order``.
 
@@ -42,7 +42,7 @@ def first_versions(clean: DataFrame, order: Sequence[str] = LANDED_ORDER,
     )
 
 
-def unseen(rows: DataFrame, stored_jobs: DataFrame) -> DataFrame:
+def new_jobs_only(rows: DataFrame, stored_jobs: DataFrame) -> DataFrame:
     """Rows whose ``job_id`` is in no stored row (anti-join on the id)."""
     ids = stored_jobs.select("job_id").where(F.col("job_id").isNotNull())
     return rows.join(ids, "job_id", "left_anti")
@@ -53,12 +53,12 @@ def postings_to_load(clean: DataFrame, stored_jobs: DataFrame,
     """Winners of ids not yet stored: the cleaned columns, plus the winning
     row's ``ingest_date`` when the input has one."""
     carry = ["ingest_date"] if "ingest_date" in clean.columns else []
-    return unseen(first_versions(clean, order, carry), stored_jobs).select(*CLEAN_COLUMNS, *carry)
+    return new_jobs_only(first_seen_posting(clean, order, carry), stored_jobs).select(*CLEAN_COLUMNS, *carry)
 
 
 def repost_salary_changes(clean: DataFrame) -> DataFrame:
     """Later deliveries of an id whose salary differs from its first version."""
-    first = first_versions(clean).select(
+    first = first_seen_posting(clean).select(
         "job_id",
         F.col("ingest_date").alias("first_ingest"),
         F.col("page").alias("_first_page"),

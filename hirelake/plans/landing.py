@@ -22,7 +22,7 @@ from hirelake.sources import tables
 LANDED_COLUMNS = [f.name for f in schemas.LANDED.fields]
 
 
-def write_landed(rows: DataFrame, landing: str) -> None:
+def land_raw(rows: DataFrame, landing: str) -> None:
     """Append landed rows, partitioned by ingest day. A run or file without
     postings contributes no rows, so nothing is written for it."""
     rows.write.mode("append").partitionBy("ingest_date").parquet(landing)
@@ -36,7 +36,7 @@ def read_landed(spark: SparkSession, landing: str) -> DataFrame:
 
 def land_responses(responses: DataFrame, landing: str, max_pages: int = rs.MAX_PAGES) -> None:
     rows = rs.ingest_responses(responses, max_pages).withColumn("source", F.lit("responses"))
-    write_landed(rows, landing)
+    land_raw(rows, landing)
 
 
 def ingest_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +69,7 @@ def migrate(spark: SparkSession, objects: DataFrame, landing: str) -> DataFrame:
     done = read_landed(spark, landing).select(F.col("source").alias("path")).distinct()
     todo = objects.join(done, "path", "left_anti")
     rows = migrated_rows(todo)
-    write_landed(rows, landing)
+    land_raw(rows, landing)
     return rows
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.operators.cleaning import clean_landed_postings, clean_postings
-from hirelake.operators.versions import LANDED_ORDER, first_versions, postings_to_load
+from hirelake.operators.versions import LANDED_ORDER, first_seen_posting, postings_to_load
 from hirelake.plans.landed import (
     _WS_SQL,
     CLEAN_ROWS_SQL,
@@ -41,9 +41,9 @@ class LoadReport:
     skills: int
 
 
-def load(store: PostingStore, clean: DataFrame, order=LANDED_ORDER,
+def incremental_load(store: PostingStore, clean: DataFrame, order=LANDED_ORDER,
          load_id: str | None = None) -> LoadReport:
-    """Append the first salaried version of every unseen id, with its skills.
+    """Append the first salaried version of every new_jobs_only id, with its skills.
 
     The inserted counts are read back from what was written, so they never
     re-evaluate the anti-join against the grown store. Replaying the same
@@ -65,13 +65,13 @@ def load_postings(spark: SparkSession, root: str) -> DataFrame:
     """Load the folder's landed postings against its stored tables; returns
     the inserted postings with their skills, read back from the store."""
     store = _store_over(spark, root, "load_postings")
-    report = load(store, clean_landed_postings(tables.postings(spark, root)))
+    report = incremental_load(store, clean_landed_postings(tables.postings(spark, root)))
     return store.batch(report.load_id).select(*OUTPUT)
 
 
 def rebuild(store: PostingStore, clean: DataFrame) -> str:
     """Replace the store's table with the winners of all landed rows."""
-    winners = first_versions(clean).select(*OUTPUT)
+    winners = first_seen_posting(clean).select(*OUTPUT)
     return store.replace(winners)
 
 
@@ -90,12 +90,12 @@ FILE_ORDER = ["page", "path", "position"]
 def backfill(store: PostingStore, objects: DataFrame) -> LoadReport | None:
     """Load every page file of the latest date folder; None when there is
     no folder. Broken files are skipped (see :func:`rejected_files`)."""
-    latest = rp.latest_raw_folder(objects).select("folder")
+    latest = rp.latest_partition(objects)
     if latest.isEmpty():
         return None
     in_folder = objects.withColumn("folder", rp.folder_of(F.col("path"))).join(latest, "folder", "left_semi")
     clean = clean_postings(rp.postings_for_cleaning(in_folder), keep=FILE_ORDER)
-    return load(store, clean, order=FILE_ORDER)
+    return incremental_load(store, clean, order=FILE_ORDER)
 
 
 def backfill_latest_folder(spark: SparkSession, root: str) -> DataFrame:

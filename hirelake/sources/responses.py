@@ -50,7 +50,7 @@ def good_pages(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
         .select("ingest_date", "query", "page", F.col("_b.body").alias("body"))
 
 
-def kept_pages(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+def pages_until_empty(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Good pages forming an unbroken run 1..k: a page is kept when its
     number equals its rank among the run's good pages."""
     run = Window.partitionBy("ingest_date", "query").orderBy("page")
@@ -62,12 +62,19 @@ def kept_pages(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     )
 
 
+def unwrap_responses(pages: DataFrame) -> DataFrame:
+    """One row per element of each page's ``data`` array, with its 0-based
+    ``position`` and the element as VARIANT ``p``; other columns are kept. A
+    page without a ``data`` array gives no rows."""
+    data = F.try_variant_get(F.try_parse_json(F.col("body")), "$.data", "array<variant>")
+    keep = [c for c in pages.columns if c != "body"]
+    return pages.select(*keep, F.posexplode(data).alias("position", "p"))
+
+
 def ingest_responses(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Landed posting rows of the kept pages: ``ingest_date, query, page,
     position, job_id, posting`` (the posting as JSON text, all members kept)."""
-    pages = kept_pages(responses, max_pages)
-    data = F.try_variant_get(F.try_parse_json(F.col("body")), "$.data", "array<variant>")
-    rows = pages.select("ingest_date", "query", "page", F.posexplode(data).alias("position", "p"))
+    rows = unwrap_responses(pages_until_empty(responses, max_pages))
     jid = member(F.col("p"), "$.job_id")
     return rows.select(
         "ingest_date", "query", "page", F.col("position").cast("int").alias("position"),

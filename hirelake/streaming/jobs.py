@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hirelake.operators.cleaning import clean_landed_postings, clean_postings, quarantine_postings
 from hirelake.operators.filters import JobFilter
 from hirelake.operators.versions import LANDED_ORDER
-from hirelake.plans.load import load
+from hirelake.plans.load import incremental_load
 from hirelake.session import list_dirs, path_exists
 from hirelake.sources import raw_pages as rp
 from hirelake.sources import responses as rs
@@ -91,7 +91,7 @@ def load_postings_stream(postings: DataFrame, store: PostingStore, checkpoint: s
     in landing-day order this gives the batch load's result."""
 
     def each(batch: DataFrame, epoch: int) -> None:
-        load(store, clean_landed_postings(batch), LANDED_ORDER, load_id=f"epoch-{epoch:012d}")
+        incremental_load(store, clean_landed_postings(batch), LANDED_ORDER, load_id=f"epoch-{epoch:012d}")
 
     return _start(postings, checkpoint, each, available_now=available_now)
 
@@ -201,7 +201,7 @@ def raw_pages_stream(files: DataFrame, store: PostingStore, report: str, checkpo
 
     def each(batch: DataFrame, epoch: int) -> None:
         clean = clean_postings(rp.postings_for_cleaning(batch), keep=FILE_ORDER)
-        load(store, clean, FILE_ORDER, load_id=f"epoch-{epoch:012d}")
+        incremental_load(store, clean, FILE_ORDER, load_id=f"epoch-{epoch:012d}")
         pages = batch.where(rp.is_page_path(F.col("path")))
         stats = pages.agg(F.count(F.lit(1)).alias("files")).withColumn("epoch", F.lit(epoch))
         stats.write.mode("overwrite").parquet(f"{report.rstrip('/')}/epoch={epoch:012d}")

@@ -15,7 +15,7 @@ from hirelake.operators import dashboard as dash
 from hirelake.operators import skills as sk
 from hirelake.operators.cleaning import clean_postings
 from hirelake.operators.filters import JobFilter
-from hirelake.plans.load import FILE_ORDER, load
+from hirelake.plans.load import FILE_ORDER, incremental_load
 from hirelake.session import scratch_path
 from hirelake.sources import raw_pages as rp
 from hirelake.sources.store import PostingStore
@@ -61,7 +61,7 @@ def store(spark):
     s = PostingStore(spark, scratch_path(spark, "golden"))
     for day in ["2025-07-19", "2025-07-20"]:
         one = objects.where(objects.path.startswith(f"raw/{day}/"))
-        load(s, clean_postings(rp.postings_for_cleaning(one), keep=FILE_ORDER), FILE_ORDER)
+        incremental_load(s, clean_postings(rp.postings_for_cleaning(one), keep=FILE_ORDER), FILE_ORDER)
     return s
 
 
@@ -88,7 +88,7 @@ def test_replay_inserts_nothing(spark, store):
     objects = spark.createDataFrame(
         [("raw/2025-07-19/page_1.json", dt.datetime(2025, 7, 19, 12), json.dumps(PAGE_1))],
         "path string, modified_at timestamp, content string")
-    report = load(store, clean_postings(rp.postings_for_cleaning(objects), keep=FILE_ORDER), FILE_ORDER)
+    report = incremental_load(store, clean_postings(rp.postings_for_cleaning(objects), keep=FILE_ORDER), FILE_ORDER)
     assert (report.postings, report.skills) == (0, 0)
     assert store.jobs().count() == 7
 

@@ -207,5 +207,5 @@ def test_rebuild_then_load_inserts_nothing(spark, sf001):
     clean = clean_landed_postings(tables.postings(spark, sf001))
     load.rebuild(store, clean)
     n = store.loaded().count()
-    report = load.load(store, clean)
+    report = load.incremental_load(store, clean)
     assert report.postings == 0 and store.loaded().count() == n

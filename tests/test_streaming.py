@@ -15,7 +15,7 @@ from hirelake import schemas
 from hirelake.operators.cleaning import clean_landed_postings, quarantine_postings
 from hirelake.operators.filters import JobFilter
 from hirelake.operators.versions import LANDED_ORDER, postings_to_load
-from hirelake.plans.load import load
+from hirelake.plans.load import incremental_load
 from hirelake.session import scratch_path
 from hirelake.sources.store import PostingStore
 from hirelake.streaming import jobs
@@ -79,8 +79,8 @@ def test_stream_load_restart_equals_batch(spark):
 def test_replayed_batch_inserts_nothing(spark):
     store = PostingStore(spark, scratch_path(spark, "store"))
     batch = spark.createDataFrame(DAYS[1], schemas.POSTINGS)
-    r1 = load(store, clean_landed_postings(batch), LANDED_ORDER, load_id="epoch-000000000000")
-    r2 = load(store, clean_landed_postings(batch), LANDED_ORDER, load_id="epoch-000000000000")
+    r1 = incremental_load(store, clean_landed_postings(batch), LANDED_ORDER, load_id="epoch-000000000000")
+    r2 = incremental_load(store, clean_landed_postings(batch), LANDED_ORDER, load_id="epoch-000000000000")
     assert r1.postings == 1 and (r2.postings, r2.skills) == (r1.postings, r1.skills)
     assert store.loaded().count() == 1
 
