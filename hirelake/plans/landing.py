@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelake import schemas
+from hirelake.operators.cleaning import QUARANTINE_COLUMNS, with_quarantine_reason
 from hirelake.plans.landed import PAGE_OBJECTS_SQL
 from hirelake.session import path_exists, scratch_path
 from hirelake.sources import raw_pages as rp
@@ -79,6 +80,24 @@ def migrate_raw_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, landing).select(*LANDED_COLUMNS)
 
 
+def divert_quarantine(postings: DataFrame, quarantine: str) -> DataFrame:
+    """Append landed rows that fail a check, with the first failing check as
+    ``reason``, to the ``quarantine`` table, and return the passing rows
+    unchanged for the load."""
+    flagged = with_quarantine_reason(postings)
+    flagged.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS) \
+        .write.mode("append").parquet(quarantine)
+    return flagged.where(F.col("reason").isNull()).drop("reason")
+
+
+def quarantine_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Divert the folder's failing landed rows to a quarantine table and
+    return the table's rows."""
+    path = scratch_path(spark, "quarantine")
+    divert_quarantine(tables.postings(spark, root), path)
+    return spark.read.parquet(path)
+
+
 def rejected_raw_pages(spark: SparkSession, root: str) -> DataFrame:
     """Page files rejected as broken, with the reason."""
     return rp.rejected_files(tables.raw_pages(spark, root))

@@ -209,3 +209,16 @@ def test_rebuild_then_load_inserts_nothing(spark, sf001):
     n = store.loaded().count()
     report = load.incremental_load(store, clean)
     assert report.postings == 0 and store.loaded().count() == n
+
+
+def test_quarantine_diverts_failing_rows_and_passes_the_rest(spark, sf001):
+    from hirelake.operators.cleaning import quarantine_postings
+    from hirelake.plans.landing import divert_quarantine
+    from hirelake.session import scratch_path
+    postings = tables.postings(spark, sf001)
+    path = scratch_path(spark, "q")
+    passing = divert_quarantine(postings, path)
+    failed = spark.read.parquet(path)
+    assert failed.count() == quarantine_postings(postings).count()
+    assert passing.count() + failed.count() == postings.count()
+    assert passing.columns == postings.columns
