@@ -33,13 +33,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             .groupBy(F.col("src").alias("id")).agg(F.min("nl").alias("nl"))
         )
         step = labels.join(nb, "id", "left").select(
-            "id", F.least("label", F.coalesce("nl", "label")).alias("label"))
+            "id", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label"))
         jumped = step.join(
             step.select(F.col("id").alias("label"), F.col("label").alias("ll")), "label"
-        ).select("id", F.least("label", "ll").alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+        ).select("id", "old", F.least("label", "ll").alias("label")).checkpoint()
+        # The previous label rides along, so the convergence test only reads
+        # the checkpointed round.
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("id", "label")
         if changed == 0:
             break
     return labels.select("id", F.col("label").alias("component"))
