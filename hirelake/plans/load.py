@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.operators.cleaning import clean_landed_postings, clean_postings
-from hirelake.operators.versions import LANDED_ORDER, first_seen_posting, postings_to_load
+from hirelake.operators.versions import LANDED_ORDER, first_seen_posting, new_jobs_only
 from hirelake.plans.landed import (
     _WS_SQL,
     CLEAN_ROWS_SQL,
@@ -41,15 +42,28 @@ class LoadReport:
     skills: int
 
 
+# Largest batch (distinct ids) whose ids are broadcast against the store.
+BROADCAST_IDS = 1_000_000
+
+
 def incremental_load(store: PostingStore, clean: DataFrame, order=LANDED_ORDER,
-         load_id: str | None = None) -> LoadReport:
-    """Append the first salaried version of every new_jobs_only id, with its skills.
-
-    The inserted counts are read back from what was written, so they never
-    re-evaluate the anti-join against the grown store. Replaying the same
-    input inserts nothing."""
-    rows = postings_to_load(clean, store.jobs(), order)
-    load_id = store.append(rows, load_id)
+                     load_id: str | None = None, broadcast_ids: int = BROADCAST_IDS) -> LoadReport:
+    """Append the first salaried version of every unseen id, with its skills.
+
+    The batch's winners are computed once and kept (memory, then disk) for
+    the load. When they number at most ``broadcast_ids``, the stored ids are
+    only scanned against a broadcast of the batch's ids; larger batches use a
+    shuffle anti-join. The inserted counts are read back from what was
+    written, so they never re-evaluate the anti-join against the grown store.
+    Replaying the same input inserts nothing."""
+    carry = ["ingest_date"] if "ingest_date" in clean.columns else []
+    winners = first_seen_posting(clean, order, carry).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        small = winners.count() <= broadcast_ids
+        rows = new_jobs_only(winners, store.jobs(), small_batch=small).select(*OUTPUT, *carry)
+        load_id = store.append(rows, load_id)
+    finally:
+        winners.unpersist()
     counts = store.batch(load_id).agg(
         F.count(F.lit(1)).alias("p"), F.coalesce(F.sum(F.size("skills")), F.lit(0)).alias("s")).first()
     return LoadReport(load_id, int(counts["p"]), int(counts["s"]))

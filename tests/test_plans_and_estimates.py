@@ -222,3 +222,25 @@ def test_quarantine_diverts_failing_rows_and_passes_the_rest(spark, sf001):
     assert failed.count() == quarantine_postings(postings).count()
     assert passing.count() + failed.count() == postings.count()
     assert passing.columns == postings.columns
+
+
+def test_small_and_large_batch_loads_agree(spark, sf001):
+    from hirelake.operators.cleaning import clean_landed_postings
+    from hirelake.session import scratch_path
+    from hirelake.sources.store import PostingStore
+    clean = clean_landed_postings(tables.postings(spark, sf001))
+    out = []
+    for limit in (0, 10**9):
+        store = PostingStore(spark, scratch_path(spark, "load"), base_jobs=tables.jobs(spark, sf001))
+        report = load.incremental_load(store, clean, broadcast_ids=limit)
+        out.append((report.postings, report.skills,
+                    sorted(map(tuple, store.loaded().select("job_id", "avg_salary", "skills").collect()))))
+    assert out[0] == out[1] and out[0][0] > 0
+
+
+def test_small_batch_load_does_not_shuffle_the_stored_ids(spark, sf001):
+    from hirelake.operators.versions import new_jobs_only
+    jobs = tables.jobs(spark, sf001)
+    batch = jobs.limit(5).select("job_id")
+    text = plan(new_jobs_only(batch, jobs, small_batch=True))
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text
