@@ -149,11 +149,6 @@ def quarantine_postings(postings: DataFrame) -> DataFrame:
     return with_quarantine_reason(postings).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def passing_postings(postings: DataFrame) -> DataFrame:
-    """Landed rows passing every check, unchanged."""
-    return with_quarantine_reason(postings).where(F.col("reason").isNull()).drop("reason")
-
-
 def unsalaried_share_by_day(postings: DataFrame) -> DataFrame:
     """Per landing day: rows, rows with no usable salary bound, rows with
     exactly one, and the unsalaried share."""

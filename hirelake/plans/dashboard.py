@@ -234,12 +234,18 @@ FROM ids LEFT JOIN n USING (job_id) GROUP BY 1 ORDER BY 1
 """
 
 
+RESULTS = ["listing", "trend", "companies", "salary_histogram", "category_report", "kpis"]
+
+
 def dashboard_results(jobs: DataFrame, skills_df: DataFrame, flt: JobFilter, n: int = 1000,
-                      topn: int = 15) -> dict[str, DataFrame]:
-    """All result tables of one dashboard view. The filtered postings feed
-    six results, so they are persisted once (memory, spilling to disk) and
-    each result reads them instead of rescanning the table."""
-    filtered = flt.apply(jobs).persist(StorageLevel.MEMORY_AND_DISK)
+                      topn: int = 15, persist: bool = True) -> dict[str, DataFrame]:
+    """All result tables of one dashboard view, keyed by ``RESULTS`` names,
+    plus ``filtered``: the passing postings they all read. With ``persist``
+    the filtered postings are kept (memory, spilling to disk) so the six
+    results share one scan; the caller unpersists ``filtered`` when done."""
+    filtered = flt.apply(jobs)
+    if persist:
+        filtered = filtered.persist(StorageLevel.MEMORY_AND_DISK)
     everything = JobFilter("", None, None, None, None)
     listing = dash.job_listing(filtered, everything, n)
     hist = dash.salary_histogram(filtered, JobFilter("", None, None, flt.smin, flt.smax))
@@ -250,15 +256,18 @@ def dashboard_results(jobs: DataFrame, skills_df: DataFrame, flt: JobFilter, n:
         "salary_histogram": hist,
         "category_report": skills.category_report(filtered, skills_df, everything),
         "kpis": dash.listing_kpis(listing),
+        "filtered": filtered,
     }
 
 
 def dashboard_refresh(spark: SparkSession, root: str, flt: JobFilter = STANDARD) -> DataFrame:
     """One dashboard view as a single table: ``result, row`` with each
-    result row as JSON text, in the dashboard's order."""
-    parts = dashboard_results(tables.jobs(spark, root), tables.job_skills(spark, root), flt)
+    result row as JSON text, in the dashboard's order. It runs as one query,
+    so nothing is kept between results."""
+    parts = dashboard_results(tables.jobs(spark, root), tables.job_skills(spark, root), flt, persist=False)
     out = None
-    for i, (name, df) in enumerate(parts.items()):
+    for i, name in enumerate(RESULTS):
+        df = parts[name]
         rows = df.select(F.lit(i).alias("part"), F.lit(name).alias("result"),
                          F.to_json(F.struct(*df.columns)).alias("row"))
         out = rows if out is None else out.unionByName(rows)

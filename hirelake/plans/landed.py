@@ -19,10 +19,6 @@ def clean_postings(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean_landed_postings(tables.postings(spark, root))
 
 
-def quarantine_postings(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.quarantine_postings(tables.postings(spark, root))
-
-
 def unsalaried_share_by_day(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.unsalaried_share_by_day(tables.postings(spark, root))
 

@@ -144,3 +144,30 @@ def test_migration_twice_adds_nothing(spark):
     landed = spark.read.parquet(path)
     assert landed.count() == first
     assert landed.where("query IS NOT NULL").count() == 0
+
+
+def test_objects_from_storage_lists_everything_relative(spark):
+    import os
+    base = scratch_path(spark, "bucket")
+    local = base[len("file:"):] if base.startswith("file:") else base
+    for i in range(1, 1206):
+        folder = os.path.join(local, "raw", f"2025-07-{(i % 3) + 19:02d}")
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, f"page_{i}.json"), "w") as fh:
+            fh.write(page(posting(f"id{i}", 1, 2)))
+    obj = rp.objects_from_storage(spark, base)
+    paths = [r.path for r in obj.select("path").collect()]
+    assert len(paths) == 1205 and all(p.startswith("raw/2025-07-") for p in paths)
+    assert rp.read_raw_pages(obj).count() == 1205
+    assert rp.latest_raw_folder(obj).first().folder == "2025-07-21"
+
+
+def test_dashboard_results_share_one_persisted_filter(spark, sf001):
+    from hirelake.operators.filters import STANDARD
+    from hirelake.plans.dashboard import RESULTS, dashboard_results
+    from hirelake.sources import tables
+    parts = dashboard_results(tables.jobs(spark, sf001), tables.job_skills(spark, sf001), STANDARD)
+    assert parts["filtered"].is_cached
+    assert parts["kpis"].first().jobs_shown == parts["listing"].count()
+    assert all(parts[name].columns for name in RESULTS)
+    parts["filtered"].unpersist()
