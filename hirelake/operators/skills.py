@@ -58,11 +58,11 @@ def overview_counts(in_scope: DataFrame) -> DataFrame:
 
 
 def skill_categories(jobs: DataFrame, skills: DataFrame, flt: JobFilter) -> DataFrame:
-    """Distinct passing postings per overview category, most first."""
-    pairs = overview_pairs(skills).join(passing_ids(jobs, flt), "job_id", "left_semi")
+    """Distinct passing postings per overview category, most first. The
+    semi-join comes first, so the (posting, category) de-duplication reuses
+    its partitioning on ``job_id``."""
     return (
-        pairs.groupBy("cat")
-        .agg(F.count(F.lit(1)).alias("c"))
+        overview_counts(skills_in_scope(skills, jobs, flt))
         .orderBy(F.col("c").desc(), F.col("cat"))
     )
 

@@ -177,10 +177,14 @@ def ingest_day_summary(postings: DataFrame, jobs: DataFrame) -> DataFrame:
     )
     ids = flagged.groupBy("ingest_date").agg(
         F.count(F.lit(1)).alias("distinct_ids"), F.count_if("_new").alias("new_ids"))
-    rows = postings.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("rows"))
-    uniq = postings.distinct().groupBy("ingest_date").agg(F.count(F.lit(1)).alias("_uniq"))
+    # Exact copies are counted on a SHA-256 digest of each whole row (nulls
+    # and empty strings stay distinct in its JSON form), so the shuffle
+    # carries 64 characters per row instead of the row's text.
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in postings.columns])), 256)
+    rows = postings.groupBy("ingest_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct(digest).alias("_uniq"))
     return (
-        rows.join(uniq, "ingest_date")
+        rows
         .join(ids, "ingest_date", "left")
         .select(
             "ingest_date", "rows",

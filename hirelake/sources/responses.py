@@ -33,7 +33,10 @@ def _ok(status: Column) -> Column:
 def good_pages(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """The winning good response of each (run, page) within ``max_pages``:
     status 2xx, a JSON-object body and a non-empty ``data`` array; the latest
-    fetch wins, then the greater body text."""
+    fetch wins, then the greater body text. Identical captures need no
+    de-duplication (they cannot change which page is good or which capture
+    wins), so bodies are never shuffled whole: the winner is a partial
+    ``max`` per (run, page), taken map-side first."""
     v, data = _data(F.col("body"))
     good = (
         responses.where(F.col("page").between(1, max_pages))
@@ -41,7 +44,6 @@ def good_pages(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
             utc_day(F.col("fetched_at")).alias("ingest_date"), "query", "page", "status",
             "fetched_at", "body",
         )
-        .distinct()
         .where(_ok(F.col("status")) & is_object(v) & is_array(data)
                & (F.size(F.try_variant_get(data, "$", "array<variant>")) > 0))
     )
