@@ -244,3 +244,27 @@ def test_small_batch_load_does_not_shuffle_the_stored_ids(spark, sf001):
     batch = jobs.limit(5).select("job_id")
     text = plan(new_jobs_only(batch, jobs, small_batch=True))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
+
+
+def test_dashboard_refresh_equals_the_single_results(spark, sf001):
+    got = {}
+    for r in dashboard.dashboard_refresh(spark, sf001).collect():
+        got.setdefault(r.result, []).append(json.loads(r.row))
+    assert set(got) == set(dashboard.RESULTS)
+    trend = {row["d"]: row["jobs"] for row in got["trend"]}
+    assert trend == {str(r.d): r.jobs for r in dashboard.daily_trend(spark, sf001).collect()}
+    assert len(got["listing"]) == dashboard.job_listing(spark, sf001).count()
+    ranked = sorted(got["companies"], key=lambda row: row["rank"])
+    assert [row.get("company") for row in ranked] == \
+        [r.company for r in dashboard.top_companies(spark, sf001).collect()]
+
+
+def test_flatten_round_trips_field_values(spark, sf001):
+    objects = tables.raw_pages(spark, sf001)
+    flat = {(r["path"], r["position"]): r for r in rp.flatten_raw_pages(objects).collect()}
+    typed = rp.read_raw_pages(objects).collect()
+    assert len(flat) == len(typed)
+    for t in typed:
+        f = flat[(t.path, t.position)]
+        assert f["job_id"] == t.job_id and f["job_title"] == t.job_title
+        assert f["employer_name"] == t.employer_name
