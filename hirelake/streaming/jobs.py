@@ -186,9 +186,8 @@ def page_file_stream(spark: SparkSession, base: str, max_files: int | None = Non
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
     files = r.load(base)
-    tail = base.rstrip("/").split("://")[-1].lstrip("/")
-    rel = F.regexp_replace(F.col("path"), "^.*?" + tail.replace(".", "\\.") + "/", "")
-    return files.select(rel.alias("path"), F.col("modificationTime").alias("modified_at"),
+    return files.select(rp.relative_to(F.col("path"), base).alias("path"),
+                        F.col("modificationTime").alias("modified_at"),
                         F.col("content").cast("string").alias("content"))
 
 

@@ -171,3 +171,18 @@ def test_dashboard_results_share_one_persisted_filter(spark, sf001):
     assert parts["kpis"].first().jobs_shown == parts["listing"].count()
     assert all(parts[name].columns for name in RESULTS)
     parts["filtered"].unpersist()
+
+
+def test_relative_paths_survive_odd_folder_names(spark):
+    rows = [("file:/tmp/a+b (1)/it's/raw/2025-07-01/page_1.json",), ("s3://bkt/x/raw/y",), ("other",)]
+    df = spark.createDataFrame(rows, "path string")
+    got = [r[0] for r in df.select(rp.relative_to(F.col("path"), "file:///tmp/a+b (1)/it's")).collect()]
+    assert got == ["raw/2025-07-01/page_1.json", None, None]
+    got = [r[0] for r in df.select(rp.relative_to(F.col("path"), "s3://bkt/x/")).collect()]
+    assert got == [None, "raw/y", None]
+
+
+def test_relative_paths_of_encoded_listings(spark):
+    df = spark.createDataFrame([("file:/tmp/my%20lake/raw/2025-07-01/page_1.json",)], "path string")
+    got = df.select(rp.relative_to(F.col("path"), "/tmp/my lake")).first()[0]
+    assert got == "raw/2025-07-01/page_1.json"
