@@ -499,3 +499,8 @@ g AS (SELECT id, min(comp) AS group_id FROM reach GROUP BY id)
 SELECT id AS job_id, group_id, (count(*) OVER (PARTITION BY group_id))::BIGINT AS size FROM g
 """
 
+
+APPROX_TOP_SKILLS_SQL = """
+SELECT skill, count(*)::BIGINT AS c FROM job_skills GROUP BY skill
+ORDER BY c DESC, skill ASC NULLS LAST LIMIT 20
+"""
