@@ -10,7 +10,7 @@ rows are never pulled to the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +35,26 @@ from hirelake.sources.store import PostingStore
 OUTPUT = [*schemas.JOB_COLUMNS, "skills"]
 
 
-@dataclass
 class LoadReport:
-    load_id: str
-    postings: int
-    skills: int
+    """What one load inserted: its ``load_id`` and, read back from what was
+    written (on first use only), the inserted ``postings`` and ``skills``."""
+
+    def __init__(self, store: PostingStore, load_id: str):
+        self.store = store
+        self.load_id = load_id
+
+    @cached_property
+    def _counts(self):
+        return self.store.batch(self.load_id).agg(
+            F.count(F.lit(1)).alias("p"), F.coalesce(F.sum(F.size("skills")), F.lit(0)).alias("s")).first()
+
+    @property
+    def postings(self) -> int:
+        return int(self._counts["p"])
+
+    @property
+    def skills(self) -> int:
+        return int(self._counts["s"])
 
 
 # Largest batch (distinct ids) whose ids are broadcast against the store.
@@ -54,7 +69,8 @@ def incremental_load(store: PostingStore, clean: DataFrame, order=LANDED_ORDER,
     the load. When they number at most ``broadcast_ids``, the stored ids are
     only scanned against a broadcast of the batch's ids; larger batches use a
     shuffle anti-join. The inserted counts are read back from what was
-    written, so they never re-evaluate the anti-join against the grown store.
+    written when first asked for, so they never re-evaluate the anti-join
+    against the grown store and cost nothing when nobody asks.
     Replaying the same input inserts nothing."""
     carry = ["ingest_date"] if "ingest_date" in clean.columns else []
     winners = first_seen_posting(clean, order, carry).persist(StorageLevel.MEMORY_AND_DISK)
@@ -64,9 +80,7 @@ def incremental_load(store: PostingStore, clean: DataFrame, order=LANDED_ORDER,
         load_id = store.append(rows, load_id)
     finally:
         winners.unpersist()
-    counts = store.batch(load_id).agg(
-        F.count(F.lit(1)).alias("p"), F.coalesce(F.sum(F.size("skills")), F.lit(0)).alias("s")).first()
-    return LoadReport(load_id, int(counts["p"]), int(counts["s"]))
+    return LoadReport(store, load_id)
 
 
 def _store_over(spark: SparkSession, root: str, name: str) -> PostingStore:
