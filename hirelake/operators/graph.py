@@ -67,15 +67,19 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     trans = edges.join(out_w, "src").select(
         "src", "dst", (F.col("w") / F.col("_out")).cast("double").alias("p")).checkpoint()
     base = (1.0 - damping) / n
-    x = ids.withColumn("x", F.lit(1.0 / n))
+    # Nodes that receive no flow keep the teleport share for good; they are
+    # added once instead of being re-joined every round.
+    fixed = ids.join(trans.select(F.col("dst").alias("id")).distinct(), "id", "left_anti") \
+        .withColumn("x", F.lit(base)).checkpoint()
+    x = trans.select(F.col("dst").alias("id")).distinct().withColumn("x", F.lit(1.0 / n))
     prev = x
     for i in range(1, max_iter + 1):
-        flow = (
-            trans.join(x.withColumnRenamed("id", "src"), "src")
-            .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("p") * F.col("x")).alias("_in"))
+        sources = x.unionByName(fixed).withColumnRenamed("id", "src")
+        x = (
+            trans.join(sources, "src")
+            .groupBy(F.col("dst").alias("id"))
+            .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("p") * F.col("x"))).alias("x"))
         )
-        x = ids.join(flow, "id", "left").select(
-            "id", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x"))
         if i % check_every == 0:
             x = x.checkpoint()
             diff = x.join(prev.withColumnRenamed("x", "_p"), "id") \
@@ -83,5 +87,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
             prev = x
             if diff is not None and diff < tol:
                 break
+    x = x.unionByName(fixed)
     total = x.agg(F.sum("x")).first()[0]
     return x.select("id", (F.col("x") / F.lit(total)).alias("rank"))
