@@ -28,17 +28,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     e = _undirected(edges).checkpoint()
     labels = nodes.select("id").distinct().select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        nb = (
-            e.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("nl")), "dst")
-            .groupBy(F.col("src").alias("id")).agg(F.min("nl").alias("nl"))
-        )
-        step = labels.join(nb, "id", "left").select(
-            "id", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label"))
+        # Candidates: each node's own label and its neighbours' labels; the
+        # previous label rides along so the convergence test only reads the
+        # checkpointed round.
+        own = labels.select("id", F.col("label").alias("l"), F.col("label").alias("old"))
+        heard = e.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("l")), "dst") \
+            .select(F.col("src").alias("id"), "l", F.lit(None).cast(own.schema["old"].dataType).alias("old"))
+        step = own.unionByName(heard).groupBy("id").agg(
+            F.min("l").alias("label"), F.max("old").alias("old"))
         jumped = step.join(
             step.select(F.col("id").alias("label"), F.col("label").alias("ll")), "label"
         ).select("id", "old", F.least("label", "ll").alias("label")).checkpoint()
-        # The previous label rides along, so the convergence test only reads
-        # the checkpointed round.
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("id", "label")
         if changed == 0:
