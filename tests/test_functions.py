@@ -126,3 +126,41 @@ def test_keyword_filter_matches_like_the_dashboard(spark):
 def test_name_key(spark):
     got = one_col(spark, ["Acme, Inc.", "ACME  inc", "Acme", "Inc", "Blue Co. Ltd", None], name_key)
     assert got == ["acme", "acme", "acme", "inc", "blue co", None]
+
+
+def python_skills(q):
+    """The skill rule in plain Python, for comparison."""
+    if isinstance(q, list):
+        items = [x for x in q if isinstance(x, str)]
+    elif isinstance(q, str):
+        items = q.split("-")
+    else:
+        items = []
+    return sorted({x.strip().lower() for x in items} - {""})
+
+
+def test_extract_skills_matches_the_plain_rule_on_random_payloads(spark):
+    import json
+    import random
+    rng = random.Random(29)
+    # Made-up payloads: letters, accents, hyphens and the Unicode spaces
+    # str.strip() removes, in every shape the field takes.
+    alphabet = list("abcXYZ +#./") + ["-", "é", "Ü", "\t", "\n", " ", " ", "　", "\x1c", "​"]
+
+    def word():
+        return "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8)))
+
+    def payload():
+        kind = rng.random()
+        if kind < 0.5:
+            return [rng.choice([word(), word(), rng.randint(-5, 5), None, 1.5, True]) for _ in range(rng.randint(0, 6))]
+        if kind < 0.8:
+            return word()
+        return rng.choice([5, None, {}, {"a": "b"}, False])
+
+    cases = [payload() for _ in range(600)]
+    texts = [json.dumps({"Qualifications": q}) if rng.random() < 0.95 else json.dumps({"x": q}) for q in cases]
+    got = skills_of(spark, texts)
+    for text, g in zip(texts, got):
+        q = json.loads(text).get("Qualifications")
+        assert g == python_skills(q), (text, g)
