@@ -9,7 +9,8 @@ replayed after a failure leaves the same tables:
 * the load appends only ids not yet stored (an anti-join against the store),
   so a replayed batch inserts nothing new;
 * file sinks (quarantine, alerts) are exactly-once through their own log;
-* complete-mode counts are written per epoch into a new version folder;
+* running counts append each epoch's changed totals to their own folder
+  (a replayed epoch overwrites itself); the latest epoch per key wins;
 * response landing rewrites whole ingest-day partitions it touched.
 
 There is no watermark anywhere: stored ids never expire, and a late posting
@@ -104,12 +105,42 @@ def inserted_stream(store: PostingStore) -> DataFrame | None:
     return store.spark.readStream.schema(store.schema()).parquet(path)
 
 
-def running_counts(counts: DataFrame, result: VersionedResult, checkpoint: str,
+class UpdatedCounts:
+    """Running totals kept as an append-only log of changes.
+
+    Each micro-batch of an update-mode aggregate holds only the keys whose
+    totals changed, with their new totals; it is written under its own
+    ``epoch=<n>`` folder (a replayed epoch overwrites itself). Reading takes
+    each key's total from its latest epoch, so writes grow with the changes,
+    not with the number of keys."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = keys
+
+    def write(self, df: DataFrame, epoch: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/epoch={epoch:012d}")
+
+    def read(self, schema: str) -> DataFrame:
+        if not path_exists(self.spark, self.root):
+            return self.spark.createDataFrame([], schema)
+        log = self.spark.read.parquet(self.root)
+        values = [c for c in log.columns if c not in self.keys and c != "epoch"]
+        latest = F.max_by(F.struct(*values), F.col("epoch")).alias("_v")
+        return log.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col(f"_v.{c}") for c in values])
+
+
+def running_counts(counts: DataFrame, result, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
-    """Keep a streaming aggregate's complete result in ``result``. State lives
-    in the checkpoint and never expires."""
+    """Keep a streaming aggregate's totals in ``result``. With an
+    :class:`UpdatedCounts` only changed keys are written per micro-batch
+    (update mode); with a :class:`VersionedResult` the whole table is
+    rewritten (complete mode). State lives in the checkpoint and never
+    expires."""
+    mode = "update" if isinstance(result, UpdatedCounts) else "complete"
     return _start(counts, checkpoint, lambda df, epoch: result.write(df, epoch),
-                  mode="complete", available_now=available_now)
+                  mode=mode, available_now=available_now)
 
 
 def daily_counts(inserted: DataFrame) -> DataFrame:

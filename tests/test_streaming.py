@@ -124,3 +124,25 @@ def test_quarantine_and_company_streams_equal_batch(spark):
                                      rows.read("employer_name string, rows bigint"))
     got = sorted((r.employer_name or "", r.postings, r.rows) for r in final.collect())
     assert got == [("", 1, 1), ("Acme", 5, 11)]
+
+
+def test_update_mode_counts_survive_a_restart_and_late_postings(spark):
+    src = scratch_path(spark, "src")
+    store = PostingStore(spark, scratch_path(spark, "store"))
+    stream = spark.readStream.schema(schemas.POSTINGS).option("maxFilesPerTrigger", 1).parquet
+    result = jobs.UpdatedCounts(spark, scratch_path(spark, "daily"), ["d"])
+    ck_load, ck_count = scratch_path(spark, "ck"), scratch_path(spark, "ck-d")
+
+    def run_both():
+        jobs.run(jobs.load_postings_stream(stream(src), store, ck_load))
+        jobs.run(jobs.running_counts(jobs.daily_counts(jobs.inserted_stream(store)), result, ck_count))
+        return {r.d: r.jobs for r in result.read("d date, jobs bigint").collect()}
+
+    write_day(spark, src, 1)
+    write_day(spark, src, 2)
+    first = run_both()
+    assert first == {dt.date(2025, 3, 1): 2, None: 1}
+    # A later landing day brings a posting dated on an old day.
+    write_day(spark, src, 3)
+    final = run_both()
+    assert final == {dt.date(2025, 3, 1): 3, None: 1, dt.date(2024, 12, 30): 1}
