@@ -75,6 +75,9 @@ def near_duplicate_links(postings: DataFrame) -> DataFrame:
     # The word sets feed three branches below; write them once.
     rows = (
         base.join(shared, ["t", "c", "l"], "left_semi")
+        # Spread the word splitting over all tasks: only rows of shared blocks
+        # move, and the split no longer follows the scan's file layout.
+        .repartition("job_id")
         .select("job_id", "t", "c", "l",
                 F.array_sort(F.array_distinct(split_words(F.lower("job_description")))).alias("words"))
         .distinct()
