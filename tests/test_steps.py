@@ -78,3 +78,13 @@ def test_flatten_postings_keeps_nested_and_array_fields(spark):
     assert row["job_highlights.Qualifications"] == '["SQL"]'
     assert row["job_highlights.Benefits"] is None
     assert row["meta.deep.x"] == "1"
+
+
+def test_command_line_runs_a_question(spark, sf001, capsys):
+    from hirelake.__main__ import JOBS, main
+    from hirelake.session import scratch_path
+    assert main(["--list"]) == 0
+    assert "daily_trend" in capsys.readouterr().out
+    out = scratch_path(spark, "cli")
+    assert main(["daily_trend", sf001, out]) == 0
+    assert spark.read.parquet(out).count() == JOBS["daily_trend"](spark, sf001).count()
