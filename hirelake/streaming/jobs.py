@@ -10,8 +10,11 @@ replayed after a failure leaves the same tables:
   so a replayed batch inserts nothing new;
 * file sinks (quarantine, alerts) are exactly-once through their own log;
 * running counts append each epoch's changed totals to their own folder
-  (a replayed epoch overwrites itself); the latest epoch per key wins;
-* response landing rewrites whole ingest-day partitions it touched.
+  (a replayed epoch that committed is skipped); the latest epoch per key wins;
+* response landing writes the days a batch touched under that batch's own
+  epoch folder; readers take each day from its latest epoch.
+
+Nothing is ever deleted or overwritten.
 
 There is no watermark anywhere: stored ids never expire, and a late posting
 is always accepted and counted under its (old) day.
@@ -55,6 +58,20 @@ def run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def write_epoch_once(df: DataFrame, folder: str, **partition) -> None:
+    """Write one micro-batch's output to its own folder, once. A replayed
+    epoch whose write already committed (``_SUCCESS``) is skipped; an earlier
+    attempt that never committed left no data files, so writing again is
+    safe. Nothing is ever deleted."""
+    spark = df.sparkSession
+    if path_exists(spark, f"{folder}/_SUCCESS"):
+        return
+    w = df.write.mode("append")
+    if partition.get("by"):
+        w = w.partitionBy(*partition["by"])
+    w.parquet(folder)
+
+
 class VersionedResult:
     """A table rewritten whole per micro-batch (complete-mode aggregates).
 
@@ -66,7 +83,7 @@ class VersionedResult:
         self.root = root.rstrip("/")
 
     def write(self, df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/v={epoch:012d}")
+        write_epoch_once(df, f"{self.root}/v={epoch:012d}")
 
     def latest(self) -> str | None:
         names = sorted(d for d in list_dirs(self.spark, self.root) if d.startswith("v="))
@@ -110,7 +127,7 @@ class UpdatedCounts:
 
     Each micro-batch of an update-mode aggregate holds only the keys whose
     totals changed, with their new totals; it is written under its own
-    ``epoch=<n>`` folder (a replayed epoch overwrites itself). Reading takes
+    ``epoch=<n>`` folder (a replayed epoch that committed is skipped). Reading takes
     each key's total from its latest epoch, so writes grow with the changes,
     not with the number of keys."""
 
@@ -120,7 +137,7 @@ class UpdatedCounts:
         self.keys = keys
 
     def write(self, df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/epoch={epoch:012d}")
+        write_epoch_once(df, f"{self.root}/epoch={epoch:012d}")
 
     def read(self, schema: str) -> DataFrame:
         if not path_exists(self.spark, self.root):
@@ -234,7 +251,7 @@ def raw_pages_stream(files: DataFrame, store: PostingStore, report: str, checkpo
         incremental_load(store, clean, FILE_ORDER, load_id=f"epoch-{epoch:012d}")
         pages = batch.where(rp.is_page_path(F.col("path")))
         stats = pages.agg(F.count(F.lit(1)).alias("files")).withColumn("epoch", F.lit(epoch))
-        stats.write.mode("overwrite").parquet(f"{report.rstrip('/')}/epoch={epoch:012d}")
+        write_epoch_once(stats, f"{report.rstrip('/')}/epoch={epoch:012d}")
 
     return _start(files, checkpoint, each, available_now=available_now)
 
@@ -249,17 +266,27 @@ def responses_stream(responses: DataFrame, log: str, landing: str, checkpoint: s
     A run's kept pages can change while its day is still being fetched (a
     retried page turns good), so each batch appends its captures to a log
     partitioned by UTC day, recomputes the runs of the days it touched from
-    the log, and rewrites only those days' landing partitions. Identical
-    captures count once, so a replayed batch changes nothing."""
+    the log, and writes those days' landed rows under its own epoch folder
+    (``landing/epoch=<n>/ingest_date=<day>``). :func:`read_stream_landing`
+    takes each day from its latest epoch. Identical captures count once and
+    a committed epoch is never written twice, so a replayed batch changes
+    nothing; nothing is deleted."""
     spark = responses.sparkSession
 
     def each(batch: DataFrame, epoch: int) -> None:
         captured = batch.withColumn("day", rs.utc_day(F.col("fetched_at")))
-        captured.write.mode("append").partitionBy("day").parquet(log)
+        write_epoch_once(captured, f"{log}/epoch={epoch:012d}", by=["day"])
         days = captured.select("day").distinct()
-        touched = spark.read.parquet(log).join(days, "day", "left_semi").drop("day")
+        touched = spark.read.parquet(log).join(days, "day", "left_semi").drop("day", "epoch")
         landed = rs.ingest_responses(touched, max_pages)
-        (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ingest_date").parquet(landing))
+        write_epoch_once(landed, f"{landing}/epoch={epoch:012d}", by=["ingest_date"])
 
     return _start(responses, checkpoint, each, available_now=available_now)
+
+
+def read_stream_landing(spark: SparkSession, landing: str) -> DataFrame:
+    """Landed rows of the response stream: each landing day from the latest
+    epoch that wrote it."""
+    rows = spark.read.parquet(landing)
+    latest = rows.groupBy("ingest_date").agg(F.max("epoch").alias("epoch"))
+    return rows.join(latest, ["ingest_date", "epoch"], "left_semi").drop("epoch")

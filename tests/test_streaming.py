@@ -146,3 +146,11 @@ def test_update_mode_counts_survive_a_restart_and_late_postings(spark):
     write_day(spark, src, 3)
     final = run_both()
     assert final == {dt.date(2025, 3, 1): 3, None: 1, dt.date(2024, 12, 30): 1}
+
+
+def test_a_committed_epoch_is_never_written_twice(spark):
+    folder = scratch_path(spark, "epoch") + "/epoch=000000000003"
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    jobs.write_epoch_once(df, folder)
+    jobs.write_epoch_once(spark.createDataFrame([(9,)], "x int"), folder)
+    assert sorted(r.x for r in spark.read.parquet(folder).collect()) == [1, 2]
