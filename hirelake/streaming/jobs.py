@@ -73,7 +73,7 @@ def write_epoch_once(df: DataFrame, folder: str, **partition) -> None:
 
 
 class VersionedResult:
-    """A table rewritten whole per micro-batch (complete-mode aggregates).
+    """A table written whole per micro-batch (complete-mode aggregates).
 
     Each epoch writes its own ``v=<epoch>`` folder; readers take the newest
     committed one, so they never see a half-written table."""
