@@ -5,6 +5,7 @@ and the export's convergence."""
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import json
 import math
@@ -13,6 +14,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from hirelake import schemas
 from hirelake.operators import approx, dashboard as dash
 from hirelake.operators.filters import STANDARD
 from hirelake.plans import dashboard, export, landed, load
@@ -268,3 +270,20 @@ def test_flatten_round_trips_field_values(spark, sf001):
         f = flat[(t.path, t.position)]
         assert f["job_id"] == t.job_id and f["job_title"] == t.job_title
         assert f["employer_name"] == t.employer_name
+
+
+def test_winner_of_a_hot_id_is_aggregated_map_side(spark):
+    from hirelake.operators.versions import first_seen_posting
+    # Made-up deliveries: one id holds a third of all rows.
+    rows = [("hot", dt.date(2025, 7, 1 + i % 20), i % 7 + 1, f"t{i % 5}") for i in range(3000)]
+    rows += [(f"id{i}", dt.date(2025, 7, 2), 1, "t") for i in range(6000)]
+    df = spark.createDataFrame(rows, "job_id string, ingest_date date, page int, title string").select(
+        "*", F.lit(None).cast("string").alias("company"), F.lit(None).cast("string").alias("location"),
+        F.lit(1).cast(schemas.SALARY).alias("salary_min"), F.lit(1).cast(schemas.SALARY).alias("salary_max"),
+        F.lit(1).cast(schemas.AVG_SALARY).alias("avg_salary"), F.lit(None).cast("date").alias("date_posted"),
+        F.array().cast("array<string>").alias("skills"))
+    winners = first_seen_posting(df)
+    assert "partial_min" in plan(winners)
+    hot = winners.where("job_id = 'hot'").first()
+    assert (hot.ingest_date, hot.page, hot.title) == (dt.date(2025, 7, 1), 1, "t0")
+    assert winners.count() == 6001
