@@ -164,3 +164,25 @@ def unsalaried_share_by_day(postings: DataFrame) -> DataFrame:
         .withColumn("share", (F.col("unsalaried") / F.col("rows")).cast("double"))
         .orderBy("ingest_date")
     )
+
+
+def salary_period_mix(postings: DataFrame) -> DataFrame:
+    """Per landing month and stated pay period (``job_salary_period`` as
+    delivered, null its own group): rows, rows with a usable salary, and the
+    least, greatest and mean salary midpoint. Hourly and yearly amounts sit
+    side by side in the data; this shows how much of each there is."""
+    lo = parse_salary(F.col("job_min_salary"))
+    hi = parse_salary(F.col("job_max_salary"))
+    mid = salary_midpoint(F.coalesce(lo, hi), F.coalesce(hi, lo))
+    return (
+        postings.select(F.trunc("ingest_date", "month").alias("month"),
+                        F.col("job_salary_period").alias("period"), mid.alias("mid"))
+        .groupBy("month", "period")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count("mid").alias("salaried"),
+            F.min("mid").alias("min_salary"),
+            F.max("mid").alias("max_salary"),
+            F.avg("mid").cast("double").alias("mean_salary"),
+        )
+    )

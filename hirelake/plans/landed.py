@@ -23,6 +23,10 @@ def unsalaried_share_by_day(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.unsalaried_share_by_day(tables.postings(spark, root))
 
 
+def salary_period_mix(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.salary_period_mix(tables.postings(spark, root))
+
+
 def posting_versions(spark: SparkSession, root: str) -> DataFrame:
     return versions.posting_versions(tables.postings(spark, root))
 
@@ -504,3 +508,12 @@ APPROX_TOP_SKILLS_SQL = """
 SELECT skill, count(*)::BIGINT AS c FROM job_skills GROUP BY skill
 ORDER BY c DESC, skill ASC NULLS LAST LIMIT 20
 """
+
+SALARY_PERIOD_MIX_SQL = f"""
+WITH s AS (SELECT date_trunc('month', ingest_date)::DATE AS month, job_salary_period AS period,
+                  {_salary_sql('job_min_salary')} AS lo, {_salary_sql('job_max_salary')} AS hi FROM postings),
+m AS (SELECT month, period, ((coalesce(lo, hi) + coalesce(hi, lo)) * 0.5)::DECIMAL(21,6) AS mid FROM s)
+SELECT month, period, count(*)::BIGINT AS rows, count(mid)::BIGINT AS salaried,
+       min(mid) AS min_salary, max(mid) AS max_salary, avg(mid)::DOUBLE AS mean_salary
+FROM m GROUP BY 1, 2
+"""
