@@ -11,39 +11,40 @@ from pyspark.sql import functions as F
 from hirelake.session import ensure_checkpoint_dir
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+def _fingerprint_of_rows(edges: DataFrame) -> tuple:
+    """Row count and order-free hash sum of an edge table, to see change."""
+    h = F.xxhash64("hi", "lo").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count("*"), F.sum(h)).first())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least node of its component.
 
-    ``nodes`` has ``id``; ``edges`` has ``src, dst`` (undirected). Each
-    round every node takes the least label among itself and its neighbours,
-    then jumps to its label's label (pointer jumping), which roughly halves
-    path lengths per round. Returns ``id, component``."""
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = _undirected(edges).checkpoint()
-    labels = nodes.select("id").distinct().select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        # Candidates: each node's own label and its neighbours' labels; the
-        # previous label rides along so the convergence test only reads the
-        # checkpointed round.
-        own = labels.select("id", F.col("label").alias("l"), F.col("label").alias("old"))
-        heard = e.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("l")), "dst") \
-            .select(F.col("src").alias("id"), "l", F.lit(None).cast(own.schema["old"].dataType).alias("old"))
-        step = own.unionByName(heard).groupBy("id").agg(
-            F.min("l").alias("label"), F.max("old").alias("old"))
-        jumped = step.join(
-            step.select(F.col("id").alias("label"), F.col("label").alias("ll")), "label"
-        ).select("id", "old", F.least("label", "ll").alias("label")).checkpoint()
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("id", "label")
-        if changed == 0:
-            break
-    return labels.select("id", F.col("label").alias("component"))
+    ``nodes`` has ``id``; ``edges`` has ``src, dst`` (undirected). Alternates
+    two rewiring steps until no edge changes: every node first points its
+    larger neighbours at its least neighbour (large star), then its smaller
+    ones (small star). What remains is one star per component, centred on its
+    least node, after about log(n) rounds even for long chains. Each step is a
+    partial aggregation plus a join, so a hub's neighbours can be split over
+    tasks. Returns ``id, component``."""
+    ensure_checkpoint_dir(nodes.sparkSession)
+    links = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")
+    ).distinct().checkpoint()
+    before, now = None, _fingerprint_of_rows(links)
+    while now[0] and now != before:
+        both = links.unionByName(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+        least = both.groupBy("hi").agg(F.min("lo").alias("m")).select("hi", F.least("hi", "m").alias("m"))
+        large = both.where(F.col("lo") > F.col("hi")).join(least, "hi") \
+            .select(F.col("lo").alias("hi"), F.col("m").alias("lo")).distinct()
+        least = large.groupBy("hi").agg(F.min("lo").alias("m"))
+        small = large.join(least, "hi").where(F.col("lo") != F.col("m")) \
+            .select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+        links = small.unionByName(least.withColumnRenamed("m", "lo")).distinct().checkpoint()
+        before, now = now, _fingerprint_of_rows(links)
+    stars = links.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
+    return nodes.select("id").distinct().join(stars, "id", "left") \
+        .select("id", F.coalesce("component", "id").alias("component"))
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -9,14 +10,17 @@ from pyspark.sql import SparkSession
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables, stream checkpoints and cut
-    lineage: the cluster's ``spark.checkpoint.dir``. When the session names
-    none, the warehouse folder (also shared on a cluster) is used."""
+    lineage: the cluster's ``spark.checkpoint.dir``. A local session that
+    names none uses its warehouse folder; on a cluster that folder may be
+    local to each machine, so a missing setting is an error there."""
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return f"{warehouse.rstrip('/')}/_hirelake"
 

@@ -140,3 +140,10 @@ def test_posting_skill_clusters_cover_each_posting_once(spark, sf001):
     for r in rows:
         sizes[r.cluster] = sizes.get(r.cluster, 0) + 1
     assert all(sizes[r.cluster] == r.cluster_size and r.profile for r in rows)
+
+
+def test_components_resolve_a_long_chain(spark):
+    n = 10_000
+    edges = spark.range(1, n).select(F.col("id").alias("src"), (F.col("id") - 1).alias("dst"))
+    got = connected_components(spark.range(n), edges).groupBy("component").count().collect()
+    assert [tuple(r) for r in got] == [(0, n)]
