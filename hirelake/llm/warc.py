@@ -10,8 +10,12 @@ leaves no partial files when a task is repeated.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 from collections.abc import Iterable, Iterator
+from itertools import islice
+from typing import BinaryIO
 from urllib.parse import unquote_plus
 
 import pyarrow as pa
@@ -24,6 +28,8 @@ CRLF = "\r\n"
 BREAK = CRLF + CRLF
 RECORD = "urn:record:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# Records handed to Spark at once when archives are read.
+ROWS_AT_ONCE = 500
 RECORD_SCHEMA = ("record_id string, record_type string, refers_to string, target_uri string, "
                  "payload_digest string, payload_bytes long, payload binary")
 
@@ -51,8 +57,8 @@ def resolve_revisits(headers: DataFrame, min_bytes: int = 0) -> DataFrame:
 
 def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, id_col: str = "page_id",
                    uri_col: str = "url", payload_col: str = "html") -> None:
-    """Write one WARC 1.1 record per page under ``path`` (a new folder): the
-    whole payload as a response, or a revisit record that refers to the
+    """Write one WARC 1.1 record per page under ``path`` (a new folder of gzip
+    files): the whole payload as a response, or a revisit record that refers to the
     response with an equal payload.
 
     A null payload is empty, a null address is written as ``about:blank``, and
@@ -84,25 +90,24 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, id_col: str
         F.octet_length(block).cast("string"), F.lit(BREAK), block)
     # The writer ends each value with the separator, which is what ends a WARC record.
     own.join(resolved, ["id", "digest"], "left").select(record.alias("value")) \
-        .write.option("lineSep", BREAK).text(path)
+        .write.option("lineSep", BREAK).option("compression", "gzip").text(path)
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def parse_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields and block of each record, taken by Content-Length, so a
-    payload may hold anything, also text that looks like a record."""
-    at = 0
-    while at < len(archive):
-        end = archive.index(b"\r\n\r\n", at)
-        version, *lines = archive[at:end].decode("utf-8", "replace").split(CRLF)
-        if not version.startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
-        fields = dict(line.split(": ", 1) for line in lines)
-        start = end + 4
-        stop = start + int(fields["Content-Length"])
-        if archive[stop:stop + 4] != b"\r\n\r\n":
-            raise ValueError(f"the record at byte {at} does not end where its length says")
-        yield fields, archive[start:stop]
-        at = stop + 4
+    payload may hold anything, also text that looks like a record. One record
+    is held at a time."""
+    while version := archive.readline():
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"not the start of a WARC record: {version[:40]!r}")
+        fields = {}
+        while line := archive.readline().decode("utf-8", "replace").rstrip(CRLF):
+            name, value = line.split(": ", 1)
+            fields[name] = value
+        block = archive.read(int(fields["Content-Length"]))
+        if archive.read(4) != BREAK.encode():
+            raise ValueError(f"{fields['WARC-Record-ID']} does not end where its length says")
+        yield fields, block
 
 
 def _record_id(urn: str | None) -> str | None:
@@ -113,23 +118,23 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     """One row per record under ``path``. Digest and size of a response are
     computed from its payload; a revisit's size is null until ``follow_revisits``.
     Without ``payloads`` that column is null."""
+    def row(fields: dict[str, str], block: bytes) -> dict[str, object]:
+        response = fields["WARC-Type"] == "response"
+        payload = block.split(BREAK.encode(), 1)[1] if response else None
+        digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
+        if response and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
+            raise ValueError(f"the payload of {fields['WARC-Record-ID']} does not match its digest")
+        return {"record_id": _record_id(fields["WARC-Record-ID"]), "record_type": fields["WARC-Type"],
+                "refers_to": _record_id(fields.get("WARC-Refers-To")), "target_uri": fields["WARC-Target-URI"],
+                "payload_digest": digest, "payload_bytes": len(payload) if response else None,
+                "payload": payload if payloads else None}
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                rows = []
-                for fields, block in parse_records(content.as_py()):
-                    response = fields["WARC-Type"] == "response"
-                    payload = block.split(b"\r\n\r\n", 1)[1] if response else None
-                    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-                    if response and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-                        raise ValueError(f"payload of {fields['WARC-Record-ID']} does not match its digest")
-                    rows.append({
-                        "record_id": _record_id(fields["WARC-Record-ID"]), "record_type": fields["WARC-Type"],
-                        "refers_to": _record_id(fields.get("WARC-Refers-To")),
-                        "target_uri": fields["WARC-Target-URI"], "payload_digest": digest,
-                        "payload_bytes": len(payload) if response else None,
-                        "payload": payload if payloads else None})
-                yield pa.RecordBatch.from_pylist(rows, schema=ARROW_SCHEMA)
+                records = parse_records(gzip.open(io.BytesIO(content.as_py())))
+                while rows := [row(*record) for record in islice(records, ROWS_AT_ONCE)]:
+                    yield pa.RecordBatch.from_pylist(rows, schema=ARROW_SCHEMA)
 
     return spark.read.format("binaryFile").load(path).where(F.col("length") > 0).select("content") \
         .mapInArrow(run, RECORD_SCHEMA)
