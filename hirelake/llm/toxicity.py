@@ -92,17 +92,33 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, penalty: float = 1e-3, steps:
     return w, theta
 
 
-def _separation(features: np.ndarray, of_toxic: np.ndarray, toxic: int, other: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every feature of at least three documents with how far its share differs
-    between toxic and other documents, in standard errors. ``features`` lists
-    each document's features, ``of_toxic`` whether that document is toxic."""
-    ids, place = np.unique(features, return_inverse=True)
-    seen = np.bincount(place, minlength=len(ids))
-    bad = np.bincount(place, of_toxic, minlength=len(ids))
-    share = seen / (toxic + other)
-    error = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / toxic + 1 / other))
-    often = seen >= 3
-    return ids[often], ((bad / toxic - (seen - bad) / other) / error)[often]
+def _arrays(texts: pa.Array, features: Callable[[str], list[int]]) -> pa.StructArray:
+    rows = [count_features(t, features) for t in as_texts(texts)]
+    return pa.StructArray.from_arrays([
+        pa.array([list(c) for c, _ in rows], pa.list_(pa.int64())),
+        pa.array([list(c.values()) for c, _ in rows], pa.list_(pa.int32())),
+        pa.array([n for _, n in rows], pa.int32())], ["ids", "counts", "words"])
+
+
+COUNTED = "struct<ids: array<long>, counts: array<int>, words: int>"
+
+
+def telling_features(sample: DataFrame, toxic: int, other: int) -> dict[int, float]:
+    """The ``FEATURES`` features whose share of documents differs most between
+    toxic and other ones, with the difference in standard errors. Features of
+    fewer than three documents are left out."""
+    @F.arrow_udf(COUNTED)
+    def every(texts: pa.Array) -> pa.Array:
+        return _arrays(texts, word_features)
+
+    seen, bad = F.count("*"), F.sum((F.col("label") == 1).cast("int"))
+    share = F.col("seen") / (toxic + other)
+    error = F.sqrt(share * (1 - share) * (1 / toxic + 1 / other) + 1e-12)
+    best = sample.select("label", F.explode(every("text")["ids"]).alias("id")) \
+        .groupBy("id").agg(seen.alias("seen"), bad.alias("bad")).where(F.col("seen") >= 3) \
+        .select("id", ((F.col("bad") / toxic - (F.col("seen") - F.col("bad")) / other) / error).alias("z")) \
+        .orderBy(F.desc(F.abs("z")), "id").limit(FEATURES)
+    return {r["id"]: r["z"] for r in best.collect()}
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 8_000) -> OrdinalModel:
@@ -111,31 +127,29 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 8_000) -> OrdinalMod
 
     The labels only say whether a document is toxic. Its grade follows from how
     densely it uses the features that set toxic documents apart: 1 up to the
-    median toxic document, 2 above. Only the ``FEATURES`` most telling features
-    get weights. Without labels of both kinds every document has severity 0."""
-    @F.arrow_udf("struct<ids: array<long>, counts: array<int>, words: int>")
-    def counted(texts: pa.Array) -> pa.Array:
-        rows = [count_features(t) for t in as_texts(texts)]
-        return pa.StructArray.from_arrays([
-            pa.array([list(c) for c, _ in rows], pa.list_(pa.int64())),
-            pa.array([list(c.values()) for c, _ in rows], pa.list_(pa.int32())),
-            pa.array([n for _, n in rows], pa.int32())], ["ids", "counts", "words"])
-
-    sample = training_sample(docs, labels, "toxic", max_rows) \
-        .select("label", counted("text").alias("f")).select("label", "f.*").toArrow().combine_chunks()
-    toxic = sample["label"].to_numpy() == 1
-    if not 0 < toxic.sum() < len(toxic):
+    median toxic document, 2 above. Spark picks the most telling features; the
+    driver receives only the sample's counts of those. Without labels of both
+    kinds every document has severity 0."""
+    sample = training_sample(docs, labels, "toxic", max_rows)
+    sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    toxic_docs = sizes.get(1, 0)
+    if not 0 < toxic_docs < sum(sizes.values()):
         return OrdinalModel({}, np.array([np.inf]))
-    row = np.repeat(np.arange(len(toxic)), pc.list_value_length(sample["ids"]).to_numpy())
-    features, n = (pc.list_flatten(sample[c]).to_numpy() for c in ("ids", "counts"))
-    ids, z = _separation(features, toxic[row], toxic.sum(), (~toxic).sum())
-    best = np.sort(np.argsort(-np.abs(z), kind="stable")[:FEATURES])
-    chosen, z = ids[best], z[best]
-    known = np.isin(features, chosen)
+    telling = telling_features(sample, toxic_docs, sum(sizes.values()) - toxic_docs)
+
+    @F.arrow_udf(COUNTED)
+    def chosen_only(texts: pa.Array) -> pa.Array:
+        return _arrays(texts, lambda word: [f for f in word_features(word) if f in telling])
+
+    rows = sample.select("label", chosen_only("text").alias("f")).select("label", "f.*").toArrow().combine_chunks()
+    toxic = rows["label"].to_numpy() == 1
+    chosen = np.array(sorted(telling), np.int64)
+    row = np.repeat(np.arange(len(toxic)), pc.list_value_length(rows["ids"]).to_numpy())
+    features, n = (pc.list_flatten(rows[c]).to_numpy() for c in ("ids", "counts"))
     counts = np.zeros((len(toxic), len(chosen)))
-    counts[row[known], np.searchsorted(chosen, features[known])] = n[known]
-    x = weight_of(counts, sample["words"].to_numpy()[:, None])
-    density = x[:, z > 0].sum(axis=1)
+    counts[row, np.searchsorted(chosen, features)] = n
+    x = weight_of(counts, rows["words"].to_numpy()[:, None])
+    density = x[:, [telling[f] > 0 for f in chosen.tolist()]].sum(axis=1)
     grade = np.where(toxic, 1 + (density > np.median(density[toxic])), 0)
     weights, thresholds = fit_ordinal(x, grade)
     return OrdinalModel(dict(zip(chosen.tolist(), weights.tolist())), thresholds)
