@@ -6,7 +6,7 @@ and never fails a task under ANSI mode.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake import schemas
@@ -19,17 +19,17 @@ ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def is_decimal_text(c: Column) -> Column:
-    return F.trim(c).rlike(DECIMAL_TEXT)
+    return strip_unicode(c).rlike(DECIMAL_TEXT)
 
 
 def parse_salary(c: Column) -> Column:
     """Salary text as DECIMAL(18,4), rounded half up; null when not a number."""
-    return F.when(is_decimal_text(c), F.trim(c).try_cast(schemas.SALARY))
+    return F.when(is_decimal_text(c), strip_unicode(c).try_cast(schemas.SALARY))
 
 
 def parse_salary_double(c: Column) -> Column:
     """Salary text as a double; null when not a number."""
-    return F.when(is_decimal_text(c), F.trim(c).try_cast("double"))
+    return F.when(is_decimal_text(c), strip_unicode(c).try_cast("double"))
 
 
 def posting_day_text_valid(c: Column) -> Column:
@@ -61,6 +61,26 @@ def _vtype(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+# Stands behind a text that is parsed as a whole; no delivered text holds it.
+_END = "end-of-text-5f1c0a7e"
+
+
+def whole_json(text: Column) -> Column:
+    """A text that is exactly one JSON value, as VARIANT; null otherwise.
+
+    ``try_parse_json`` stops after the first value. Read as the first of two
+    array elements, with a mark as the second, any further text shows."""
+    parts = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))), "$", "array<variant>")
+    alone = (F.size(parts) == 2) & ~F.contains(text, F.lit(_END))
+    return F.when(alone, F.try_element_at(parts, F.lit(1)))
+
+
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let a JSON object repeat a member name (the last one counts) instead of
+    rejecting the whole text it stands in."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def member(v: Column, path: str) -> Column:
     """A member of a VARIANT object as VARIANT, null when absent."""
     return F.try_variant_get(v, path, "variant")
@@ -78,9 +98,12 @@ def is_json_number(v: Column) -> Column:
 
 
 def variant_salary_text(v: Column) -> Column:
-    """Salary as text from a JSON number or a JSON string; else null."""
+    """Salary as text from a JSON number or a JSON string; else null. A number
+    written with an exponent is spelled out, so it reads like any other."""
+    spelled_out = F.try_variant_get(v, "$", "double").try_cast("decimal(38,8)").cast("string")
     return (
-        F.when(is_json_number(v), F.try_variant_get(v, "$", "string"))
+        F.when(_vtype(v).isin("DOUBLE", "FLOAT"), spelled_out)
+        .when(is_json_number(v), F.try_variant_get(v, "$", "string"))
         .when(_vtype(v) == "STRING", F.try_variant_get(v, "$", "string"))
     )
 

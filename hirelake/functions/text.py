@@ -6,20 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _unicode_space_class() -> str:
-    """A Java regex character class of every character Python's ``str.isspace``
-    accepts, so stripping matches ``str.strip()`` exactly (Spark's ``trim``
-    removes only the space character, and ``\\s`` misses several of them)."""
-    chars = [c for c in map(chr, range(0x3001)) if c.isspace()]
-    return "[" + "".join(f"\\x{{{ord(c):X}}}" for c in chars) + "]"
-
-
-WS = _unicode_space_class()
+# Every character Python's ``str.isspace`` accepts, so stripping matches
+# ``str.strip()`` exactly (Spark's ``trim`` alone removes only the space
+# character, and ``\\s`` misses several of them).
+WS_CHARS = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+WS = "[" + "".join(f"\\x{{{ord(c):X}}}" for c in WS_CHARS) + "]"
 
 
 def strip_unicode(c: Column) -> Column:
     """Remove leading and trailing Unicode whitespace."""
-    return F.regexp_replace(c, f"^{WS}+|{WS}+$", "")
+    return F.trim(c, F.lit(WS_CHARS))
 
 
 def collapse_spaces(c: Column) -> Column:

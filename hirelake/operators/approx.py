@@ -52,6 +52,9 @@ def approx_top_skills(skills: DataFrame, k: int = 20) -> DataFrame:
 
 
 def sample_postings(postings: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; the same
-    seed and input files give the same rows."""
-    return postings.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row kept independently with probability ``fraction``, decided by a
+    hash of its file, its place there and the seed. The same seed and files give
+    the same rows, however the cluster splits them. ``postings`` must be read
+    from files."""
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
+    return postings.where(F.pmod(place, F.lit(1 << 53)) < F.lit(int(fraction * (1 << 53))))

@@ -109,7 +109,7 @@ def clean_landed_postings(postings: DataFrame, require_salary: bool = True) -> D
 
 
 def _present(c: Column) -> Column:
-    return c.isNotNull() & (F.trim(c) != "")
+    return c.isNotNull() & (strip_unicode(c) != "")
 
 
 def quarantine_reason(
@@ -123,7 +123,7 @@ def quarantine_reason(
     no_salary = parse_salary(min_text).isNull() & parse_salary(max_text).isNull()
     bad_date = posted.isNotNull() & ~F.coalesce(posting_day_text_valid(posted), F.lit(False))
     return (
-        F.when(job_id.isNull() | (F.trim(job_id) == ""), F.lit("null_id"))
+        F.when(job_id.isNull() | (strip_unicode(job_id) == ""), F.lit("null_id"))
         .when(bad_salary, F.lit("bad_salary"))
         .when(no_salary, F.lit("no_salary"))
         .when(bad_date, F.lit("bad_date"))

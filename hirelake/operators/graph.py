@@ -64,6 +64,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     n = ids.count()
     if n == 0:
         return ids.withColumn("rank", F.lit(0.0))
+    if edges.isEmpty():
+        return ids.withColumn("rank", F.lit(1.0 / n))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     trans = edges.join(out_w, "src").select(
         "src", "dst", (F.col("w") / F.col("_out")).cast("double").alias("p")).checkpoint()
@@ -88,6 +90,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
             prev = x
             if diff is not None and diff < tol:
                 break
+    else:
+        raise RuntimeError(f"PageRank has not settled within {max_iter} rounds")
     x = x.unionByName(fixed)
     total = x.agg(F.sum("x")).first()[0]
     return x.select("id", (F.col("x") / F.lit(total)).alias("rank"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, Window
@@ -33,18 +33,19 @@ def posting_skill_sets(jobs: DataFrame, skills: DataFrame) -> DataFrame:
         "job_id", F.coalesce("skills", F.array().cast("array<string>")).alias("skills"))
 
 
-def posting_skill_clusters(jobs: DataFrame, skills: DataFrame, k: int = 8, vocab_size: int = 500,
+def posting_skill_clusters(jobs: DataFrame, skills: DataFrame, k: int = 8, num_features: int = 1 << 16,
                            top: int = 5, seed: int = 7) -> DataFrame:
     """Cluster postings by their skill sets and describe each cluster.
 
-    Skill sets become binary vectors over the ``vocab_size`` most common
-    skills; k-means groups them. Output: ``job_id, cluster, cluster_size,
-    profile`` where ``profile`` lists the cluster's ``top`` most common
-    skills (ties by skill)."""
-    sets = posting_skill_sets(jobs, skills).where(F.size("skills") > 0)
-    cv = CountVectorizer(inputCol="skills", outputCol="features", vocabSize=vocab_size, binary=True)
+    Every skill counts: sets become binary vectors of hashed skills, so no
+    vocabulary is kept, and k-means groups them. Postings without skills have
+    the zero vector. Output: ``job_id, cluster, cluster_size, profile`` where
+    ``profile`` lists the cluster's ``top`` most common skills (ties by skill),
+    null for a cluster without any."""
+    sets = posting_skill_sets(jobs, skills)
+    hashed = HashingTF(inputCol="skills", outputCol="features", numFeatures=num_features, binary=True)
     km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")
-    model = Pipeline(stages=[cv, km]).fit(sets)
+    model = Pipeline(stages=[hashed, km]).fit(sets)
     assigned = model.transform(sets).select("job_id", "skills", F.col("cluster").cast("int"))
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     counts = (

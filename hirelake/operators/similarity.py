@@ -47,12 +47,13 @@ def near_duplicate_links(postings: DataFrame) -> DataFrame:
     """Pairs of different ids with equal normalized title, employer and
     location whose description word sets have Jaccard similarity >= 0.9.
 
-    Exact prefix filtering: words of each set are ordered by global rarity;
-    two sets reaching the threshold must share one of the first
-    ``n - ceil(0.9 n) + 1`` words of each. Candidates are therefore pairs
-    that share a rare prefix word within the same (title, employer,
-    location) block and pass the size filter; each is then verified on the
-    full word sets. Returns ``a, b`` (a < b)."""
+    Equal descriptions in a (title, employer, location) block are linked to the
+    least id among them, so copies cost one link each. Different word sets are
+    compared by exact prefix filtering: two sets reaching the threshold must
+    share one of the first ``n - ceil(0.9 n) + 1`` words of each in a fixed
+    order. Candidates share such a word within a block and pass the size filter;
+    each is then verified on the full word sets. Returns ``a, b`` (a < b), whose
+    connected components are the groups; not every similar pair is listed."""
     base = (
         postings.where(F.col("job_id").isNotNull() & F.col("job_description").isNotNull())
         .select(
@@ -81,39 +82,37 @@ def near_duplicate_links(postings: DataFrame) -> DataFrame:
         .select("job_id", "t", "c", "l",
                 F.array_sort(F.array_distinct(split_words(F.lower("job_description")))).alias("words"))
         .distinct()
-        .withColumn("rid", F.sha2(F.to_json(F.struct("job_id", "t", "c", "l", "words")), 256))
-        .withColumn("n", F.size("words"))
+        .withColumn("sid", F.sha2(F.to_json(F.struct("t", "c", "l", "words")), 256))
         .checkpoint()
     )
-    tokens = rows.select("rid", F.explode("words").alias("w"))
-    freq = tokens.groupBy("w").agg(F.count(F.lit(1)).alias("f"))
+    # Postings with the same words form a star around the least id; only the
+    # different word sets of a block are compared.
+    sets = rows.groupBy("sid").agg(F.min("job_id").alias("first"), *(F.any_value(x).alias(x) for x in "tcl"),
+                                   F.any_value("words").alias("words")).withColumn("n", F.size("words")).checkpoint()
+    equal = rows.select("sid", "job_id").join(sets.select("sid", "first"), "sid") \
+        .select(F.col("first").alias("a"), F.col("job_id").alias("b"))
+    # Sets that are similar enough share one of their first words in any fixed
+    # order; ordered by hash, no word counts are needed.
     prefix_len = F.col("n") - F.floor((F.col("n") * JACCARD_NUM + (JACCARD_DEN - 1)) / JACCARD_DEN) + 1
-    ranked = (
-        tokens.join(freq, "w")
-        .withColumn("_pos", F.row_number().over(Window.partitionBy("rid").orderBy("f", "w")))
-        .join(rows.select("rid", "job_id", "t", "c", "l", "n"), "rid")
-        .where(F.col("_pos") <= prefix_len)
-        .select("rid", "job_id", "t", "c", "l", "n", "w")
-    )
-    a = ranked.alias("a")
-    b = ranked.alias("b")
+    ordered = F.array_sort(F.transform("words", lambda w: F.struct(F.xxhash64(w).alias("h"), w.alias("w"))))
+    prefixes = sets.select("sid", "t", "c", "l", "n", F.explode(F.slice(ordered, F.lit(1), prefix_len.cast("int"))["w"]).alias("w"))
+    a, b = prefixes.alias("a"), prefixes.alias("b")
     cand = (
         a.join(b, ["t", "c", "l", "w"])
-        .where((F.col("a.job_id") < F.col("b.job_id"))
+        .where((F.col("a.sid") < F.col("b.sid"))
                & (F.col("a.n") * JACCARD_NUM <= F.col("b.n") * JACCARD_DEN)
                & (F.col("b.n") * JACCARD_NUM <= F.col("a.n") * JACCARD_DEN))
-        .select(F.col("a.rid").alias("ra"), F.col("b.rid").alias("rb"),
-                F.col("a.job_id").alias("a"), F.col("b.job_id").alias("b"))
+        .select(F.col("a.sid").alias("sa"), F.col("b.sid").alias("sb"))
         .distinct()
     )
-    words = rows.select("rid", "words", "n")
-    checked = (
-        cand.join(words.select(F.col("rid").alias("ra"), F.col("words").alias("wa"), F.col("n").alias("na")), "ra")
-        .join(words.select(F.col("rid").alias("rb"), F.col("words").alias("wb"), F.col("n").alias("nb")), "rb")
-        .withColumn("_i", F.size(F.array_intersect("wa", "wb")))
+    side = lambda x: sets.select(*(F.col(c).alias(c + x) for c in ("first", "words", "n")), F.col("sid").alias("s" + x))
+    shared_words = F.size(F.array_intersect("wordsa", "wordsb"))
+    similar = (
+        cand.join(side("a"), "sa").join(side("b"), "sb").withColumn("_i", shared_words)
         .where(F.col("_i") * JACCARD_DEN >= (F.col("na") + F.col("nb") - F.col("_i")) * JACCARD_NUM)
+        .select(F.least("firsta", "firstb").alias("a"), F.greatest("firsta", "firstb").alias("b"))
     )
-    return checked.select("a", "b").distinct()
+    return equal.unionByName(similar).where(F.col("a") != F.col("b")).distinct()
 
 
 def near_duplicate_postings(postings: DataFrame) -> DataFrame:

@@ -42,18 +42,15 @@ def first_seen_posting(clean: DataFrame, order: Sequence[str] = LANDED_ORDER,
     )
 
 
-def new_jobs_only(rows: DataFrame, stored_jobs: DataFrame, small_batch: bool = False) -> DataFrame:
+def new_jobs_only(rows: DataFrame, stored_jobs: DataFrame) -> DataFrame:
     """Rows whose ``job_id`` is in no stored row.
 
-    With ``small_batch`` (the caller has counted ``rows`` and found them
-    within a broadcast bound), the batch's ids are broadcast and the stored
-    ids are only scanned, map-side, to find which of them exist already; the
-    stored side is never shuffled. Otherwise this is a shuffle anti-join."""
+    The stored ids are first reduced to those of the batch. When ``rows`` is
+    persisted and counted, Spark knows its size and broadcasts a small batch, so
+    the stored ids are only scanned; a large batch is joined by shuffle."""
     ids = stored_jobs.select("job_id").where(F.col("job_id").isNotNull())
-    if small_batch:
-        present = ids.join(F.broadcast(rows.select("job_id")), "job_id", "left_semi").distinct()
-        return rows.join(present, "job_id", "left_anti")
-    return rows.join(ids, "job_id", "left_anti")
+    present = ids.join(rows.select("job_id"), "job_id", "left_semi").distinct()
+    return rows.join(present, "job_id", "left_anti")
 
 
 def postings_to_load(clean: DataFrame, stored_jobs: DataFrame,

@@ -74,7 +74,7 @@ def skill_spelling_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def keyword_match_counts(spark: SparkSession, root: str,
                          keywords: list[str] | None = None) -> DataFrame:
-    return insights.keyword_match_counts(tables.jobs(spark, root), keywords or insights.DEFAULT_KEYWORDS)
+    return insights.keyword_match_counts(tables.jobs(spark, root), insights.DEFAULT_KEYWORDS if keywords is None else keywords)
 
 
 def skill_cooccurrence(spark: SparkSession, root: str, min_postings: int = 5) -> DataFrame:

@@ -30,9 +30,12 @@ def land_raw(rows: DataFrame, landing: str) -> None:
 
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
+    """The landed rows. The schema is stated, since a run that kept nothing
+    leaves a folder without data files."""
+    schema = T.StructType(schemas.LANDED.fields + [T.StructField("source", T.StringType())])
     if not path_exists(spark, landing):
-        return spark.createDataFrame([], T.StructType(schemas.LANDED.fields + [T.StructField("source", T.StringType())]))
-    return spark.read.parquet(landing)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(landing)
 
 
 def land_responses(responses: DataFrame, landing: str, max_pages: int = rs.MAX_PAGES) -> None:

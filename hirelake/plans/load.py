@@ -57,26 +57,21 @@ class LoadReport:
         return int(self._counts["s"])
 
 
-# Largest batch (distinct ids) whose ids are broadcast against the store.
-BROADCAST_IDS = 1_000_000
-
-
 def incremental_load(store: PostingStore, clean: DataFrame, order=LANDED_ORDER,
-                     load_id: str | None = None, broadcast_ids: int = BROADCAST_IDS) -> LoadReport:
+                     load_id: str | None = None) -> LoadReport:
     """Append the first salaried version of every unseen id, with its skills.
 
-    The batch's winners are computed once and kept (memory, then disk) for
-    the load. When they number at most ``broadcast_ids``, the stored ids are
-    only scanned against a broadcast of the batch's ids; larger batches use a
-    shuffle anti-join. The inserted counts are read back from what was
+    The batch's winners are computed once, kept (memory, then disk) for the
+    load and counted, so that Spark picks the join with the store by their real
+    size. The inserted counts are read back from what was
     written when first asked for, so they never re-evaluate the anti-join
     against the grown store and cost nothing when nobody asks.
     Replaying the same input inserts nothing."""
     carry = ["ingest_date"] if "ingest_date" in clean.columns else []
     winners = first_seen_posting(clean, order, carry).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        small = winners.count() <= broadcast_ids
-        rows = new_jobs_only(winners, store.jobs(), small_batch=small).select(*OUTPUT, *carry)
+        winners.count()
+        rows = new_jobs_only(winners, store.jobs()).select(*OUTPUT, *carry)
         load_id = store.append(rows, load_id)
     finally:
         winners.unpersist()

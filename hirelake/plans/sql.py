@@ -15,6 +15,9 @@ from hirelake.functions.text import like_pattern
 from hirelake.operators.filters import STANDARD, JobFilter
 from hirelake.sources import tables
 
+# The largest amount that a stored average salary can hold.
+WIDEST = Decimal("999999999999999.999999")
+
 FILTERED_JOBS_SQL = """
 SELECT job_id, title, company, location, salary_min, salary_max, avg_salary, date_posted
 FROM jobs
@@ -42,8 +45,9 @@ def filter_params(flt: JobFilter) -> dict:
         "pattern": like_pattern(flt.keyword),
         "start_d": flt.start_d,
         "end_d": flt.end_d,
-        "smin": Decimal(str(flt.smin)),
-        "smax": Decimal(str(flt.smax)),
+        # An open bound is the end of the column's range.
+        "smin": -WIDEST if flt.smin is None else Decimal(str(flt.smin)),
+        "smax": WIDEST if flt.smax is None else Decimal(str(flt.smax)),
     }
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.parse import is_array, is_object, member
+from hirelake.functions.parse import accept_repeated_members, is_array, is_object, member, whole_json
 
 MAX_PAGES = 10
 
@@ -22,7 +22,7 @@ def utc_day(ts: Column) -> Column:
 
 
 def _data(body: Column) -> tuple[Column, Column]:
-    v = F.try_parse_json(body)
+    v = whole_json(body)
     return v, member(v, "$.data")
 
 
@@ -37,6 +37,7 @@ def good_pages(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     de-duplication (they cannot change which page is good or which capture
     wins), so bodies are never shuffled whole: the winner is a partial
     ``max`` per (run, page), taken map-side first."""
+    accept_repeated_members(responses.sparkSession)
     v, data = _data(F.col("body"))
     good = (
         responses.where(F.col("page").between(1, max_pages))
@@ -68,7 +69,7 @@ def unwrap_responses(pages: DataFrame) -> DataFrame:
     """One row per element of each page's ``data`` array, with its 0-based
     ``position`` and the element as VARIANT ``p``; other columns are kept. A
     page without a ``data`` array gives no rows."""
-    data = F.try_variant_get(F.try_parse_json(F.col("body")), "$.data", "array<variant>")
+    data = F.try_variant_get(whole_json(F.col("body")), "$.data", "array<variant>")
     keep = [c for c in pages.columns if c != "body"]
     return pages.select(*keep, F.posexplode(data).alias("position", "p"))
 

@@ -26,8 +26,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from hirelake import schemas
 from hirelake.operators.cleaning import clean_landed_postings, clean_postings, quarantine_postings
 from hirelake.operators.filters import JobFilter
 from hirelake.operators.versions import LANDED_ORDER
@@ -276,8 +278,9 @@ def responses_stream(responses: DataFrame, log: str, landing: str, checkpoint: s
     def each(batch: DataFrame, epoch: int) -> None:
         captured = batch.withColumn("day", rs.utc_day(F.col("fetched_at")))
         write_epoch_once(captured, f"{log}/epoch={epoch:012d}", by=["day"])
-        days = captured.select("day").distinct()
-        touched = spark.read.parquet(log).join(days, "day", "left_semi").drop("day", "epoch")
+        # The batch's days as literals, so the scan opens only their partitions.
+        days = [r["day"] for r in captured.select("day").distinct().collect()]
+        touched = spark.read.parquet(log).where(F.col("day").isin(days)).drop("day", "epoch")
         landed = rs.ingest_responses(touched, max_pages)
         write_epoch_once(landed, f"{landing}/epoch={epoch:012d}", by=["ingest_date"])
 
@@ -287,6 +290,6 @@ def responses_stream(responses: DataFrame, log: str, landing: str, checkpoint: s
 def read_stream_landing(spark: SparkSession, landing: str) -> DataFrame:
     """Landed rows of the response stream: each landing day from the latest
     epoch that wrote it."""
-    rows = spark.read.parquet(landing)
+    rows = spark.read.schema(T.StructType([*schemas.LANDED.fields, T.StructField("epoch", T.LongType())])).parquet(landing)
     latest = rows.groupBy("ingest_date").agg(F.max("epoch").alias("epoch"))
     return rows.join(latest, ["ingest_date", "epoch"], "left_semi").drop("epoch")

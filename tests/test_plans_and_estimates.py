@@ -232,19 +232,23 @@ def test_small_and_large_batch_loads_agree(spark, sf001):
     from hirelake.sources.store import PostingStore
     clean = clean_landed_postings(tables.postings(spark, sf001))
     out = []
-    for limit in (0, 10**9):
+    for limit in ("-1", "1g"):  # joins by shuffle, then by broadcast
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
         store = PostingStore(spark, scratch_path(spark, "load"), base_jobs=tables.jobs(spark, sf001))
-        report = load.incremental_load(store, clean, broadcast_ids=limit)
+        report = load.incremental_load(store, clean)
         out.append((report.postings, report.skills,
                     sorted(map(tuple, store.loaded().select("job_id", "avg_salary", "skills").collect()))))
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert out[0] == out[1] and out[0][0] > 0
 
 
 def test_small_batch_load_does_not_shuffle_the_stored_ids(spark, sf001):
     from hirelake.operators.versions import new_jobs_only
     jobs = tables.jobs(spark, sf001)
-    batch = jobs.limit(5).select("job_id")
-    text = plan(new_jobs_only(batch, jobs, small_batch=True))
+    batch = jobs.limit(5).select("job_id").persist()
+    batch.count()
+    text = plan(new_jobs_only(batch, jobs))
+    batch.unpersist()
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
 
 
