@@ -2,19 +2,26 @@
 
     python -m hirelake <name> <data_folder> <output_folder>
     spark-submit --py-files hirelake.zip hirelake/__main__.py <name> <data_folder> <output_folder>
+    python -m hirelake daily_trend <data_folder> <output_folder> --keyword nurse --from 2025-03-01 --to 2025-06-30
     python -m hirelake --list
 
+Dashboard questions take the filter's keyword, dates and salary range. Loads
+write to the data folder's own store, so later questions see what they added.
 The result is written as Parquet to ``output_folder`` (which must not exist).
-Jobs that write their own tables (loads, landing, export) put them under the
+Other jobs that write tables (landing, rebuild, export) put them under the
 session's ``spark.checkpoint.dir`` and write the rows they report.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 import sys
 
+from hirelake.operators.filters import STANDARD, JobFilter
 from hirelake.plans import dashboard, export, landed, landing, load, sql
+from hirelake.sources import tables
 
 JOBS = {
     # dashboard and quality
@@ -46,6 +53,10 @@ JOBS = {
     "load_postings": load.load_postings,
     "rebuild_jobs_from_landing": load.rebuild_jobs_from_landing,
     "backfill_latest_folder": load.backfill_latest_folder,
+    "load_report": load.load_report,
+    "posting_history": landed.posting_history,
+    "vacancies_by_day": landed.vacancies_by_day,
+    "yearly_pay_by_title": landed.yearly_pay_by_title,
     "export_to_database": export.export_to_database,
     # file and response health
     "list_raw_files": landed.list_raw_files,
@@ -63,6 +74,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("folder", nargs="?", help="data folder holding the tables")
     parser.add_argument("output", nargs="?", help="Parquet folder for the result")
     parser.add_argument("--list", action="store_true", help="list the available names")
+    parser.add_argument("--keyword", default=STANDARD.keyword, help="text in title, company or location; empty for all")
+    parser.add_argument("--from", dest="start", type=dt.date.fromisoformat, default=STANDARD.start_d, help="first posting day")
+    parser.add_argument("--to", dest="end", type=dt.date.fromisoformat, default=STANDARD.end_d, help="last posting day")
+    parser.add_argument("--min-salary", type=float, default=STANDARD.smin)
+    parser.add_argument("--max-salary", type=float, default=STANDARD.smax)
     args = parser.parse_args(argv)
     if args.list or not args.name:
         print("\n".join(sorted(JOBS)))
@@ -73,7 +89,13 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"hirelake-{args.name}").getOrCreate()
-    JOBS[args.name](spark, args.folder).write.parquet(args.output)
+    job, options = JOBS[args.name], {}
+    takes = inspect.signature(job).parameters
+    if "flt" in takes:
+        options["flt"] = JobFilter(args.keyword, args.start, args.end, args.min_salary, args.max_salary)
+    if "store" in takes:
+        options["store"] = tables.posting_store(spark, args.folder)
+    job(spark, args.folder, **options).write.parquet(args.output)
     return 0
 
 

@@ -6,6 +6,8 @@ and on a stream micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,9 +104,10 @@ def dedupe_skills(pairs: DataFrame) -> DataFrame:
     )
 
 
-def clean_landed_postings(postings: DataFrame, require_salary: bool = True) -> DataFrame:
-    """Clean rows of the landed ``postings`` table, keeping day and page."""
-    return clean_postings(with_qualifications(postings), keep=["ingest_date", "page"],
+def clean_landed_postings(postings: DataFrame, require_salary: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """Clean rows of the landed ``postings`` table, keeping day and page (and
+    the columns of ``keep``)."""
+    return clean_postings(with_qualifications(postings), keep=["ingest_date", "page", *keep],
                           require_salary=require_salary)
 
 

@@ -8,8 +8,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.operators import approx, cleaning, insights, models, similarity, versions
+from hirelake.operators import approx, cleaning, history, insights, models, similarity, versions
+from hirelake.operators.cleaning import clean_landed_postings
 from hirelake.operators.filters import STANDARD
+from hirelake.session import scratch_path
 from hirelake.sources import raw_pages as rp
 from hirelake.sources import responses as rs
 from hirelake.sources import tables
@@ -101,6 +103,21 @@ def sample_postings(spark: SparkSession, root: str, fraction: float = 0.01, seed
     return approx.sample_postings(tables.postings(spark, root), fraction, seed)
 
 
+def posting_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history of all landed postings, written as a table and read back."""
+    path = scratch_path(spark, "posting-history")
+    history.posting_history(clean_landed_postings(tables.postings(spark, root))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def vacancies_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return history.vacancies_by_day(tables.postings(spark, root))
+
+
+def yearly_pay_by_title(spark: SparkSession, root: str) -> DataFrame:
+    return history.yearly_pay_by_title(tables.postings(spark, root))
+
+
 def list_raw_files(spark: SparkSession, root: str, prefix: str = "raw/") -> DataFrame:
     return rp.list_raw_files(tables.raw_pages(spark, root), prefix)
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake import schemas
+from hirelake.functions.parse import is_array
 from hirelake.operators.cleaning import clean_landed_postings, clean_postings
 from hirelake.operators.versions import LANDED_ORDER, first_seen_posting, new_jobs_only
 from hirelake.plans.landed import (
@@ -84,10 +85,12 @@ def _store_over(spark: SparkSession, root: str, name: str) -> PostingStore:
                         base_jobs=tables.jobs(spark, root), base_skills=tables.job_skills(spark, root))
 
 
-def load_postings(spark: SparkSession, root: str) -> DataFrame:
+def load_postings(spark: SparkSession, root: str, store: PostingStore | None = None) -> DataFrame:
     """Load the folder's landed postings against its stored tables; returns
-    the inserted postings with their skills, read back from the store."""
-    store = _store_over(spark, root, "load_postings")
+    the inserted postings with their skills, read back from the store. Without
+    a ``store`` the load goes to a new one in the work folder, which leaves the
+    data folder as it is; ``tables.posting_store`` gives the lasting one."""
+    store = store or _store_over(spark, root, "load_postings")
     report = incremental_load(store, clean_landed_postings(tables.postings(spark, root)))
     return store.batch(report.load_id).select(*OUTPUT)
 
@@ -121,8 +124,37 @@ def backfill(store: PostingStore, objects: DataFrame) -> LoadReport | None:
     return incremental_load(store, clean, order=FILE_ORDER)
 
 
-def backfill_latest_folder(spark: SparkSession, root: str) -> DataFrame:
-    store = _store_over(spark, root, "backfill")
+def load_report(spark: SparkSession, root: str, store: PostingStore | None = None) -> DataFrame:
+    """Load all landed page files, oldest date folder first, and report per
+    folder ``load_date, files, rejected_files, postings, skills``: its good and
+    its broken page files, and the postings and skills that were written.
+
+    The first version wins across folders as within one, so a single load in
+    folder order inserts what a load per folder would, and each inserted posting
+    keeps the folder it came from."""
+    objects = tables.raw_pages(spark, root)
+    store = store or _store_over(spark, root, "load_report")
+    clean = clean_postings(rp.postings_for_cleaning(objects), keep=["ingest_date", *FILE_ORDER])
+    report = incremental_load(store, clean, order=["ingest_date", *FILE_ORDER])
+    good = is_array(F.col("v"))
+    files = rp.parsed_pages(objects).groupBy(F.col("ingest_date").alias("load_date")).agg(
+        F.count_if(good).alias("files"), F.count_if(~good).alias("rejected_files"))
+    written = store.loaded().where(F.col("load_id") == report.load_id).groupBy(F.col("ingest_date").alias("load_date")).agg(
+        F.count("*").alias("postings"), F.sum(F.size("skills")).cast("long").alias("skills"))
+    return files.join(written, "load_date", "left").na.fill(0, ["postings", "skills"])
+
+
+def stored_month_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Write the folder's stored postings by month and report the layout."""
+    store = PostingStore(spark, scratch_path(spark, "month-layout"))
+    store.append(tables.jobs(spark, root).withColumn("skills", F.array().cast("array<string>")))
+    return store.month_layout()
+
+
+def backfill_latest_folder(spark: SparkSession, root: str, store: PostingStore | None = None) -> DataFrame:
+    """Load the latest date folder of page files; returns the inserted rows
+    (see :func:`load_postings` for ``store``)."""
+    store = store or _store_over(spark, root, "backfill")
     report = backfill(store, tables.raw_pages(spark, root))
     if report is None:
         return spark.createDataFrame([], schemas.LOADED)

@@ -7,8 +7,8 @@ top of existing ``jobs``/``job_skills`` tables (``base_*``), which it reads
 but never writes.
 
 Layout under ``root``: ``v=<version>/`` folders, each a complete table whose
-files are sorted by ``date_posted``, so Parquet row-group statistics let the
-dashboard's date filter skip data; readers use the newest version whose write
+files hold one posting month each, sorted by ``date_posted``, so Parquet
+statistics let the dashboard's date filter skip whole files; readers use the newest version whose write
 committed (it has ``_SUCCESS``). Appends go to the current version; a rebuild
 writes a new version, so readers see either the old or the new table.
 """
@@ -75,6 +75,19 @@ class PostingStore:
             return own
         return self.base_skills.select("job_id", "skill").unionByName(own)
 
+    def month_layout(self) -> DataFrame:
+        """``month, postings, files, bytes`` of the current version, read from
+        the files as written; a null month holds postings without a date."""
+        path = self.current_path()
+        if path is None:
+            return self.spark.createDataFrame([], "month date, postings long, files long, bytes long")
+        rows = self.spark.read.parquet(path)
+        by_file = rows.groupBy("month", F.col("_metadata.file_path").alias("f")).agg(
+            F.max("_metadata.file_size").alias("size"))
+        files = by_file.groupBy("month").agg(F.count("*").alias("files"), F.sum("size").alias("bytes"))
+        ids = rows.groupBy("month").agg(F.count_distinct("job_id").alias("postings"))
+        return ids.join(files, ids["month"].eqNullSafe(files["month"])).select(ids["month"], "postings", "files", "bytes")
+
     # --- writes ------------------------------------------------------------
 
     def _write(self, rows: DataFrame, path: str, mode: str, load_id: str) -> None:
@@ -82,8 +95,11 @@ class PostingStore:
         (
             rows.select(*schemas.JOB_COLUMNS, "skills", day.alias("ingest_date"))
             .withColumn("load_id", F.lit(load_id))
-            .sortWithinPartitions("date_posted")
-            .write.mode(mode).parquet(path)
+            .withColumn("month", F.trunc("date_posted", "month"))
+            # Brings a month's rows together; Spark splits large months.
+            .hint("rebalance", "month")
+            .sortWithinPartitions("month", "date_posted")
+            .write.mode(mode).partitionBy("month").parquet(path)
         )
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> str:

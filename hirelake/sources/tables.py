@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelake.sources.store import PostingStore
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -17,12 +19,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def posting_store(spark: SparkSession, root: str) -> PostingStore:
+    """The folder's own store (``<root>/store``) over its stored tables. Loads
+    that write there are seen by every question about the folder."""
+    return PostingStore(spark, f"{root.rstrip('/')}/store", base_jobs=read_table(spark, root, "jobs"),
+                        base_skills=read_table(spark, root, "job_skills"))
+
+
 def jobs(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "jobs")
+    """Stored postings: the ``jobs`` table and what loads have added since."""
+    store = posting_store(spark, root)
+    return store.jobs() if store.current_path() else store.base_jobs
 
 
 def job_skills(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "job_skills")
+    store = posting_store(spark, root)
+    return store.job_skills() if store.current_path() else store.base_skills
 
 
 def postings(spark: SparkSession, root: str) -> DataFrame:
