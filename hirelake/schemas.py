@@ -35,10 +35,12 @@ LOADED = T.StructType(JOBS.fields + [
 ])
 
 # A loaded row as the store keeps it: the winning row's landing day (when
-# known) and the load that wrote it are kept next to the posting.
+# known) and the load that wrote it are kept next to the posting. The posting
+# month parts the files.
 STORED = T.StructType(LOADED.fields + [
     T.StructField("ingest_date", T.DateType()),
     T.StructField("load_id", T.StringType()),
+    T.StructField("month", T.DateType()),
 ])
 
 # Landed rows in the append-only layout: one posting per row, as JSON text.

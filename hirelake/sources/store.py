@@ -51,11 +51,13 @@ class PostingStore:
 
     def loaded(self) -> DataFrame:
         """Rows loaded into this store: ``jobs`` columns, ``skills``, the
-        winning row's ``ingest_date`` (when known) and ``load_id``."""
+        winning row's ``ingest_date`` (when known), ``load_id`` and posting
+        ``month``. A load that inserted nothing leaves no files, so the schema is
+        stated."""
         path = self.current_path()
         if path is None:
             return self.spark.createDataFrame([], schemas.STORED)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(schemas.STORED).parquet(path)
 
     def jobs(self) -> DataFrame:
         own = self.loaded().select(*schemas.JOB_COLUMNS)
@@ -81,7 +83,7 @@ class PostingStore:
         path = self.current_path()
         if path is None:
             return self.spark.createDataFrame([], "month date, postings long, files long, bytes long")
-        rows = self.spark.read.parquet(path)
+        rows = self.spark.read.schema(schemas.STORED).parquet(path)
         by_file = rows.groupBy("month", F.col("_metadata.file_path").alias("f")).agg(
             F.max("_metadata.file_size").alias("size"))
         files = by_file.groupBy("month").agg(F.count("*").alias("files"), F.sum("size").alias("bytes"))

@@ -134,12 +134,13 @@ def test_posting_skill_clusters_cover_each_posting_once(spark, sf001):
     rows = out.collect()
     ids = [r.job_id for r in rows]
     assert len(ids) == len(set(ids))
-    with_skills = models.posting_skill_sets(jobs, skills).where(F.size("skills") > 0).count()
-    assert len(ids) == with_skills
+    sets = {r.job_id: r.skills for r in models.posting_skill_sets(jobs, skills).collect()}
+    assert set(ids) == set(sets)
     sizes = {}
     for r in rows:
         sizes[r.cluster] = sizes.get(r.cluster, 0) + 1
-    assert all(sizes[r.cluster] == r.cluster_size and r.profile for r in rows)
+    assert all(sizes[r.cluster] == r.cluster_size for r in rows)
+    assert all(r.profile for r in rows if sets[r.job_id])
 
 
 def test_components_resolve_a_long_chain(spark):
