@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.llm.encoding import as_texts, encoder, read_vocabulary
+from hirelake.session import ensure_checkpoint_dir
 
 # Lengths per block of the two-level suffix sums.
-BLOCK = 4096
+BLOCK = 256
 
 
 def length_histogram(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
@@ -44,7 +45,9 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     grows by ``longer_documents`` per token (see ``at_limits``). Sums run in two
     levels, blocks of lengths and lengths within a block, so no task sorts the
     whole histogram. An empty histogram gives no rows."""
-    h = histogram.select("length", "documents", F.floor(F.col("length") / BLOCK).alias("block"),
+    ensure_checkpoint_dir(histogram.sparkSession)
+    # Used for both levels; kept, so that the documents are encoded once.
+    h = histogram.checkpoint().select("length", "documents", F.floor(F.col("length") / BLOCK).alias("block"),
                          (F.col("length") * F.col("documents")).alias("tokens"))
     after = Window.partitionBy(F.lit(0)).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(F.lit(0))
