@@ -1,29 +1,34 @@
-"""Byte-level BPE encoding inside tasks.
+"""Byte-level BPE encoding inside tasks, by the tokenizers library.
 
-The vocabulary is a rank file (``<base64 token> <id>`` per line). The job reads
-it once and ships its bytes, so executors need no copy of the file. Each Python
-worker builds the encoder once.
+The job reads the tokenizer file once and ships its bytes, so executors need no
+copy of the file. Each Python worker builds the encoder once.
+
+White space never joins the word before it, so a text's ids are those of its
+words, each with the white space in front of it. Ids of words seen before are
+remembered, which makes encoding several times faster.
 """
 
 from __future__ import annotations
 
-import base64
 import os
+import re
 from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
-import tiktoken
+from tokenizers import Tokenizer
 
-# Pre-token pattern of the vocabulary: contractions, words, numbers, symbols
-# and white space. Possessive repeats give the same pieces without backtracking.
-PIECES = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
-END_OF_TEXT = "<|endoftext|>"
+# A word with the white space before it. Python also counts the separators
+# \x1c to \x1f as white space, the tokenizer does not.
+WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+# Words remembered per worker, and the longest that is.
+REMEMBERED = 500_000
+LONGEST = 40
 
 
 def vocabulary_path(folder: str | None = None) -> str:
-    """The rank file in ``folder`` (by default the one TOKENIZER_DIR names)."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    """The tokenizer file in ``folder`` (by default the one TOKENIZER_DIR names)."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -31,15 +36,25 @@ def read_vocabulary(path: str) -> bytes:
         return f.read()
 
 
+class WordIds(dict[str, bytes]):
+    """Ids of words as little-endian unsigned 32-bit numbers."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(word) <= LONGEST and len(self) < REMEMBERED:
+            self[word] = ids
+        return ids
+
+
 @lru_cache(maxsize=2)
 def encoder(vocabulary: bytes) -> Callable[[str], np.ndarray]:
-    """A function from text to its token ids (unsigned 32-bit). The text
-    ``<|endoftext|>`` becomes that token's own id, as in the tokenizer's
-    default settings."""
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    bpe = tiktoken.Encoding("byte-bpe", pat_str=PIECES, mergeable_ranks=ranks,
-                            special_tokens={END_OF_TEXT: len(ranks)})
-    return lambda text: bpe.encode_to_numpy(text, allowed_special="all")
+    """A function from text to its token ids (unsigned 32-bit)."""
+    ids_of = WordIds(Tokenizer.from_buffer(vocabulary)).__getitem__
+    return lambda text: np.frombuffer(b"".join(map(ids_of, WORD.findall(text))), "<u4")
 
 
 def as_texts(column) -> list[str]:

@@ -8,6 +8,8 @@ import zlib
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from hirelake.llm import packing, token_counts
@@ -29,6 +31,14 @@ def test_encoder_gives_the_tokenizers_ids(ids):
         assert encode(text or "").tolist() == ids(text)
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from([
+    "a", "b'", "'s", " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x1f", "\x85", "\xa0", "\u2028", "\u3000", "\u200b",
+    "\u180e", "\ufeff", "\0", "1", "!", "é", "e\u0301", "漢", "🙂", "<|endoftext|>", "<|"])).map("".join))
+def test_words_give_the_ids_of_the_whole_text(ids, text):
+    assert encoder(read_vocabulary(vocabulary_path()))(text).tolist() == ids(text)
+
+
 def test_context_limits_equal_plain_sums(spark, ids):
     docs = spark.createDataFrame([(t, 1) for t in TEXTS], "text string, length int")
     lengths = [len(ids(t)) for t in TEXTS]
