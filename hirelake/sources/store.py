@@ -8,8 +8,9 @@ but never writes.
 
 Layout under ``root``: ``v=<version>/`` folders, each a complete table whose
 files hold one posting month each, sorted by ``date_posted``, so Parquet
-statistics let the dashboard's date filter skip whole files; readers use the newest version whose write
-committed (it has ``_SUCCESS``). Appends go to the current version; a rebuild
+statistics let the dashboard's date filter skip whole files. Once a version's
+first write has committed, the store adds the file ``_complete`` to it; readers
+use the newest complete version. Appends go to the current version; a rebuild
 writes a new version, so readers see either the old or the new table.
 """
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake import schemas
-from hirelake.session import list_dirs, path_exists
+from hirelake.session import list_names, path_exists, write_marker
 
 
 class PostingStore:
@@ -36,8 +37,8 @@ class PostingStore:
     # --- versions ----------------------------------------------------------
 
     def _versions(self) -> list[str]:
-        names = sorted(d for d in list_dirs(self.spark, self.root) if d.startswith("v="))
-        return [n for n in names if path_exists(self.spark, f"{self.root}/{n}/_SUCCESS")]
+        names = (n for n in list_names(self.spark, self.root) if n.startswith("v="))
+        return [n for n in names if path_exists(self.spark, f"{self.root}/{n}/_complete")]
 
     def current_path(self) -> str | None:
         v = self._versions()
@@ -103,6 +104,7 @@ class PostingStore:
             .sortWithinPartitions("month", "date_posted")
             .write.mode(mode).partitionBy("month").parquet(path)
         )
+        write_marker(self.spark, f"{path}/_complete")
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> str:
         """Append postings with skills in one commit; returns the load id."""

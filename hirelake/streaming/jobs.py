@@ -9,10 +9,10 @@ replayed after a failure leaves the same tables:
 * the load appends only ids not yet stored (an anti-join against the store),
   so a replayed batch inserts nothing new;
 * file sinks (quarantine, alerts) are exactly-once through their own log;
-* running counts append each epoch's changed totals to their own folder
-  (a replayed epoch that committed is skipped); the latest epoch per key wins;
+* running counts append each epoch's changed totals, once (see
+  :class:`EpochTable`); the latest epoch per key wins;
 * response landing writes the days a batch touched under that batch's own
-  epoch folder; readers take each day from its latest epoch.
+  epoch, once; readers take each day from its latest epoch.
 
 Nothing is ever deleted or overwritten.
 
@@ -22,6 +22,7 @@ is always accepted and counted under its (old) day.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ from hirelake.operators.cleaning import clean_landed_postings, clean_postings, q
 from hirelake.operators.filters import JobFilter
 from hirelake.operators.versions import LANDED_ORDER
 from hirelake.plans.load import incremental_load
-from hirelake.session import list_dirs, path_exists
+from hirelake.session import list_names, write_marker
 from hirelake.sources import raw_pages as rp
 from hirelake.sources import responses as rs
 from hirelake.sources.store import PostingStore
@@ -60,43 +61,38 @@ def run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def write_epoch_once(df: DataFrame, folder: str, **partition) -> None:
-    """Write one micro-batch's output to its own folder, once. A replayed
-    epoch whose write already committed (``_SUCCESS``) is skipped; an earlier
-    attempt that never committed left no data files, so writing again is
-    safe. Nothing is ever deleted."""
-    spark = df.sparkSession
-    if path_exists(spark, f"{folder}/_SUCCESS"):
-        return
-    w = df.write.mode("append")
-    if partition.get("by"):
-        w = w.partitionBy(*partition["by"])
-    w.parquet(folder)
+class EpochTable:
+    """A table written one micro-batch (epoch) at a time, each batch once.
 
-
-class VersionedResult:
-    """A table written whole per micro-batch (complete-mode aggregates).
-
-    Each epoch writes its own ``v=<epoch>`` folder; readers take the newest
-    committed one, so they never see a half-written table."""
+    Every attempt at a batch writes its own folder and, once that is whole,
+    adds an empty file with its name under ``_commits``. A replayed epoch that
+    committed is skipped, and readers take one committed attempt per epoch, so
+    files that a failed attempt left behind are never read."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def write(self, df: DataFrame, epoch: int) -> None:
-        write_epoch_once(df, f"{self.root}/v={epoch:012d}")
+    def _committed(self) -> dict[str, str]:
+        """Folder of each committed epoch, by the epoch's name."""
+        names = list_names(self.spark, f"{self.root}/_commits")
+        return {n.split("-")[0]: f"{self.root}/epoch={n.replace('-', '/attempt=')}" for n in reversed(names)}
 
-    def latest(self) -> str | None:
-        names = sorted(d for d in list_dirs(self.spark, self.root) if d.startswith("v="))
-        done = [n for n in names if path_exists(self.spark, f"{self.root}/{n}/_SUCCESS")]
-        return f"{self.root}/{done[-1]}" if done else None
+    def write(self, df: DataFrame, epoch: int, by: tuple[str, ...] = ()) -> None:
+        name = f"{epoch:012d}"
+        if name in self._committed():
+            return
+        attempt = f"a{uuid.uuid4().hex}"
+        df.write.partitionBy(*by).parquet(f"{self.root}/epoch={name}/attempt={attempt}")
+        write_marker(self.spark, f"{self.root}/_commits/{name}-{attempt}")
 
-    def read(self, schema: str) -> DataFrame:
-        path = self.latest()
-        if path is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path)
+    def rows(self, schema: T.StructType) -> DataFrame:
+        """All committed rows with their ``epoch``."""
+        full = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
+        folders = list(self._committed().values())
+        if not folders:
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).option("basePath", self.root).parquet(*folders).select(full.names)
 
 
 # --- loading ----------------------------------------------------------------
@@ -124,42 +120,32 @@ def inserted_stream(store: PostingStore) -> DataFrame | None:
     return store.spark.readStream.schema(store.schema()).parquet(path)
 
 
-class UpdatedCounts:
+class UpdatedCounts(EpochTable):
     """Running totals kept as an append-only log of changes.
 
     Each micro-batch of an update-mode aggregate holds only the keys whose
-    totals changed, with their new totals; it is written under its own
-    ``epoch=<n>`` folder (a replayed epoch that committed is skipped). Reading takes
-    each key's total from its latest epoch, so writes grow with the changes,
-    not with the number of keys."""
+    totals changed, with their new totals. Reading takes each key's total from
+    its latest epoch, so writes grow with the changes, not with the number of
+    keys."""
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str]):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        super().__init__(spark, root)
         self.keys = keys
 
-    def write(self, df: DataFrame, epoch: int) -> None:
-        write_epoch_once(df, f"{self.root}/epoch={epoch:012d}")
-
     def read(self, schema: str) -> DataFrame:
-        if not path_exists(self.spark, self.root):
-            return self.spark.createDataFrame([], schema)
-        log = self.spark.read.parquet(self.root)
-        values = [c for c in log.columns if c not in self.keys and c != "epoch"]
+        columns = T.StructType.fromDDL(schema)
+        values = [c for c in columns.names if c not in self.keys]
         latest = F.max_by(F.struct(*values), F.col("epoch")).alias("_v")
-        return log.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col(f"_v.{c}") for c in values])
+        return self.rows(columns).groupBy(*self.keys).agg(latest) \
+            .select(*self.keys, *[F.col(f"_v.{c}") for c in values])
 
 
-def running_counts(counts: DataFrame, result, checkpoint: str,
+def running_counts(counts: DataFrame, result: UpdatedCounts, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
-    """Keep a streaming aggregate's totals in ``result``. With an
-    :class:`UpdatedCounts` only changed keys are written per micro-batch
-    (update mode); with a :class:`VersionedResult` the whole table is
-    rewritten (complete mode). State lives in the checkpoint and never
-    expires."""
-    mode = "update" if isinstance(result, UpdatedCounts) else "complete"
+    """Keep a streaming aggregate's totals in ``result``; only changed keys are
+    written per micro-batch. State lives in the checkpoint and never expires."""
     return _start(counts, checkpoint, lambda df, epoch: result.write(df, epoch),
-                  mode=mode, available_now=available_now)
+                  mode="update", available_now=available_now)
 
 
 def daily_counts(inserted: DataFrame) -> DataFrame:
@@ -252,8 +238,8 @@ def raw_pages_stream(files: DataFrame, store: PostingStore, report: str, checkpo
         clean = clean_postings(rp.postings_for_cleaning(batch), keep=FILE_ORDER)
         incremental_load(store, clean, FILE_ORDER, load_id=f"epoch-{epoch:012d}")
         pages = batch.where(rp.is_page_path(F.col("path")))
-        stats = pages.agg(F.count(F.lit(1)).alias("files")).withColumn("epoch", F.lit(epoch))
-        write_epoch_once(stats, f"{report.rstrip('/')}/epoch={epoch:012d}")
+        stats = pages.agg(F.count(F.lit(1)).alias("files"))
+        EpochTable(batch.sparkSession, report).write(stats, epoch)
 
     return _start(files, checkpoint, each, available_now=available_now)
 
@@ -268,21 +254,19 @@ def responses_stream(responses: DataFrame, log: str, landing: str, checkpoint: s
     A run's kept pages can change while its day is still being fetched (a
     retried page turns good), so each batch appends its captures to a log
     partitioned by UTC day, recomputes the runs of the days it touched from
-    the log, and writes those days' landed rows under its own epoch folder
-    (``landing/epoch=<n>/ingest_date=<day>``). :func:`read_stream_landing`
-    takes each day from its latest epoch. Identical captures count once and
-    a committed epoch is never written twice, so a replayed batch changes
-    nothing; nothing is deleted."""
-    spark = responses.sparkSession
+    the log, and writes those days' landed rows under its own epoch.
+    :func:`read_stream_landing` takes each day from its latest epoch. Identical
+    captures count once and a committed epoch is never written twice, so a
+    replayed batch changes nothing; nothing is deleted."""
+    captures, landed_days = (EpochTable(responses.sparkSession, path) for path in (log, landing))
 
     def each(batch: DataFrame, epoch: int) -> None:
         captured = batch.withColumn("day", rs.utc_day(F.col("fetched_at")))
-        write_epoch_once(captured, f"{log}/epoch={epoch:012d}", by=["day"])
+        captures.write(captured, epoch, by=("day",))
         # The batch's days as literals, so the scan opens only their partitions.
         days = [r["day"] for r in captured.select("day").distinct().collect()]
-        touched = spark.read.parquet(log).where(F.col("day").isin(days)).drop("day", "epoch")
-        landed = rs.ingest_responses(touched, max_pages)
-        write_epoch_once(landed, f"{landing}/epoch={epoch:012d}", by=["ingest_date"])
+        touched = captures.rows(captured.schema).where(F.col("day").isin(days)).drop("day", "epoch")
+        landed_days.write(rs.ingest_responses(touched, max_pages), epoch, by=("ingest_date",))
 
     return _start(responses, checkpoint, each, available_now=available_now)
 
@@ -290,6 +274,6 @@ def responses_stream(responses: DataFrame, log: str, landing: str, checkpoint: s
 def read_stream_landing(spark: SparkSession, landing: str) -> DataFrame:
     """Landed rows of the response stream: each landing day from the latest
     epoch that wrote it."""
-    rows = spark.read.schema(T.StructType([*schemas.LANDED.fields, T.StructField("epoch", T.LongType())])).parquet(landing)
+    rows = EpochTable(spark, landing).rows(schemas.LANDED)
     latest = rows.groupBy("ingest_date").agg(F.max("epoch").alias("epoch"))
     return rows.join(latest, ["ingest_date", "epoch"], "left_semi").drop("epoch")

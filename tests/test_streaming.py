@@ -92,7 +92,7 @@ def test_stream_counts_and_alerts(spark):
     store = PostingStore(spark, scratch_path(spark, "store"))
     stream = spark.readStream.schema(schemas.POSTINGS).option("maxFilesPerTrigger", 1).parquet(src)
     jobs.run(jobs.load_postings_stream(stream, store, scratch_path(spark, "ck")))
-    result = jobs.VersionedResult(spark, scratch_path(spark, "daily"))
+    result = jobs.UpdatedCounts(spark, scratch_path(spark, "daily"), ["d"])
     jobs.run(jobs.running_counts(jobs.daily_counts(jobs.inserted_stream(store)), result,
                                  scratch_path(spark, "ck-d")))
     daily = {r.d: r.jobs for r in result.read("d date, jobs bigint").collect()}
@@ -116,8 +116,8 @@ def test_quarantine_and_company_streams_equal_batch(spark):
     got = sorted(tuple(r) for r in spark.read.parquet(q).collect())
     assert got == sorted(tuple(r) for r in quarantine_postings(all_rows).collect())
     assert sorted({r[-1] for r in got}) == ["bad_date", "bad_salary", "no_salary", "null_id"]
-    posts = jobs.VersionedResult(spark, scratch_path(spark, "cp"))
-    rows = jobs.VersionedResult(spark, scratch_path(spark, "cr"))
+    posts = jobs.UpdatedCounts(spark, scratch_path(spark, "cp"), ["employer_name"])
+    rows = jobs.UpdatedCounts(spark, scratch_path(spark, "cr"), ["employer_name"])
     jobs.run(jobs.running_counts(jobs.company_postings(stream), posts, scratch_path(spark, "ck-cp")))
     jobs.run(jobs.running_counts(jobs.company_rows(stream), rows, scratch_path(spark, "ck-cr")))
     final = jobs.join_company_counts(posts.read("employer_name string, postings bigint"),
@@ -148,9 +148,14 @@ def test_update_mode_counts_survive_a_restart_and_late_postings(spark):
     assert final == {dt.date(2025, 3, 1): 3, None: 1, dt.date(2024, 12, 30): 1}
 
 
-def test_a_committed_epoch_is_never_written_twice(spark):
-    folder = scratch_path(spark, "epoch") + "/epoch=000000000003"
+def test_an_epoch_counts_once_whatever_earlier_attempts_left(spark):
+    table = jobs.EpochTable(spark, scratch_path(spark, "epochs"))
     df = spark.createDataFrame([(1,), (2,)], "x int")
-    jobs.write_epoch_once(df, folder)
-    jobs.write_epoch_once(spark.createDataFrame([(9,)], "x int"), folder)
-    assert sorted(r.x for r in spark.read.parquet(folder).collect()) == [1, 2]
+    # An attempt that wrote its files and then failed before it committed.
+    df.write.parquet(f"{table.root}/epoch=000000000003/attempt=a0")
+    assert table.rows(df.schema).count() == 0
+    table.write(df, 3)
+    table.write(spark.createDataFrame([(9,)], "x int"), 3)
+    table.write(df.limit(0), 4)
+    table.write(spark.createDataFrame([(5,)], "x int"), 5)
+    assert sorted(tuple(r) for r in table.rows(df.schema).collect()) == [(1, 3), (2, 3), (5, 5)]
