@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -37,14 +38,14 @@ def read_vocabulary(path: str) -> bytes:
 
 
 class WordIds(dict[str, bytes]):
-    """Ids of words as little-endian unsigned 32-bit numbers."""
+    """Ids of words as the bytes of unsigned 32-bit numbers."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) <= LONGEST and len(self) < REMEMBERED:
             self[word] = ids
         return ids
@@ -54,7 +55,7 @@ class WordIds(dict[str, bytes]):
 def encoder(vocabulary: bytes) -> Callable[[str], np.ndarray]:
     """A function from text to its token ids (unsigned 32-bit)."""
     ids_of = WordIds(Tokenizer.from_buffer(vocabulary)).__getitem__
-    return lambda text: np.frombuffer(b"".join(map(ids_of, WORD.findall(text))), "<u4")
+    return lambda text: np.frombuffer(b"".join(map(ids_of, WORD.findall(text))), np.uint32)
 
 
 def as_texts(column) -> list[str]:
