@@ -10,7 +10,7 @@ which keeps the seven hot category keys from landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.categories import (
@@ -39,15 +39,19 @@ def skills_in_scope(skills: DataFrame, jobs: DataFrame, flt: JobFilter) -> DataF
     return skills.join(passing_ids(jobs, flt), "job_id", "left_semi")
 
 
-def overview_pairs(skills: DataFrame) -> DataFrame:
-    """Distinct ``(job_id, cat)`` pairs under the overview's rules."""
+def overview_rows(skills: DataFrame) -> DataFrame:
+    """Skill rows with an id as ``job_id, cat`` under the overview's rules."""
     return (
         skills.where(F.col("job_id").isNotNull())
         .select("job_id", classify(scrub_skill(F.col("skill")), OVERVIEW_RULES).alias("cat"))
-        .distinct()
     )
 
 
+def overview_pairs(skills: DataFrame) -> DataFrame:
+    """Distinct ``(job_id, cat)`` pairs under the overview's rules."""
+    return overview_rows(skills).distinct()
+
+
 def overview_counts(in_scope: DataFrame) -> DataFrame:
     """Distinct postings per overview category of in-scope skill rows."""
     return (
@@ -67,16 +71,24 @@ def skill_categories(jobs: DataFrame, skills: DataFrame, flt: JobFilter) -> Data
     )
 
 
+def has_skill_shape(skill: Column) -> Column:
+    """Whether a cleaned skill has 1 to 4 words and 2 to 50 characters."""
+    return (skill != "") & F.size(F.split(skill, " ")).between(1, 4) & F.length(skill).between(2, 50)
+
+
+def holds_stop_term(skill: Column) -> Column:
+    """Whether a cleaned skill contains any stop term."""
+    return skill.rlike("|".join(STOP_TERMS))
+
+
 def filter_skill_shape(rows: DataFrame) -> DataFrame:
-    """Keep non-empty cleaned skills of 1 to 4 words and 2 to 50 characters."""
-    words = F.size(F.split(F.col("skill"), " "))
-    n = F.length("skill")
-    return rows.where((F.col("skill") != "") & words.between(1, 4) & n.between(2, 50))
+    """Keep rows whose cleaned skill has the shape of one."""
+    return rows.where(has_skill_shape(F.col("skill")))
 
 
 def filter_skill_stop_terms(rows: DataFrame) -> DataFrame:
     """Drop cleaned skills containing any stop term."""
-    return rows.where(~F.col("skill").rlike("|".join(STOP_TERMS)))
+    return rows.where(~holds_stop_term(F.col("skill")))
 
 
 def breakdown_of(in_scope: DataFrame) -> DataFrame:
@@ -99,40 +111,45 @@ def category_skill_counts(jobs: DataFrame, skills: DataFrame, flt: JobFilter) ->
     return breakdown_rows(jobs, skills, flt).groupBy("cat", "skill").agg(F.count(F.lit(1)).alias("c"))
 
 
-def category_counts(rows: DataFrame) -> DataFrame:
-    """Distinct postings and skill rows per category."""
-    return rows.groupBy("cat").agg(
-        F.count_distinct("job_id").alias("postings"),
-        F.count(F.lit(1)).alias("occurrences"),
+def category_measures(in_scope: DataFrame) -> DataFrame:
+    """Everything the category tables show, from one pass over in-scope skill
+    rows. Per category ``cat``:
+
+    - ``c``: distinct postings under the overview's rules
+    - ``postings``, ``occurrences``: distinct postings and skill rows under the
+      breakdown's rules, null where the breakdown lacks the category
+    - ``included_skills``: its skills as ``skill (count)``, by count descending
+      then skill
+
+    Each row counts toward three items: its posting under either rules and its
+    skill. Items are counted before they meet by category, so the few
+    categories never gather raw rows."""
+    cleaned = in_scope.select("job_id", "skill", clean_skill(F.col("skill")).alias("cleaned"))
+    listed = has_skill_shape(F.col("cleaned")) & ~holds_stop_term(F.col("cleaned"))
+    rows = cleaned.select(
+        "job_id", "cleaned", classify(scrub_skill(F.col("skill")), OVERVIEW_RULES).alias("overview"),
+        F.when(listed, classify(F.col("cleaned"), BREAKDOWN_RULES)).alias("breakdown"))
+
+    def item(kind: str, cat: str, value: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(cat).alias("cat"), F.col(value).alias("item"))
+
+    counted = (
+        rows.select(F.inline(F.array(item("overview", "overview", "job_id"), item("posting", "breakdown", "job_id"),
+                                     item("skill", "breakdown", "cleaned"))))
+        .where(F.col("cat").isNotNull())
+        .groupBy("kind", "cat", "item").agg(F.count(F.lit(1)).alias("n"))
     )
-
-
-def category_skill_list(rows: DataFrame) -> DataFrame:
-    """Per category, ``skill (count)`` items joined by ``, ``, by count
-    descending then skill. Built from pre-aggregated (category, skill)
-    counts, so each list is assembled from distinct skills, not raw rows."""
-    per_skill = rows.groupBy("cat", "skill").agg(F.count(F.lit(1)).alias("c"))
-    return per_skill.groupBy("cat").agg(
-        F.expr(
-            "listagg(concat(skill, ' (', c, ')'), ', ') "
-            "WITHIN GROUP (ORDER BY c DESC, skill)"
-        ).alias("included_skills")
-    )
-
-
-def attach_skill_lists(counts: DataFrame, lists: DataFrame) -> DataFrame:
-    """Category counts with their skill list; an empty string when none."""
-    return counts.join(lists, "cat", "left").select(
-        "cat", "postings", "occurrences",
-        F.coalesce("included_skills", F.lit("")).alias("included_skills"),
+    known = F.col("item").isNotNull()
+    occurrences = F.sum(F.when(F.col("kind") == "skill", F.col("n")))
+    return counted.groupBy("cat").agg(
+        F.count_if((F.col("kind") == "overview") & known).alias("c"),
+        F.when(occurrences.isNotNull(), F.count_if((F.col("kind") == "posting") & known)).alias("postings"),
+        occurrences.alias("occurrences"),
+        F.expr("listagg(CASE WHEN kind = 'skill' THEN concat(item, ' (', n, ')') END, ', ') "
+               "WITHIN GROUP (ORDER BY n DESC, item)").alias("included_skills"),
     )
 
 
-def breakdown_table(rows: DataFrame) -> DataFrame:
-    """Per category: distinct postings, skill rows and the counted skill list."""
-    return attach_skill_lists(category_counts(rows), category_skill_list(rows))
-
-
 def attach_definitions(rows: DataFrame) -> DataFrame:
     """Each ``cat`` row with its category description (seven fixed rows,
     broadcast)."""
@@ -140,20 +157,11 @@ def attach_definitions(rows: DataFrame) -> DataFrame:
     return rows.join(defs, F.col("cat") == F.col("category"), "left")
 
 
-def align_breakdown(overview: DataFrame, breakdown: DataFrame) -> DataFrame:
-    """Overview categories with the breakdown's measures (null where the
-    breakdown lacks the category); nothing when the breakdown is empty.
-
-    Both inputs hold at most seven rows, so the emptiness check is a window
-    over their full outer join rather than a second pass over the data."""
-    b = breakdown.withColumnRenamed("cat", "_bcat")
-    both = overview.join(b, F.col("cat") == F.col("_bcat"), "full")
-    any_breakdown = F.max(F.col("_bcat").isNotNull().cast("int")).over(Window.partitionBy())
-    return (
-        both.withColumn("_any", any_breakdown)
-        .where((F.col("_any") == 1) & F.col("cat").isNotNull())
-        .drop("_any", "_bcat")
-    )
+def align_breakdown(measures: DataFrame) -> DataFrame:
+    """The overview's categories with the breakdown's measures; nothing when
+    the breakdown is empty. The window spans the few categories only."""
+    any_breakdown = F.count("occurrences").over(Window.partitionBy())
+    return measures.withColumn("_any", any_breakdown).where((F.col("_any") > 0) & (F.col("c") > 0)).drop("_any")
 
 
 def join_job_skills(skills: DataFrame, filtered_jobs: DataFrame) -> DataFrame:
@@ -165,7 +173,8 @@ def category_breakdown(jobs: DataFrame, skills: DataFrame, flt: JobFilter) -> Da
     """Per breakdown category: distinct postings, skill rows and the counted
     skill list ``skill (count)`` ordered by count descending, then skill."""
     return (
-        breakdown_table(breakdown_rows(jobs, skills, flt))
+        category_measures(skills_in_scope(skills, jobs, flt))
+        .where(F.col("occurrences").isNotNull()).drop("c")
         .orderBy(F.col("postings").desc(), F.col("occurrences").desc(), F.col("cat"))
     )
 
@@ -173,14 +182,9 @@ def category_breakdown(jobs: DataFrame, skills: DataFrame, flt: JobFilter) -> Da
 def category_report(jobs: DataFrame, skills: DataFrame, flt: JobFilter) -> DataFrame:
     """Overview categories, in overview order, with the breakdown's measures
     (null where the breakdown lacks the category) and each category's
-    description. An empty breakdown gives no rows.
-
-    Both halves start from the same in-scope skill rows (the filter's ids are
-    broadcast or shuffled once and reused)."""
-    in_scope = skills_in_scope(skills, jobs, flt)
-    aligned = align_breakdown(overview_counts(in_scope), breakdown_table(breakdown_of(in_scope)))
+    description. An empty breakdown gives no rows."""
     return (
-        attach_definitions(aligned)
+        attach_definitions(align_breakdown(category_measures(skills_in_scope(skills, jobs, flt))))
         .orderBy(F.col("c").desc(), F.col("cat"))
         .select(
             F.col("cat").alias("category"),
@@ -197,8 +201,9 @@ def posting_salaries(jobs: DataFrame, flt: JobFilter) -> DataFrame:
 
 
 def category_salary_pairs(jobs: DataFrame, skills: DataFrame, flt: JobFilter) -> DataFrame:
-    """One row per passing (posting, overview category) with its salary."""
-    return overview_pairs(skills).join(posting_salaries(jobs, flt), "job_id")
+    """One row per passing (posting, overview category) with its salary. The
+    filter comes first, so only passing postings' skills are de-duplicated."""
+    return overview_rows(skills).join(posting_salaries(jobs, flt), "job_id").distinct()
 
 
 def salary_by_category(jobs: DataFrame, skills: DataFrame, flt: JobFilter) -> DataFrame:
@@ -239,7 +244,7 @@ def monthly_category_demand(jobs: DataFrame, skills: DataFrame, flt: JobFilter)
         .distinct()
     )
     return (
-        overview_pairs(skills).join(months, "job_id")
+        overview_rows(skills).join(months, "job_id").distinct()
         .groupBy("month", "cat")
         .agg(F.count(F.lit(1)).alias("c"))
         .orderBy("month", "cat")

@@ -11,6 +11,7 @@ from decimal import Decimal
 
 import pytest
 
+from hirelake import schemas
 from hirelake.operators import dashboard as dash
 from hirelake.operators import skills as sk
 from hirelake.operators.cleaning import clean_postings
@@ -153,3 +154,13 @@ def test_placeholder_skill_option(store):
     with_nan = store.job_skills(missing_skill="nan")
     assert with_nan.count() == 18
     assert [r.job_id for r in with_nan.where("skill = 'nan'").collect()] == ["j3"]
+
+
+def test_report_reads_each_table_once(spark):
+    jobs, skills = scratch_path(spark, "jobs"), scratch_path(spark, "skills")
+    spark.createDataFrame([], schemas.JOBS).write.parquet(jobs)
+    spark.createDataFrame([], schemas.JOB_SKILLS).write.parquet(skills)
+    report = sk.category_report(spark.read.schema(schemas.JOBS).parquet(jobs),
+                                spark.read.schema(schemas.JOB_SKILLS).parquet(skills), FILTER)
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2
