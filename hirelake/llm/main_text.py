@@ -4,7 +4,7 @@ Every text block passes points for its length and commas to the elements around
 it, discounted by the share of its text that is links. The element with the
 most points is the article's container; siblings that score well are kept with
 it. Menus, adverts, forms, notices and reader comments inside are left out by
-tag, role and name.
+tag, role and name, except where such an element is wrapped around the article.
 """
 
 from __future__ import annotations
@@ -24,10 +24,11 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var".split())
 HEAD_ONLY = frozenset("head title meta link base style script noscript template".split())
-# Elements that never hold article text.
-DROPPED = frozenset(
-    "head title script style noscript template iframe object svg canvas audio video nav aside footer form button "
-    "select textarea dialog menu".split())
+# Elements whose text is never shown as part of a page.
+SILENT = frozenset(
+    "head title script style noscript template iframe object svg canvas audio video button select textarea".split())
+# Elements that hold boilerplate unless they are wrapped around the article.
+DROPPED = frozenset("nav aside footer form dialog menu".split())
 DROPPED_ROLES = frozenset(
     "navigation banner contentinfo complementary search dialog alertdialog alert form menu menubar toolbar".split())
 # Words in class names and ids that mark boilerplate.
@@ -36,6 +37,10 @@ DROPPED_NAMES = frozenset(
     "comments disqus respond cookie cookies consent gdpr notice notices popup modal overlay newsletter subscribe "
     "subscription signup login menu nav navbar navigation breadcrumb breadcrumbs sidebar footer masthead social "
     "share sharing related recommended recommendations pager pagination toolbar search hidden".split())
+# Boilerplate that can be longer than the article, so its length proves nothing.
+LENGTHY = frozenset("nav aside footer dialog menu".split())
+LENGTHY_NAMES = frozenset(
+    "comment comments disqus respond cookie cookies consent gdpr related recommended recommendations footer".split())
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as ``has-sidebar`` describe the page, not the element.
 STATE = re.compile(r"(?:no|has|with|without|is)[-_]")
@@ -48,12 +53,15 @@ SHARES = (1.0, 0.5, 0.25, 0.125, 0.0625)
 
 
 class Element:
-    __slots__ = ("tag", "parent", "dropped", "points", "in_article")
+    __slots__ = ("tag", "parent", "silent", "marked", "lengthy", "dropped", "main", "letters", "points", "in_article")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool):
+    def __init__(self, tag: str, parent: Element | None):
         self.tag, self.parent = tag, parent
-        self.dropped = dropped or (parent is not None and parent.dropped)
+        self.silent = tag in SILENT or (parent is not None and parent.silent)
         self.in_article = tag in ARTICLE or (parent is not None and parent.in_article)
+        # Marked as boilerplate, and as boilerplate of a lengthy kind.
+        self.marked = self.lengthy = self.dropped = self.main = False
+        self.letters = 0  # of text that is not linked
         self.points = 0.0
 
 
@@ -64,33 +72,76 @@ class PageTree(HTMLParser):
     def __init__(self, use_names: bool):
         super().__init__(convert_charrefs=True)
         self.use_names = use_names
-        self.root = Element("#root", None, False)
+        self.root = Element("#root", None)
+        self.elements = [self.root]
         self.open = [self.root]
         self.count: Counter[str] = Counter()
-        self.blocks: list[tuple[Element, str, float]] = []
-        self.parts: list[str] = []
-        self.linked = 0
+        # Each block's pieces: the element around them, the text and whether it is linked.
+        self.found: list[tuple[Element, list[tuple[Element, str, bool]]]] = []
+        self.parts: list[tuple[Element, str, bool]] = []
 
-    def _boilerplate(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in DROPPED or (tag == "header" and not self.open[-1].in_article):
-            return True
+    def _mark(self, e: Element, attrs: list[tuple[str, str | None]]) -> None:
         a = dict(attrs)
-        if "hidden" in a or a.get("aria-hidden") == "true" or (a.get("role") or "").lower() in DROPPED_ROLES:
-            return True
-        if "display:none" in (a.get("style") or "").replace(" ", "").lower():
-            return True
-        if not self.use_names or tag in ("html", "body", "main"):
-            return False
-        names = f"{a.get('class') or ''} {a.get('id') or ''}".split()
-        words = {w.lower() for n in names if not STATE.match(n) for w in NAME_WORDS.findall(n)}
-        return bool(words & ({"comment", "comments"} if tag == "article" else DROPPED_NAMES))
+        role = (a.get("role") or "").lower()
+        e.main = e.tag == "main" or role == "main"
+        e.marked = (e.tag in DROPPED or (e.tag == "header" and not e.parent.in_article) or "hidden" in a
+                    or a.get("aria-hidden") == "true" or role in DROPPED_ROLES
+                    or "display:none" in (a.get("style") or "").replace(" ", "").lower())
+        e.lengthy = e.tag in LENGTHY
+        if self.use_names and e.tag not in ("html", "body", "main"):
+            names = f"{a.get('class') or ''} {a.get('id') or ''}".split()
+            words = {w.lower() for n in names if not STATE.match(n) for w in NAME_WORDS.findall(n)}
+            words &= {"comment", "comments"} if e.tag == "article" else DROPPED_NAMES
+            e.marked = e.marked or bool(words)
+            e.lengthy = e.lengthy or bool(words & LENGTHY_NAMES)
+
+    def _unmark_wrappers(self) -> None:
+        """Elements around the article are no boilerplate, whatever their tag or
+        name. The article is the page's <main>, else its longest <article>, else
+        whatever holds most of the text."""
+        for e in reversed(self.elements[1:]):
+            if not e.lengthy:
+                e.parent.letters += e.letters
+        outside, beyond = self.root.letters, {self.root: False}
+        for e in self.elements[1:]:
+            e.dropped = e.marked or e.parent.dropped
+            beyond[e] = e.lengthy or beyond[e.parent]
+            if e.marked and not e.parent.dropped and not e.lengthy:
+                outside -= e.letters
+        mains = [e for e in self.elements if e.main and e.letters]
+        articles = [e for e in self.elements if e.tag == "article" and e.letters and not beyond[e]]
+        article = None
+        if mains:
+            article = max(mains, key=lambda e: (not e.dropped, e.letters))
+        elif articles:
+            article = max(articles, key=lambda e: e.letters)
+            article = article if article.letters >= outside else None
+        else:
+            for e in self.elements:
+                if e.marked and not beyond[e] and 2 * e.letters > self.root.letters:
+                    e.marked = False
+        while article is not None:
+            article.marked = False
+            article = article.parent
+
+    def blocks(self) -> list[tuple[Element, str, float]]:
+        """The text blocks outside boilerplate: element, text and share of links."""
+        if any(e.marked for e in self.elements):
+            self._unmark_wrappers()
+            for e in self.elements[1:]:
+                e.dropped = e.marked or e.parent.dropped
+        out = []
+        for element, parts in self.found:
+            parts = [p for p in parts if not p[0].dropped]
+            text = " ".join("".join(t for _, t, _ in parts).split())
+            if text:
+                out.append((element, text, min(1.0, sum(len(t) for _, t, linked in parts if linked) / len(text))))
+        return out
 
     def flush(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            element = next(e for e in reversed(self.open) if e.tag not in INLINE)
-            self.blocks.append((element, text, min(1.0, self.linked / len(text))))
-        self.parts, self.linked = [], 0
+        if self.parts:
+            self.found.append((next(e for e in reversed(self.open) if e.tag not in INLINE), self.parts))
+            self.parts = []
 
     def _pop_to(self, place: int) -> None:
         for e in self.open[place:]:
@@ -109,7 +160,7 @@ class PageTree(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self.parts.append(" ")
+            self.parts.append((self.open[-1], " ", False))
             return
         if tag not in INLINE and tag not in ("img", "wbr"):
             self.flush()
@@ -118,7 +169,11 @@ class PageTree(HTMLParser):
             self._end_open({"p"})
             self._end_open(ENDED_BY.get(tag, set()))
         if tag not in VOID:
-            self.open.append(Element(tag, self.open[-1], self._boilerplate(tag, attrs)))
+            e = Element(tag, self.open[-1])
+            if not e.silent:
+                self._mark(e, attrs)
+            self.elements.append(e)
+            self.open.append(e)
             self.count[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -137,16 +192,18 @@ class PageTree(HTMLParser):
         return None
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1].dropped:
-            self.parts.append(data)
-            if self.count["a"]:
-                self.linked += len(data)
+        e = self.open[-1]
+        if not e.silent:
+            linked = self.count["a"] > 0
+            self.parts.append((e, data, linked))
+            if not linked:
+                e.letters += len(data.strip())
 
 
-def _container(tree: PageTree) -> set[Element]:
+def _container(tree: PageTree, blocks: list[tuple[Element, str, float]]) -> set[Element]:
     """The article's container with the siblings that belong to it."""
     scored: dict[Element, None] = {}
-    for block, text, links in tree.blocks:
+    for block, text, links in blocks:
         points = (1 + text.count(",") + len(text) / 100) * (1 - links)
         # A paragraph passes its points on; a block of loose text keeps them.
         e = block.parent if block.tag == "p" or block.tag[0] == "h" and block.tag[1:].isdigit() else block
@@ -173,9 +230,10 @@ def main_text(html: str) -> str:
         tree.feed(html)
         tree.close()
         tree.flush()
-        if tree.blocks:
+        blocks = tree.blocks()
+        if blocks:
             break
-    kept = _container(tree)
+    kept = _container(tree, blocks)
     siblings = {e.parent for e in kept}
     inside: dict[Element, bool] = {}
 
@@ -193,7 +251,7 @@ def main_text(html: str) -> str:
 
     # Paragraphs and headings beside the container belong to the article as well.
     beside = lambda e, links: e.parent in siblings and (e.tag == "p" or e.tag in ("h1", "h2", "h3")) and links < 0.25
-    return "\n".join(t for e, t, links in tree.blocks if belongs(e) or beside(e, links))
+    return "\n".join(t for e, t, links in blocks if belongs(e) or beside(e, links))
 
 
 def extract(html: Column) -> Column:

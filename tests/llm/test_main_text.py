@@ -23,6 +23,22 @@ def test_article_without_its_surroundings(layout):
     assert main_text(AROUND % (layout % BLOCKS)) == WANT
 
 
+@pytest.mark.parametrize("wrapper", ["form id=page", "div class=content-sidebar-wrap", "div style='display: none'"])
+@pytest.mark.parametrize("layout", ["<article>%s</article>", "<main>%s</main>", "<div class=post>%s</div>"])
+def test_boilerplate_elements_around_the_article_do_not_take_it_along(wrapper, layout):
+    inside = f"<{wrapper}>{layout % BLOCKS}<div class=sidebar><p>Popular, now.</p></div></{wrapper.split()[0]}>"
+    assert main_text(f"<body><a href=#page>Skip to content</a>{inside}</body>") == WANT
+    assert main_text(AROUND % inside) == WANT
+
+
+def test_long_comments_and_notices_do_not_replace_a_short_article():
+    for around in ("<div class=comments>%s</div>", "<div class=comments><article>%s</article></div>",
+                   "<div class=cookie-consent>%s</div>", "<footer>%s</footer>", "<aside><article>%s</article></aside>"):
+        other = around % (f"<p>{LONG}</p>" * 9)
+        for article in (f"<div><p>{LONG}</p></div>", f"<form><div><p>{LONG}</p></div>{other}</form>"):
+            assert main_text(f"<body>{article}{other}</body>") == LONG
+
+
 def test_headings_and_sections_stay_with_the_article():
     page = AROUND % f"<div><h1>Title</h1><div><p>{LONG}</p><p>{LONG}</p></div><div><p>{LONG}</p></div></div>"
     assert main_text(page) == "\n".join(["Title", LONG, LONG, LONG])
