@@ -2,8 +2,8 @@
 
 Every text block passes points for its length and commas to the elements around
 it, discounted by the share of its text that is links. The element with the
-most points is the article's container; siblings that score well are kept with
-it. Menus, adverts, forms, notices and reader comments inside are left out by
+most points is the article's container; what stands beside it is kept with it
+unless most of it is links. Menus, adverts, forms, notices and reader comments inside are left out by
 tag, role and name, except where such an element is wrapped around the article.
 """
 
@@ -200,8 +200,8 @@ class PageTree(HTMLParser):
                 e.letters += len(data.strip())
 
 
-def _container(tree: PageTree, blocks: list[tuple[Element, str, float]]) -> set[Element]:
-    """The article's container with the siblings that belong to it."""
+def _article(tree: PageTree, blocks: list[tuple[Element, str, float]]) -> list[str]:
+    """The texts of the blocks that belong to the article."""
     scored: dict[Element, None] = {}
     for block, text, links in blocks:
         points = (1 + text.count(",") + len(text) / 100) * (1 - links)
@@ -219,8 +219,26 @@ def _container(tree: PageTree, blocks: list[tuple[Element, str, float]]) -> set[
         outer = e if e.tag in ARTICLE else outer
         e = e.parent
     if outer is not None:
-        return {outer}
-    return {best} | {e for e in scored if e.parent is best.parent and e.points >= 0.2 * best.points}
+        kept, around = {outer}, outer.parent
+        # Paragraphs and headings beside the article belong to it as well.
+        beside = lambda e, links: e.parent is around and e.tag in ("p", "h1", "h2", "h3") and links < 0.25
+    else:
+        length, linked = Counter(), Counter()
+        for e, text, links in blocks:
+            length[e] += len(text)
+            linked[e] += len(text) * links
+        for e in reversed(tree.elements[1:]):
+            length[e.parent] += length[e]
+            linked[e.parent] += linked[e]
+        while best.parent is not None and length[best.parent] == length[best]:
+            best = best.parent  # nothing else in there
+        around = best.parent
+        kept = {best} | {e for e in tree.elements if e.parent is around and 2 * linked[e] <= length[e]}
+        beside = lambda e, links: e is around and links <= 0.5
+    for e in tree.elements:
+        if e.parent in kept:
+            kept.add(e)
+    return [text for e, text, links in blocks if e in kept or beside(e, links)]
 
 
 def main_text(html: str) -> str:
@@ -233,25 +251,7 @@ def main_text(html: str) -> str:
         blocks = tree.blocks()
         if blocks:
             break
-    kept = _container(tree, blocks)
-    siblings = {e.parent for e in kept}
-    inside: dict[Element, bool] = {}
-
-    def belongs(e: Element | None) -> bool:
-        path = []
-        while e is not None and e not in inside:
-            path.append(e)
-            if e in kept:
-                inside[e] = True
-                break
-            e = e.parent
-        found = e is not None and inside[e]
-        inside.update(dict.fromkeys(path, found))
-        return found
-
-    # Paragraphs and headings beside the container belong to the article as well.
-    beside = lambda e, links: e.parent in siblings and (e.tag == "p" or e.tag in ("h1", "h2", "h3")) and links < 0.25
-    return "\n".join(t for e, t, links in blocks if belongs(e) or beside(e, links))
+    return "\n".join(_article(tree, blocks))
 
 
 def extract(html: Column) -> Column:

@@ -44,6 +44,14 @@ def test_headings_and_sections_stay_with_the_article():
     assert main_text(page) == "\n".join(["Title", LONG, LONG, LONG])
 
 
+@pytest.mark.parametrize("part", ["<section>%s</section>", "<div><div>%s</div></div>"])
+def test_short_sections_beside_a_long_one_are_kept(part):
+    parts = ("<h2>First</h2><p>Short.</p>", f"<p>{LONG}</p>" * 12, "<a href=/1>More of</a> <a href=/2>this site</a>",
+             "<div><div><div><div><div><ul><li>Last</ul></div></div></div></div></div>")
+    page = AROUND % f"<div>{''.join(part % p for p in parts)}loose end</div>"
+    assert main_text(page) == "\n".join(["First", "Short.", *[LONG] * 12, "Last", "loose end"])
+
+
 @pytest.mark.parametrize("html, text", [
     ("", ""), ("just text", "just text"), ("<p>open", "open"), ("<script>x", ""), ("</p></div>a", "a"),
     ("<div class=sidebar><p>all there is</p></div>", "all there is"), ("a &lt;b&gt; &unknown; c", "a <b> &unknown; c")])
