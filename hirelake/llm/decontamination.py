@@ -8,6 +8,7 @@ random bits for word and step decide. Walks over similar texts fall back into
 step after an edit, so few edits mean few differing places. Locality-sensitive
 hashing then compares a few sampled places, repeated until edited copies are
 found with the target recall; every hit is confirmed by its exact edit distance.
+Items too long for that recall have all their windows compared exactly.
 
 Windows are embedded only where the document holds one of the parts into which
 an item is divided, one more part than edits allowed: a copy within the bound
@@ -113,7 +114,8 @@ def edited_copy(words: np.ndarray, edits: int, rng: np.random.Generator) -> np.n
 
 class BenchmarkIndex:
     """Items' hashes by size class. Items of a class are at most a quarter longer
-    than its windows."""
+    than its windows. An item that hashing misses too often is a class of its
+    own, without hashes."""
 
     def __init__(self, items: list[tuple[int, str]], seed: int = 7):
         self.vocabulary: dict[str, int] = {}
@@ -137,34 +139,46 @@ class BenchmarkIndex:
 
     def _add_class(self, words: int, members: list[int], rng: np.random.Generator) -> None:
         walks = self._walks_for(words, members, rng)
+        if walks is None:
+            for i in members:
+                self._add_parts(i)
+                self.classes.append((None, i))
+            return
         table = defaultdict(list)
         for i in members:
-            item = self.items[i][1]
-            for key in walks.keys(self.codes[item], np.array([0]))[:, 0].tolist():
+            for key in walks.keys(self.codes[self.items[i][1]], np.array([0]))[:, 0].tolist():
                 table[key].append(i)
-            edits = edits_allowed(len(item))
-            size = len(item) // (edits + 1)
-            for n in range(edits + 1):
-                part = tuple(item[n * size:(n + 1) * size].tolist())
-                self.parts[size][part].add((len(self.classes), n * size, edits))
+            self._add_parts(i)
         self.classes.append((walks, dict(table)))
 
-    def _walks_for(self, words: int, members: list[int], rng: np.random.Generator) -> Walks:
+    def _add_parts(self, i: int) -> None:
+        """File the item's parts under the class that is being added."""
+        item = self.items[i][1]
+        edits = edits_allowed(len(item))
+        size = len(item) // (edits + 1)
+        for n in range(edits + 1):
+            part = tuple(item[n * size:(n + 1) * size].tolist())
+            self.parts[size][part].add((len(self.classes), n * size, edits))
+
+    def _walks_for(self, words: int, members: list[int], rng: np.random.Generator) -> Walks | None:
         """As many repeats as find edited copies of the class's items, each with
-        all edits allowed, with the target recall."""
+        all edits allowed, with the target recall; none if too many are needed."""
         repeats = 8
         chosen = rng.choice(members, 200)
-        while True:
+        while repeats <= MOST_REPEATS:
             walks = Walks(words, repeats, rng)
-            found = 0
-            for i in chosen:
-                item = self.items[i][1]
-                copy = edited_copy(item, edits_allowed(len(item)), rng)
+            originals = [self.items[i][1] for i in chosen]
+            copies = [edited_copy(item, edits_allowed(len(item)), rng) for item in originals]
+            missed = 0
+            for item, copy in zip(originals, copies):
                 own, other = (walks.keys(self.codes[x], np.array([0])) for x in (item, copy))
-                found += bool((own == other).any())
-            if found >= RECALL * len(chosen) or repeats >= MOST_REPEATS:
+                missed += not (own == other).any()
+                if len(chosen) - missed < RECALL * len(chosen):
+                    break
+            else:
                 return walks
             repeats *= 2
+        return None
 
     @cached_property
     def part_hashes(self) -> dict[int, np.ndarray]:
@@ -206,9 +220,12 @@ class BenchmarkIndex:
             walks, table = self.classes[cls]
             starts = np.array(sorted(found))
             starts = starts[starts < len(ids)]
-            keys = walks.keys(self.codes[ids], starts)
-            near = {(i, start) for row in keys.tolist() for key, start in zip(row, starts.tolist())
-                    for i in table.get(key, ())}
+            if walks is None:
+                near = {(table, start) for start in starts.tolist()}
+            else:
+                keys = walks.keys(self.codes[ids], starts)
+                near = {(i, start) for row in keys.tolist() for key, start in zip(row, starts.tolist())
+                        for i in table.get(key, ())}
             done: dict[int, int] = {}
             for i, start in sorted(near):
                 item = self.items[i][1]

@@ -96,6 +96,18 @@ def test_leaks_are_found_with_edits_and_clean_texts_are_not(spark):
     assert decontamination.find_leaks(table, benchmark.limit(0)).count() == 0
 
 
+def test_items_too_long_for_hashing_are_compared_exactly(monkeypatch):
+    monkeypatch.setattr(decontamination, "MOST_REPEATS", 8)
+    rng = random.Random(5)
+    items = [(i, [f"w{rng.randrange(5000)}" for _ in range(200)]) for i in range(2)]
+    index = decontamination.BenchmarkIndex([(i, " ".join(words)) for i, words in items])
+    for i, words in items * 20:
+        copy = list(words)
+        for at in rng.sample(range(200), 40):
+            copy[at] = "changed"
+        assert [leak[0] for leak in index.leaks(" ".join(["before", *copy, "after"]))] == [i]
+
+
 def test_pipeline_keeps_columns_and_ends_in_sequences(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
