@@ -30,7 +30,13 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.encoding import as_texts
 
-WORD = re.compile(r"[^\W_]+")
+# Scripts written without spaces between words (Chinese, Japanese, Thai, Lao,
+# Burmese, Khmer and their relatives); each of their characters counts as a word.
+UNSPACED = (
+    "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\u1b00-\u1b7f\u3005-\u3007\u3021-\u3029"
+    "\u3031-\u303c\u3040-\u312f\u31a0-\u31bf\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\ua980-\ua9ff\uaa60-\uaadf"
+    "\uf900-\ufaff\uff66-\uff9f\U0001b000-\U0001b16f\U00020000-\U0003ffff")
+WORD = re.compile(rf"[^\W_{UNSPACED}]+|(?!\W)[{UNSPACED}]")
 # Edits allowed per word of an item, and words an item needs to count as evidence.
 EDIT_SHARE = 0.2
 MIN_WORDS = 5
@@ -252,7 +258,7 @@ def benchmark_blocks(benchmark: DataFrame) -> list[BenchmarkIndex]:
     blocks, block, words = [], [], 0
     for row in benchmark.select("item_id", "text").where(F.col("text").isNotNull()).toLocalIterator():
         block.append((row["item_id"], row["text"]))
-        words += row["text"].count(" ") + 1
+        words += len(WORD.findall(row["text"]))
         if words >= BLOCK_WORDS:
             blocks.append(BenchmarkIndex(block))
             block, words = [], 0
@@ -277,8 +283,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, edits, start, end``: every benchmark item that a
     document holds, with the edits and character span of its closest copy.
 
-    Case, punctuation and white space do not count. Items of fewer than five
-    words, null and empty texts are never reported. Repeated rows are reported
+    Case, punctuation and white space do not count. In scripts without spaces
+    each character is a word. Items of fewer than five words, null and empty texts are never reported. Repeated rows are reported
     each time; other columns are ignored. An empty benchmark finds nothing."""
     empty = docs.sparkSession.createDataFrame([], "item_id long, edits int, start int, end int")
     result = docs.select("doc_id").limit(0).join(empty)

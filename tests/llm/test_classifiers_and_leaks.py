@@ -96,6 +96,18 @@ def test_leaks_are_found_with_edits_and_clean_texts_are_not(spark):
     assert decontamination.find_leaks(table, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("item, edited", [
+    ("水在标准大气压下的沸点是多少摄氏度", "水在标准气压下的沸点是几摄氏度"), ("日本で一番高い山はどこですか", "日本で一番高い山はどれですか"),
+    ("ประเทศไทยมีกี่จังหวัด", "ประเทศไทยมีจังหวัด")])
+def test_scripts_without_spaces_are_searched_by_character(item, edited):
+    index = decontamination.BenchmarkIndex([(1, item)])
+    for copy in (item, edited):
+        text = f"前文，{copy}。後文 and more"
+        (item_id, edits, start, end), = index.leaks(text)
+        assert item_id == 1 and (edits > 0) == (copy != item) and text[start:end] == copy
+    assert index.leaks("这是一段完全不同的文字，没有题目。") == []
+
+
 def test_items_too_long_for_hashing_are_compared_exactly(monkeypatch):
     monkeypatch.setattr(decontamination, "MOST_REPEATS", 8)
     rng = random.Random(5)
