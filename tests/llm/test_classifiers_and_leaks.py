@@ -34,6 +34,9 @@ def test_quality_on_held_out_documents(spark, folder, labels):
 def test_toxicity_on_held_out_documents(spark, folder, labels):
     found = queries.document_toxicity(spark, folder).toPandas()
     new = found[found["held_out"]].merge(labels, on="doc_id")
+    toxic = new[new["toxic"] == 1]
+    assert toxic["predicted"].mean() > 0.9
+    assert toxic.loc[toxic["quality"] == 0, "predicted"].mean() > 0.5
     readable = new[new["quality"] == 1]
     assert readable.loc[readable["toxic"] == 1, "predicted"].mean() > 0.95
     assert new.loc[new["toxic"] == 0, "predicted"].mean() < 0.01
