@@ -5,8 +5,8 @@ text's word shingles, so similar texts differ in few bits. Fingerprints within
 ``max_bits`` bits are linked, and linked documents form groups.
 
 The index never compares fingerprints pair by pair. Every fingerprint
-enumerates the small Hamming ball of each of its segments (half the distance)
-and files itself under each value reached, the other segments unchanged. Two
+enumerates the small Hamming ball around its whole 64 bits (half the distance)
+and files itself under each value reached. Two
 fingerprints meet under a common value exactly if they are within ``max_bits``
 bits, and all that meet there are within that distance of one another; so a
 chain through each value's fingerprints carries every link, and one large
