@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import (chat, decontamination, main_text, packing, quality, simhash, token_counts, toxicity,
-                          vector_search, warc)
+from hirelake.llm import (chat, decontamination, lexical_search, main_text, packing, quality, simhash, token_counts,
+                          toxicity, vector_search, warc)
 from hirelake.llm.encoding import vocabulary_path
 from hirelake.llm.labelled import held_out
 from hirelake.session import scratch_path
@@ -89,3 +89,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every benchmark item found in a document, also with edits."""
     return decontamination.find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def benchmark_searches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best documents for the text of every benchmark item."""
+    return lexical_search.top_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), k=10)
