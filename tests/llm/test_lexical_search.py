@@ -53,9 +53,12 @@ def test_results_equal_scoring_all(spark, monkeypatch):
     queries += [(50, None), (51, ""), (52, "unknown"), (None, "w1"), (3, "w9 w9"), (54, docs[7][1])]
     expected = plain_search(docs, queries, 10)
     assert found(spark, docs, queries) == expected
-    monkeypatch.setattr(lexical_search, "BLOCK_DOCUMENTS", 50)
-    monkeypatch.setattr(lexical_search, "BLOCK_QUERIES", 7)
-    assert found(spark, docs, queries) == expected
+    monkeypatch.setattr(lexical_search, "BLOCK_TERMS", 100)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 40)
+    try:
+        assert found(spark, docs, queries) == expected
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_empty_tables_find_nothing(spark):
