@@ -7,8 +7,9 @@ computed once only, so the tree shows what a cache of prefixes saves.
 Subtree totals come from an Euler tour. Every node has an arc in and an arc out,
 each arc knows the next one, and a node's subtree is what lies between its two
 arcs. The tour is ranked by pointer jumping: first up to sparse marked arcs, then
-along these alone. Running sums over the ranked arcs then give the totals of all
-subtrees at once, however deep or wide the tree is.
+along these alone, which are marked again, until few are left. Running sums over
+the ranked arcs then give the totals of all subtrees at once, however deep or wide
+the tree is.
 
 No conversation, node or set of siblings has to fit into one task: places, running
 sums and siblings are found over sorted ranges of all rows.
@@ -18,7 +19,9 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,8 +30,9 @@ from hirelake.session import scratch_path
 
 # Rows whose running sum one task forms.
 SPAN = 65_536
-# One arc in so many is marked.
+# One arc in so many is marked; so few marked arcs are ranked in one task.
 SPARSE = 16
+FEW = 100_000
 KEY = ["depth", "k1", "k2"]
 PARENT = ["depth", "p1", "p2"]
 
@@ -45,11 +49,12 @@ def numbered(rows: DataFrame, order: list[Column], ranges: list[Column], name: s
     placed = _written(rows.repartitionByRange(*ranges).sortWithinPartitions(*order)
                       .withColumn("place", F.monotonically_increasing_id()), name)
     # The id holds the task in its upper bits and the place there in the lower 33.
-    task = F.shiftright("place", 33).alias("task")
-    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = placed.groupBy(task).agg(F.count("*").alias("n")) \
-        .select("task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    return placed.withColumn("task", task).join(F.broadcast(starts), "task") \
+    # The driver adds up one count per task.
+    task = F.shiftright("place", 33)
+    sizes = placed.groupBy(task.alias("task")).count().orderBy("task").collect()
+    starts = [(r["task"], start) for r, start in zip(sizes, accumulate((r["count"] for r in sizes), initial=0))]
+    before = F.broadcast(rows.sparkSession.createDataFrame(starts, "task long, start long"))
+    return placed.withColumn("task", task).join(before, "task") \
         .withColumn("number", F.col("place") - F.shiftleft("task", 33) + F.col("start")).drop("task", "place", "start")
 
 
@@ -84,8 +89,9 @@ def _prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     (depth and a 128-bit hash of all turns so far), its parent's, the size of
     its last text and whether the conversation ends there."""
     own = [F.xxhash64(F.lit(seed), "place", "role", "text") for seed in (1, 2)]
-    hashed = turns.select("conv_id", "place", own[0].alias("t1"), own[1].alias("t2"), own[0].alias("k1"), own[1].alias("k2"),
-                          F.octet_length("text").cast("long").alias("bytes"))
+    hashed = _written(turns.select("conv_id", "place", own[0].alias("t1"), own[1].alias("t2"),
+                                   F.octet_length("text").cast("long").alias("bytes")), "hashes") \
+        .withColumns({"k1": F.col("t1"), "k2": F.col("t2")})
     # Each turn's hash depends on its place, so together they stand for the sequence.
     hashed = running(hashed, ["conv_id"], "place", ["k1", "k2"], F.bit_xor, lambda a, b: a.bitwiseXOR(b))
     last = hashed.groupBy("conv_id").agg(F.max("place").alias("length"))
@@ -143,19 +149,39 @@ def _follow(arcs: DataFrame, name: str) -> DataFrame:
     return arcs.drop("next")
 
 
-def tour_positions(arcs: DataFrame, last: int, sparse: int = SPARSE) -> DataFrame:
-    """``arc, position`` for a tour given as ``arc, next``; ``last`` is its final
-    arc, without a next one."""
-    marked = lambda arc: (F.pmod(F.xxhash64(arc), F.lit(sparse)) == 0) | (F.col(arc) == last)
-    steps = arcs.where(F.col("next").isNotNull()).select(
-        "arc", F.when(~marked("next"), F.col("next")).alias("next"), F.col("next").alias("end"), F.lit(1).cast("long").alias("hops"))
-    to_mark = _follow(steps, "steps")
-    between = to_mark.where(marked("arc")).select("arc", F.when(F.col("end") != last, F.col("end")).alias("next"), "end", "hops")
-    left = _follow(between, "marks").select(F.col("arc").alias("end"), F.col("hops").alias("rest"))
-    n = to_mark.count()
-    ranked = to_mark.join(left, "end", "left").select(
-        "arc", (F.lit(n) - F.col("hops") - F.coalesce("rest", F.lit(0))).alias("position"))
-    return ranked.unionByName(arcs.where(F.col("arc") == last).select("arc", F.lit(n).cast("long").alias("position")))
+def _rank_few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``arc, rest``: steps from each arc to the last one, by pointer jumping in memory."""
+    schema = pa.schema([(c, pa.int64()) for c in ("arc", "next", "hops")])
+    arcs = pa.Table.from_batches(batches, schema).sort_by("arc")
+    arc, rest = arcs["arc"].to_numpy(), np.append(arcs["hops"].to_numpy(), 0)
+    # The last arc has no row; it stands behind all others and points to itself.
+    to = np.append(np.searchsorted(arc, arcs["next"].to_numpy()), len(arc))
+    to[:-1][~np.isin(arcs["next"].to_numpy(), arc)] = len(arc)
+    while (to < len(arc)).any():
+        rest, to = rest + rest[to], to[to]
+    yield pa.RecordBatch.from_arrays([pa.array(arc), pa.array(rest[:-1])], ["arc", "rest"])
+
+
+def _steps_to_last(arcs: DataFrame, last: int, sparse: int, level: int = 0) -> DataFrame:
+    """``arc, rest``: steps from each arc to the last one, given ``arc, next, hops``."""
+    marked = lambda arc: (F.pmod(F.xxhash64(arc, F.lit(level)), F.lit(sparse)) == 0) | (F.col(arc) == last)
+    to_mark = _follow(arcs.select("arc", F.when(~marked("next"), F.col("next")).alias("next"), F.col("next").alias("end"), "hops"), "steps")
+    between = to_mark.where(marked("arc")).select("arc", F.col("end").alias("next"), "hops")
+    if between.count() <= FEW:
+        rest = between.repartition(1).mapInArrow(_rank_few, "arc long, rest long")
+    else:
+        rest = _steps_to_last(between, last, sparse, level + 1)
+    return to_mark.join(rest.withColumnRenamed("arc", "end"), "end", "left") \
+        .select("arc", (F.col("hops") + F.coalesce("rest", F.lit(0))).alias("rest"))
+
+
+def tour_positions(arcs: DataFrame, n: int, last: int, sparse: int = SPARSE) -> DataFrame:
+    """``arc, position`` for a tour of ``n`` arcs given as ``arc, next``; ``last``
+    is its final arc, without a next one."""
+    one = F.lit(1).cast("long")
+    ranked = _steps_to_last(arcs.where(F.col("next").isNotNull()).withColumn("hops", one), last, sparse)
+    return ranked.select("arc", (F.lit(n - 1) - F.col("rest")).alias("position")) \
+        .unionByName(arcs.where(F.col("arc") == last).select("arc", F.lit(n - 1).cast("long").alias("position")))
 
 
 def prefix_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
@@ -173,8 +199,9 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
         F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), *(F.any_value(c).alias(c) for c in ("p1", "p2", "bytes")))
     # Siblings get numbers in a row, the root number 0.
     order = [F.col(c) for c in [*PARENT, "k1", "k2"]]
-    nodes = _written(numbered(distinct, order, order, "distinct").withColumnRenamed("number", "node"), "nodes")
-    if nodes.isEmpty():
+    nodes = numbered(distinct, order, order, "nodes").withColumnRenamed("number", "node")
+    n = nodes.count()
+    if not n:
         return prefixes.sparkSession.createDataFrame([], "conv_id long, depth long, parent_conv_id long, n_convs long, "
                                                      "n_children long, n_leaves long, saved_tokens long, ends_sha256 string")
     families = nodes.where("depth > 0").groupBy(*PARENT).agg(
@@ -193,11 +220,11 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     arcs = tree.select(F.explode(F.array(
         F.struct(enter.alias("arc"), F.coalesce(2 * F.col("first"), leave).alias("next")),
         F.struct(leave.alias("arc"), after.alias("next")))).alias("a")).select("a.*")
-    placed = tour_positions(arcs, last=1).withColumn("node", F.shiftright("arc", 1))
+    placed = tour_positions(arcs, 2 * n, last=1).withColumn("node", F.shiftright("arc", 1))
     going_in = F.col("arc") % 2 == 0
     leaf = (F.col("n_children") == 0).cast("long")
-    values = placed.join(tree.select("node", leaf.alias("leaf"), "saved"), "node").select(
-        "node", "position", *(F.when(going_in, F.col(c)).otherwise(0).alias(c) for c in ("leaf", "saved")))
+    values = _written(placed.join(tree.select("node", leaf.alias("leaf"), "saved"), "node").select(
+        "node", "position", *(F.when(going_in, F.col(c)).otherwise(0).alias(c) for c in ("leaf", "saved"))), "values")
     sums = running(values, [], "position", ["leaf", "saved"], F.sum, lambda a, b: a + b)
     # A subtree's sum grows from its arc in, which counts the node itself, to its arc out.
     grown = sums.groupBy("node").agg(*((F.max(c) - F.min(c)).alias(f"{c}_below") for c in ("leaf", "saved")))

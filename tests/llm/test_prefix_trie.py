@@ -59,9 +59,10 @@ def test_wide_and_empty_trees(spark):
     assert trie(spark, [], [3, 4]) == plain_trie([], [3, 4])
 
 
-@pytest.mark.parametrize("sparse", [1, 3, 1000])
-def test_any_tour_is_ranked(spark, sparse):
+@pytest.mark.parametrize("sparse, few", [(3, 5), (16, 100), (1000, 100)])
+def test_any_tour_is_ranked(spark, monkeypatch, sparse, few):
+    monkeypatch.setattr(prefix_trie, "FEW", few)
     order = random.Random(sparse).sample(range(500), 500)
     arcs = spark.createDataFrame(list(zip(order, [*order[1:], None])), "arc long, next long")
-    got = {r.arc: r.position for r in prefix_trie.tour_positions(arcs, last=order[-1], sparse=sparse).collect()}
+    got = {r.arc: r.position for r in prefix_trie.tour_positions(arcs, 500, last=order[-1], sparse=sparse).collect()}
     assert got == {arc: i for i, arc in enumerate(order)}
