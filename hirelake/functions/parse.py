@@ -6,7 +6,10 @@ and never fails a task under ANSI mode.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from collections.abc import Callable
+from functools import wraps
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake import schemas
@@ -61,24 +64,36 @@ def _vtype(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-# Stands behind a text that is parsed as a whole; no delivered text holds it.
-_END = "end-of-text-5f1c0a7e"
-
-
 def whole_json(text: Column) -> Column:
-    """A text that is exactly one JSON value, as VARIANT; null otherwise.
-
-    ``try_parse_json`` stops after the first value. Read as the first of two
-    array elements, with a mark as the second, any further text shows."""
-    parts = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))), "$", "array<variant>")
-    alone = (F.size(parts) == 2) & ~F.contains(text, F.lit(_END))
+    """A text that is exactly one JSON value, as VARIANT; null otherwise. Steps
+    that use it are marked :func:`reads_json`.
+
+    ``try_parse_json`` stops after the first value. The text is therefore read as
+    the first of two array elements; the second is its own digest, which no text
+    can hold, so anything behind the value shows."""
+    mark = F.sha2(text, 256)
+    parts = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))), "$", "array<variant>")
+    alone = (F.size(parts) == 2) & (F.try_variant_get(F.try_element_at(parts, F.lit(2)), "$", "string") == mark)
     return F.when(alone, F.try_element_at(parts, F.lit(1)))
 
 
-def accept_repeated_members(spark: SparkSession) -> None:
-    """Let a JSON object repeat a member name (the last one counts) instead of
-    rejecting the whole text it stands in."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+_REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def reads_json(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Marks a step on a DataFrame that parses JSON texts. An object in them may
+    repeat a member name (the last one counts) whatever the session's setting is.
+    Spark reads that setting when the step is planned; it is put back afterwards."""
+    @wraps(step)
+    def planned(rows: DataFrame, *args, **options) -> DataFrame:
+        conf = rows.sparkSession.conf
+        before = conf.get(_REPEATED_MEMBERS)
+        conf.set(_REPEATED_MEMBERS, "true")
+        try:
+            return step(rows, *args, **options)
+        finally:
+            conf.set(_REPEATED_MEMBERS, before)
+    return planned
 
 
 def member(v: Column, path: str) -> Column:
@@ -118,7 +133,7 @@ def is_array(v: Column) -> Column:
 
 def qualifications_from_json_text(highlights: Column) -> Column:
     """The ``Qualifications`` member of a JSON-object text, as VARIANT."""
-    return member(F.try_parse_json(highlights), "$.Qualifications")
+    return member(whole_json(highlights), "$.Qualifications")
 
 
 def extract_skills(q: Column) -> Column:

@@ -18,6 +18,7 @@ from hirelake.functions.parse import (
     posting_date,
     posting_day_text_valid,
     qualifications_from_json_text,
+    reads_json,
     salary_midpoint,
 )
 from hirelake.functions.text import strip_unicode
@@ -28,6 +29,7 @@ CLEAN_COLUMNS = [
 ]
 
 
+@reads_json
 def with_qualifications(postings: DataFrame) -> DataFrame:
     """Landed posting rows with ``qualifications`` (VARIANT) taken from the
     ``job_highlights`` JSON text."""

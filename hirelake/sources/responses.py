@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.parse import accept_repeated_members, is_array, is_object, member, whole_json
+from hirelake.functions.parse import is_array, is_object, member, reads_json, whole_json
 
 MAX_PAGES = 10
 
@@ -30,6 +30,7 @@ def _ok(status: Column) -> Column:
     return status.between(200, 299)
 
 
+@reads_json
 def good_pages(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """The winning good response of each (run, page) within ``max_pages``:
     status 2xx, a JSON-object body and a non-empty ``data`` array; the latest
@@ -37,7 +38,6 @@ def good_pages(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     de-duplication (they cannot change which page is good or which capture
     wins), so bodies are never shuffled whole: the winner is a partial
     ``max`` per (run, page), taken map-side first."""
-    accept_repeated_members(responses.sparkSession)
     v, data = _data(F.col("body"))
     good = (
         responses.where(F.col("page").between(1, max_pages))
@@ -65,6 +65,7 @@ def pages_until_empty(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataF
     )
 
 
+@reads_json
 def unwrap_responses(pages: DataFrame) -> DataFrame:
     """One row per element of each page's ``data`` array, with its 0-based
     ``position`` and the element as VARIANT ``p``; other columns are kept. A
@@ -86,6 +87,7 @@ def ingest_responses(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFr
     )
 
 
+@reads_json
 def response_status_summary(responses: DataFrame) -> DataFrame:
     """Per (query, UTC day): requests, 2xx, 429, other failures, empty and
     unparseable 2xx pages, and postings delivered in 2xx pages."""

@@ -8,8 +8,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from hirelake.functions.parse import extract_skills
 from hirelake.operators.approx import sample_postings
-from hirelake.operators.cleaning import quarantine_reason
+from hirelake.operators.cleaning import quarantine_reason, with_qualifications
 from hirelake.operators.graph import pagerank
 from hirelake.operators.similarity import near_duplicate_links, near_duplicate_postings
 from hirelake.plans import landing
@@ -26,17 +27,18 @@ def objects(spark, *contents):
 
 def test_pages_must_be_one_whole_json_array(spark):
     good = '[{"job_id":"a","job_id":"b","job_min_salary":1.2e7,"job_max_salary":41.5}]'
-    pages = objects(spark, good, "[] trailing", "[][1]", "[]]", "[]", "", None, '{"a":1}', ' [ ] ')
+    pages = objects(spark, good, "[] trailing", "[][1]", "[]]", "[]", "", None, '{"a":1}', ' [ ] ',
+                    '[{"job_id":"a"}],1] junk', '[{"job_id":"a"}], "x"]')
     assert [(r.page, r.job_id, r.job_min_salary, r.job_max_salary) for r in rp.read_raw_pages(pages).collect()] == \
         [(1, "b", 12_000_000.0, 41.5)]
-    health = {r.path[-6]: r.status for r in rp.landing_file_health(pages).collect()}
-    assert health == {"1": "ok", "5": "empty", "9": "empty", **dict.fromkeys("234678", "broken")}
+    health = {r.path[20:-5]: r.status for r in rp.landing_file_health(pages).collect()}
+    assert health == {"1": "ok", "5": "empty", "9": "empty", **dict.fromkeys(["2", "3", "4", "6", "7", "8", "10", "11"], "broken")}
 
 
 def test_response_bodies_must_be_one_whole_json_object(spark):
     at = dt.datetime(2025, 1, 1)
     body = '{"data":[{"job_id":"a"}]}'
-    rows = [("q", 1, 200, at, body), ("r", 1, 200, at, body + " x"), ("s", 1, 200, at, body + body), ("t", 1, 500, at, body)]
+    rows = [("q", 1, 200, at, body), ("r", 1, 200, at, body + " x"), ("s", 1, 200, at, body + body), ("u", 1, 200, at, body + ",1] junk"), ("t", 1, 500, at, body)]
     table = spark.createDataFrame(rows, "query string, page int, status int, fetched_at timestamp, body string")
     assert [(r.query, r.job_id) for r in rs.ingest_responses(table).collect()] == [("q", "a")]
     # Nothing is kept: the landing stays readable and empty.
@@ -45,15 +47,25 @@ def test_response_bodies_must_be_one_whole_json_object(spark):
     assert landing.read_landed(spark, path).count() == 0
 
 
+def test_skills_do_not_depend_on_what_ran_before(spark):
+    texts = ['{"Qualifications":["a"],"Qualifications":["b"]}', '{"Qualifications":["c"]} junk', '{"Qualifications":["d"]}']
+    table = spark.createDataFrame([(t,) for t in texts], "job_highlights string")
+    skills = lambda: [r[0] for r in with_qualifications(table).select(extract_skills(F.col("qualifications"))).collect()]
+    setting = lambda: spark.conf.get("spark.sql.variant.allowDuplicateKeys")
+    before, found = setting(), skills()
+    rp.read_raw_pages(objects(spark, "[]")).collect()
+    assert found == skills() == [["b"], [], ["d"]] and setting() == before
+
+
 def test_fields_of_any_depth_and_name(spark):
     deep = "1"
     for n in range(20):
         deep = f'{{"m{n}":{deep}}}'
-    pages = objects(spark, f'[{{"job_id":"a","deep":{deep},"path":"p","x.y":2,"it\'s":3}}]')
+    pages = objects(spark, f'[{{"job_id":"a","deep":{deep},"path":"p","x.y":2,"it\'s":3,"a\'\\"b":4,"\\\\[0].":5,"":6}}]')
     name = "deep." + ".".join(f"m{n}" for n in reversed(range(20)))
-    assert {r.field for r in rp.profile_raw_fields(pages).collect()} == {"job_id", name, "path", "x.y", "it's"}
+    assert {r.field for r in rp.profile_raw_fields(pages).collect()} == {"job_id", name, "path", "x.y", "it's", "a'\"b", "\\[0].", ""}
     row = rp.flatten_raw_pages(pages).first()
-    assert (row[name], row["path_2"], row["x.y"], row["it's"]) == ("1", "p", "2", "3")
+    assert [row[f] for f in (name, "path_2", "x.y", "it's", "a'\"b", "\\[0].", "")] == ["1", "p", "2", "3", "4", "5", "6"]
 
 
 def test_sample_does_not_depend_on_file_splits(spark, sf001):
