@@ -6,12 +6,9 @@ never diverge. ``jobs`` and ``job_skills`` are views of it. A store may sit on
 top of existing ``jobs``/``job_skills`` tables (``base_*``), which it reads
 but never writes.
 
-Layout under ``root``: ``v=<version>/`` folders, each a complete table whose
-files hold one posting month each, sorted by ``date_posted``, so Parquet
-statistics let the dashboard's date filter skip whole files. Once a version's
-first write has committed, the store adds the file ``_complete`` to it; readers
-use the newest complete version. Appends go to the current version; a rebuild
-writes a new version, so readers see either the old or the new table.
+The table is a :class:`MonthlyTable`: files hold one posting month each, sorted
+by ``date_posted``, so Parquet statistics let the dashboard's date filter skip
+whole files.
 """
 
 from __future__ import annotations
@@ -21,44 +18,125 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirelake import schemas
 from hirelake.session import list_names, path_exists, write_marker
 
+# Months whose files are smaller than this on average are merged.
+SMALL_FILE = 8 << 20
 
-class PostingStore:
-    def __init__(self, spark: SparkSession, root: str,
-                 base_jobs: DataFrame | None = None, base_skills: DataFrame | None = None):
+
+class MonthlyTable:
+    """A Parquet table in folders ``v=<version>/month=<month>/``.
+
+    Appends go to the current version's folder. A rebuild or a compaction writes
+    a new version: its own folder, and for every month that it takes over
+    unchanged an empty file under ``_keeps`` that names the older folder. The
+    file ``_complete`` comes last. Readers use the newest complete version, so
+    they see the old files or the new ones, never both, and a job that stops
+    midway changes nothing. Older folders stay in place; those that
+    :meth:`folders` doesn't list are no longer needed.
+
+    Only one job may write at a time."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, order: list[str]):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.base_jobs = base_jobs
-        self.base_skills = base_skills
+        self.schema = schema
+        self.order = order
+
+    def version(self) -> str | None:
+        """Folder of the newest complete version."""
+        names = (n for n in reversed(list_names(self.spark, self.root)) if n.startswith("v="))
+        return next((f"{self.root}/{n}" for n in names if path_exists(self.spark, f"{self.root}/{n}/_complete")), None)
+
+    def folders(self) -> list[str]:
+        """All folders that make up the current version."""
+        own = self.version()
+        if own is None:
+            return []
+        return [own, *(f"{self.root}/{n.replace('@', '/')}" for n in list_names(self.spark, f"{own}/_keeps"))]
+
+    def read(self) -> DataFrame:
+        """All rows. The schema is stated, since a load that inserted nothing
+        leaves no files."""
+        folders = self.folders()
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self._read(folders)
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*folders).select(*self.schema.names)
+
+    def _write(self, rows: DataFrame, path: str, mode: str) -> None:
+        # Brings a month's rows together; Spark splits large months.
+        (rows.select(*self.schema.names).hint("rebalance", "month").sortWithinPartitions("month", *self.order)
+         .write.mode(mode).partitionBy("month").parquet(path))
+
+    def _new_version(self) -> str:
+        return f"{self.root}/v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+    def append(self, rows: DataFrame) -> None:
+        path = self.version() or self._new_version()
+        self._write(rows, path, "append")
+        write_marker(self.spark, f"{path}/_complete")
 
-    # --- versions ----------------------------------------------------------
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        path = self._new_version()
+        self._write(rows, path, "error")
+        write_marker(self.spark, f"{path}/_complete")
 
-    def _versions(self) -> list[str]:
-        names = (n for n in list_names(self.spark, self.root) if n.startswith("v="))
-        return [n for n in names if path_exists(self.spark, f"{self.root}/{n}/_complete")]
+    def files(self) -> DataFrame:
+        """``month, folder, size`` of every data file, by listing them only."""
+        listed = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+        folders = self.folders()
+        if not folders:
+            return self.spark.createDataFrame([], "month string, folder string, size long")
+        return listed.load(folders).select(
+            F.regexp_extract("path", "/(month=[^/]*)/[^/]*$", 1).alias("month"),
+            F.regexp_extract("path", "/(v=[^/]*/month=[^/]*)/[^/]*$", 1).alias("folder"), F.col("length").alias("size"))
+
+    def compact(self, small_file: int = SMALL_FILE) -> dict[str, int]:
+        """Merge the files of every month that has several small ones and return
+        the number of ``files_before`` and ``files_after``.
+
+        Months with one file or with files of ``small_file`` bytes and more on
+        average are taken over as they are, so each row is rewritten only as
+        often as its month grows by a multiple."""
+        months = self.files().groupBy("month").agg(
+            F.count("*").alias("files"), F.avg("size").alias("mean"), F.collect_set("folder").alias("folders")).collect()
+        before = sum(m["files"] for m in months)
+        merge = [m for m in months if m["files"] > 1 and m["mean"] < small_file]
+        if not merge:
+            return {"files_before": before, "files_after": before}
+        path = self._new_version()
+        old = [f"{self.root}/{f}" for m in merge for f in m["folders"]]
+        self._write(self._read(old), path, "error")
+        if self._read([path]).count() != self._read(old).count():
+            raise RuntimeError("rows were appended during the compaction; the table stays as it was")
+        for kept in (f for m in months if m not in merge for f in m["folders"]):
+            write_marker(self.spark, f"{path}/_keeps/{kept.replace('/', '@')}")
+        write_marker(self.spark, f"{path}/_complete")
+        return {"files_before": before, "files_after": self.files().count()}
 
-    def current_path(self) -> str | None:
-        v = self._versions()
-        return f"{self.root}/{v[-1]}" if v else None
 
-    @staticmethod
-    def _new_version() -> str:
-        return f"v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+class PostingStore:
+    def __init__(self, spark: SparkSession, root: str,
+                 base_jobs: DataFrame | None = None, base_skills: DataFrame | None = None):
+        self.spark = spark
+        self.table = MonthlyTable(spark, root, schemas.STORED, ["date_posted"])
+        self.base_jobs = base_jobs
+        self.base_skills = base_skills
 
     # --- reads -------------------------------------------------------------
 
     def loaded(self) -> DataFrame:
         """Rows loaded into this store: ``jobs`` columns, ``skills``, the
         winning row's ``ingest_date`` (when known), ``load_id`` and posting
-        ``month``. A load that inserted nothing leaves no files, so the schema is
-        stated."""
-        path = self.current_path()
-        if path is None:
-            return self.spark.createDataFrame([], schemas.STORED)
-        return self.spark.read.schema(schemas.STORED).parquet(path)
+        ``month``."""
+        return self.table.read()
 
     def jobs(self) -> DataFrame:
         own = self.loaded().select(*schemas.JOB_COLUMNS)
@@ -81,47 +159,34 @@ class PostingStore:
     def month_layout(self) -> DataFrame:
         """``month, postings, files, bytes`` of the current version, read from
         the files as written; a null month holds postings without a date."""
-        path = self.current_path()
-        if path is None:
-            return self.spark.createDataFrame([], "month date, postings long, files long, bytes long")
-        rows = self.spark.read.schema(schemas.STORED).parquet(path)
-        by_file = rows.groupBy("month", F.col("_metadata.file_path").alias("f")).agg(
-            F.max("_metadata.file_size").alias("size"))
-        files = by_file.groupBy("month").agg(F.count("*").alias("files"), F.sum("size").alias("bytes"))
-        ids = rows.groupBy("month").agg(F.count_distinct("job_id").alias("postings"))
+        files = self.table.files().groupBy(F.regexp_extract("month", "=(.*)", 1).try_cast("date").alias("month")).agg(
+            F.count("*").alias("files"), F.sum("size").alias("bytes"))
+        ids = self.loaded().groupBy("month").agg(F.count_distinct("job_id").alias("postings"))
         return ids.join(files, ids["month"].eqNullSafe(files["month"])).select(ids["month"], "postings", "files", "bytes")
 
     # --- writes ------------------------------------------------------------
 
-    def _write(self, rows: DataFrame, path: str, mode: str, load_id: str) -> None:
+    def _stored(self, rows: DataFrame, load_id: str) -> DataFrame:
         day = F.col("ingest_date") if "ingest_date" in rows.columns else F.lit(None).cast("date")
-        (
-            rows.select(*schemas.JOB_COLUMNS, "skills", day.alias("ingest_date"))
-            .withColumn("load_id", F.lit(load_id))
-            .withColumn("month", F.trunc("date_posted", "month"))
-            # Brings a month's rows together; Spark splits large months.
-            .hint("rebalance", "month")
-            .sortWithinPartitions("month", "date_posted")
-            .write.mode(mode).partitionBy("month").parquet(path)
-        )
-        write_marker(self.spark, f"{path}/_complete")
+        return rows.select(*schemas.JOB_COLUMNS, "skills", day.alias("ingest_date"), F.lit(load_id).alias("load_id"),
+                           F.trunc("date_posted", "month").alias("month"))
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> str:
         """Append postings with skills in one commit; returns the load id."""
         load_id = load_id or uuid.uuid4().hex
-        path = self.current_path() or f"{self.root}/{self._new_version()}"
-        self._write(rows, path, "append", load_id)
+        self.table.append(self._stored(rows, load_id))
         return load_id
 
     def replace(self, rows: DataFrame) -> str:
         """Write ``rows`` as a new complete version; the switch happens when
         its write commits. Earlier versions are left in place."""
         load_id = uuid.uuid4().hex
-        self._write(rows, f"{self.root}/{self._new_version()}", "error", load_id)
+        self.table.replace(self._stored(rows, load_id))
         return load_id
 
-    def schema(self):
-        return schemas.STORED
+    def compact(self) -> dict[str, int]:
+        """Merge small files, postings and skills alike (see :meth:`MonthlyTable.compact`)."""
+        return self.table.compact()
 
     def batch(self, load_id: str) -> DataFrame:
         """The rows one load wrote, read back from storage."""

@@ -29,12 +29,12 @@ def posting_store(spark: SparkSession, root: str) -> PostingStore:
 def jobs(spark: SparkSession, root: str) -> DataFrame:
     """Stored postings: the ``jobs`` table and what loads have added since."""
     store = posting_store(spark, root)
-    return store.jobs() if store.current_path() else store.base_jobs
+    return store.jobs() if store.table.version() else store.base_jobs
 
 
 def job_skills(spark: SparkSession, root: str) -> DataFrame:
     store = posting_store(spark, root)
-    return store.job_skills() if store.current_path() else store.base_skills
+    return store.job_skills() if store.table.version() else store.base_skills
 
 
 def postings(spark: SparkSession, root: str) -> DataFrame:

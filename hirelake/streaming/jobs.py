@@ -113,11 +113,12 @@ def load_postings_stream(postings: DataFrame, store: PostingStore, checkpoint: s
 
 
 def inserted_stream(store: PostingStore) -> DataFrame | None:
-    """The store's inserted postings as a stream (None before any insert)."""
-    path = store.current_path()
+    """The store's inserted postings as a stream (None before any insert). It
+    follows appends until the store is rebuilt or compacted."""
+    path = store.table.version()
     if path is None:
         return None
-    return store.spark.readStream.schema(store.schema()).parquet(path)
+    return store.spark.readStream.schema(schemas.STORED).parquet(path)
 
 
 class UpdatedCounts(EpochTable):
