@@ -142,6 +142,11 @@ def flatten_raw_pages(spark: SparkSession, root: str) -> DataFrame:
     return rp.flatten_raw_pages(tables.raw_pages(spark, root))
 
 
+def refetch_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Searches that broke off at a failed page, with the page to resume from."""
+    return rs.refetch_plan(tables.responses(spark, root))
+
+
 def response_status_summary(spark: SparkSession, root: str) -> DataFrame:
     return rs.response_status_summary(tables.responses(spark, root))
 

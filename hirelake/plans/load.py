@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake import schemas
-from hirelake.functions.parse import is_array
+from hirelake.functions.parse import is_array, reads_json, whole_json
 from hirelake.operators.cleaning import clean_landed_postings, clean_postings
+from hirelake.operators.dashboard import daily_trend
+from hirelake.operators.filters import STANDARD, JobFilter
 from hirelake.operators.versions import LANDED_ORDER, first_seen_posting, new_jobs_only
 from hirelake.plans.landed import (
     _WS_SQL,
@@ -28,6 +30,7 @@ from hirelake.plans.landed import (
     _raw_salary_text_sql,
     _salary_sql,
 )
+from hirelake.plans.landing import land_responses, read_landed
 from hirelake.session import scratch_path
 from hirelake.sources import raw_pages as rp
 from hirelake.sources import tables
@@ -95,6 +98,31 @@ def load_postings(spark: SparkSession, root: str, store: PostingStore | None = N
     return store.batch(report.load_id).select(*OUTPUT)
 
 
+@reads_json
+def clean_landed_objects(landed: DataFrame) -> DataFrame:
+    """Clean landed rows that hold their posting as JSON text."""
+    rows = landed.withColumn("e", whole_json(F.col("posting")))
+    return clean_postings(rows.select("ingest_date", "page", "job_id", *rp.fields_for_cleaning(F.col("e"))), keep=["ingest_date", "page"])
+
+
+def daily_refresh(spark: SparkSession, root: str, flt: JobFilter = STANDARD, store: PostingStore | None = None,
+                  landing: str | None = None) -> DataFrame:
+    """Bring the dashboard up to date from captured responses, in one run: land
+    them, load postings not stored yet, and answer the daily trend from the store.
+
+    Returns ``d, jobs, new_jobs``: postings that pass the filter per posting day,
+    and how many of them this run inserted. Landed rows are appended to
+    ``landing``, partitioned by landing day. A second run over the same responses
+    inserts nothing. See :func:`load_postings` for ``store``."""
+    store = store or _store_over(spark, root, "daily_refresh")
+    landing = landing or scratch_path(spark, "refresh-landing")
+    land_responses(tables.responses(spark, root), landing)
+    report = incremental_load(store, clean_landed_objects(read_landed(spark, landing)))
+    # An inserted id is in no other row, so the run's own trend counts the new ones.
+    new = daily_trend(store.batch(report.load_id), flt).withColumnRenamed("jobs", "new_jobs")
+    return daily_trend(store.jobs(), flt).join(new, "d", "left").na.fill(0, ["new_jobs"])
+
+
 def rebuild(store: PostingStore, clean: DataFrame) -> str:
     """Replace the store's table with the winners of all landed rows."""
     winners = first_seen_posting(clean).select(*OUTPUT)

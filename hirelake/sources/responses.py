@@ -87,6 +87,46 @@ def ingest_responses(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFr
     )
 
 
+def _is_empty_answer(status: Column, v: Column, data: Column) -> Column:
+    """A successful JSON object whose ``data`` is absent, null or an empty array."""
+    items = F.try_variant_get(data, "$", "array<variant>")
+    return F.coalesce(_ok(status) & is_object(v) & (
+        data.isNull() | (F.schema_of_variant(data) == "VOID") | (is_array(data) & (F.size(items) == 0))), F.lit(False))
+
+
+@reads_json
+def refetch_plan(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Searches that broke off at a failed page, and where to resume them.
+
+    A run resumes at its first page that is not good. It broke off there if that
+    page or a later one was requested, and no answer to it was an empty one, which
+    would be the regular end. Per such run: ``query, day, resume_page``, the
+    page's different captures (``attempts``) with the latest one's status, and
+    ``lost_pages``, the good pages behind it that landing leaves out.
+
+    Captures are reduced to a few figures per page before a run's pages, at most
+    ``max_pages``, come together."""
+    v, data = _data(F.col("body"))
+    good = F.coalesce(_ok(F.col("status")) & is_object(v) & is_array(data)
+                      & (F.size(F.try_variant_get(data, "$", "array<variant>")) > 0), F.lit(False))
+    captures = responses.where(F.col("page").between(1, max_pages)).select(
+        "query", utc_day(F.col("fetched_at")).alias("day"), "page", "status", "fetched_at", F.sha2("body", 256).alias("body"),
+        good.alias("good"), _is_empty_answer(F.col("status"), v, data).alias("empty")).distinct()
+    pages = captures.groupBy("query", "day", "page").agg(
+        F.count("*").alias("attempts"), F.max(F.struct("fetched_at", "status"))["status"].alias("last_status"),
+        F.max("good").alias("good"), F.max("empty").alias("empty"))
+    runs = pages.groupBy("query", "day").agg(F.collect_list(F.struct("page", "attempts", "last_status", "good", "empty")).alias("pages"))
+    is_good = F.transform(F.filter("pages", lambda p: p["good"]), lambda p: p["page"])
+    resume = F.array_min(F.array_except(F.sequence(F.lit(1), F.lit(max_pages + 1)), is_good))
+    there = F.try_element_at(F.filter("pages", lambda p: p["page"] == F.col("resume_page")), F.lit(1))
+    return runs.withColumn("resume_page", resume).withColumn("there", there).where(
+        (F.col("resume_page") <= max_pages) & F.exists("pages", lambda p: p["page"] >= F.col("resume_page"))
+        & ~F.coalesce("there.empty", F.lit(False))
+    ).select(
+        "query", "day", "resume_page", F.coalesce("there.attempts", F.lit(0)).alias("attempts"), "there.last_status",
+        F.size(F.filter("pages", lambda p: p["good"] & (p["page"] > F.col("resume_page")))).cast("long").alias("lost_pages"))
+
+
 @reads_json
 def response_status_summary(responses: DataFrame) -> DataFrame:
     """Per (query, UTC day): requests, 2xx, 429, other failures, empty and
@@ -94,9 +134,7 @@ def response_status_summary(responses: DataFrame) -> DataFrame:
     v, data = _data(F.col("body"))
     ok = _ok(F.col("status"))
     arr = F.try_variant_get(data, "$", "array<variant>")
-    empty = ok & is_object(v) & (
-        data.isNull() | (F.schema_of_variant(data) == "VOID") | (is_array(data) & (F.size(arr) == 0))
-    )
+    empty = _is_empty_answer(F.col("status"), v, data)
     return (
         responses.select(
             "query", utc_day(F.col("fetched_at")).alias("day"), ok.alias("_ok"),
