@@ -20,7 +20,7 @@ import inspect
 import sys
 
 from hirelake.operators.filters import STANDARD, JobFilter
-from hirelake.plans import dashboard, export, landed, landing, load, sql
+from hirelake.plans import dashboard, dump, export, landed, landing, load, sql
 from hirelake.sources import tables
 
 JOBS = {
@@ -57,12 +57,19 @@ JOBS = {
     "posting_history": landed.posting_history,
     "vacancies_by_day": landed.vacancies_by_day,
     "yearly_pay_by_title": landed.yearly_pay_by_title,
+    "open_vacancies_by_day": landed.open_vacancies_by_day,
+    "normalize_pay": landed.normalize_pay,
     "export_to_database": export.export_to_database,
+    "database_dump": dump.database_dump,
+    "daily_refresh": load.daily_refresh,
+    "rolling_distinct_counts": dashboard.rolling_distinct_counts,
+    "posting_forecast": dashboard.posting_forecast,
     # file and response health
     "list_raw_files": landed.list_raw_files,
     "landing_file_health": landed.landing_file_health,
     "profile_raw_fields": landed.profile_raw_fields,
     "response_status_summary": landed.response_status_summary,
+    "refetch_plan": landed.refetch_plan,
     "ingest_day_summary": landed.ingest_day_summary,
     "unsalaried_share_by_day": landed.unsalaried_share_by_day,
 }

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.categories import DEFINITIONS
 from hirelake.operators import dashboard as dash
-from hirelake.operators import quality, skills
+from hirelake.operators import distinct_counts, forecast, quality, skills
 from hirelake.operators.filters import NO_FILTER, STANDARD, JobFilter
+from hirelake.session import scratch_path
 from hirelake.sources import tables
 
 
@@ -75,6 +76,18 @@ def company_category_mix(spark: SparkSession, root: str) -> DataFrame:
     return skills.company_category_mix(tables.jobs(spark, root), tables.job_skills(spark, root))
 
 
+def posting_forecast(spark: SparkSession, root: str, weeks: int = 4) -> DataFrame:
+    """Expected new postings per skill category in the coming weeks."""
+    return forecast.forecast(forecast.category_days(tables.jobs(spark, root), tables.job_skills(spark, root)), weeks)
+
+
+def rolling_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct postings, companies and locations of every day and the 30 before it."""
+    summaries = distinct_counts.DailySummaries(spark, scratch_path(spark, "daily-summaries"))
+    summaries.add(tables.jobs(spark, root), 0)
+    return summaries.rolling()
+
+
 def dq_job_counts(spark: SparkSession, root: str) -> DataFrame:
     return quality.dq_job_counts(tables.jobs(spark, root))
 

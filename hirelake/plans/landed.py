@@ -114,6 +114,16 @@ def vacancies_by_day(spark: SparkSession, root: str) -> DataFrame:
     return history.vacancies_by_day(tables.postings(spark, root))
 
 
+def open_vacancies_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Real vacancies open, opened and last seen on each day."""
+    return history.open_vacancies_by_day(tables.postings(spark, root))
+
+
+def normalize_pay(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed offer on yearly pay."""
+    return history.normalize_pay(tables.postings(spark, root))
+
+
 def yearly_pay_by_title(spark: SparkSession, root: str) -> DataFrame:
     return history.yearly_pay_by_title(tables.postings(spark, root))
 

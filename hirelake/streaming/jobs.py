@@ -22,7 +22,6 @@ is always accepted and counted under its (old) day.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +34,9 @@ from hirelake.operators.cleaning import clean_landed_postings, clean_postings, q
 from hirelake.operators.filters import JobFilter
 from hirelake.operators.versions import LANDED_ORDER
 from hirelake.plans.load import incremental_load
-from hirelake.session import list_names, write_marker
 from hirelake.sources import raw_pages as rp
 from hirelake.sources import responses as rs
+from hirelake.sources.epochs import EpochTable
 from hirelake.sources.store import PostingStore
 
 
@@ -61,40 +60,6 @@ def run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-class EpochTable:
-    """A table written one micro-batch (epoch) at a time, each batch once.
-
-    Every attempt at a batch writes its own folder and, once that is whole,
-    adds an empty file with its name under ``_commits``. A replayed epoch that
-    committed is skipped, and readers take one committed attempt per epoch, so
-    files that a failed attempt left behind are never read."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _committed(self) -> dict[str, str]:
-        """Folder of each committed epoch, by the epoch's name."""
-        names = list_names(self.spark, f"{self.root}/_commits")
-        return {n.split("-")[0]: f"{self.root}/epoch={n.replace('-', '/attempt=')}" for n in reversed(names)}
-
-    def write(self, df: DataFrame, epoch: int, by: tuple[str, ...] = ()) -> None:
-        name = f"{epoch:012d}"
-        if name in self._committed():
-            return
-        attempt = f"a{uuid.uuid4().hex}"
-        df.write.partitionBy(*by).parquet(f"{self.root}/epoch={name}/attempt={attempt}")
-        write_marker(self.spark, f"{self.root}/_commits/{name}-{attempt}")
-
-    def rows(self, schema: T.StructType) -> DataFrame:
-        """All committed rows with their ``epoch``."""
-        full = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
-        folders = list(self._committed().values())
-        if not folders:
-            return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).option("basePath", self.root).parquet(*folders).select(full.names)
-
-
 # --- loading ----------------------------------------------------------------
 
 
