@@ -31,25 +31,26 @@ def _ok(status: Column) -> Column:
 
 
 @reads_json
-def good_pages(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """The winning good response of each (run, page) within ``max_pages``:
-    status 2xx, a JSON-object body and a non-empty ``data`` array; the latest
-    fetch wins, then the greater body text. Identical captures need no
-    de-duplication (they cannot change which page is good or which capture
-    wins), so bodies are never shuffled whole: the winner is a partial
-    ``max`` per (run, page), taken map-side first."""
+def good_captures(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """``ingest_date, query, page, fetched_at, body`` of every good response
+    within ``max_pages``: status 2xx, a JSON-object body and a non-empty ``data``
+    array. A projection and a filter, the same on a batch and a stream."""
     v, data = _data(F.col("body"))
-    good = (
+    return (
         responses.where(F.col("page").between(1, max_pages))
-        .select(
-            utc_day(F.col("fetched_at")).alias("ingest_date"), "query", "page", "status",
-            "fetched_at", "body",
-        )
         .where(_ok(F.col("status")) & is_object(v) & is_array(data)
                & (F.size(F.try_variant_get(data, "$", "array<variant>")) > 0))
+        .select(utc_day(F.col("fetched_at")).alias("ingest_date"), "query", "page", "fetched_at", "body")
     )
+
+
+def good_pages(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """The winning good response of each (run, page): the latest fetch, then the
+    greater body text. Identical captures need no de-duplication (they cannot
+    change which page is good or which capture wins), so bodies are never shuffled
+    whole: the winner is a partial ``max`` per (run, page), taken map-side first."""
     best = F.max(F.struct("fetched_at", "body")).alias("_b")
-    return good.groupBy("ingest_date", "query", "page").agg(best) \
+    return good_captures(responses, max_pages).groupBy("ingest_date", "query", "page").agg(best) \
         .select("ingest_date", "query", "page", F.col("_b.body").alias("body"))
 
 
@@ -75,10 +76,10 @@ def unwrap_responses(pages: DataFrame) -> DataFrame:
     return pages.select(*keep, F.posexplode(data).alias("position", "p"))
 
 
-def ingest_responses(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """Landed posting rows of the kept pages: ``ingest_date, query, page,
-    position, job_id, posting`` (the posting as JSON text, all members kept)."""
-    rows = unwrap_responses(pages_until_empty(responses, max_pages))
+def landed_postings(pages: DataFrame) -> DataFrame:
+    """Landed posting rows of kept pages: ``ingest_date, query, page, position,
+    job_id, posting`` (the posting as JSON text, all members kept)."""
+    rows = unwrap_responses(pages)
     jid = member(F.col("p"), "$.job_id")
     return rows.select(
         "ingest_date", "query", "page", F.col("position").cast("int").alias("position"),
@@ -87,6 +88,11 @@ def ingest_responses(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFr
     )
 
 
+def ingest_responses(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Landed posting rows of every run's kept pages."""
+    return landed_postings(pages_until_empty(responses, max_pages))
+
+
 def _is_empty_answer(status: Column, v: Column, data: Column) -> Column:
     """A successful JSON object whose ``data`` is absent, null or an empty array."""
     items = F.try_variant_get(data, "$", "array<variant>")

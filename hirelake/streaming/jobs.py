@@ -11,8 +11,8 @@ replayed after a failure leaves the same tables:
 * file sinks (quarantine, alerts) are exactly-once through their own log;
 * running counts append each epoch's changed totals, once (see
   :class:`EpochTable`); the latest epoch per key wins;
-* response landing writes the days a batch touched under that batch's own
-  epoch, once; readers take each day from its latest epoch.
+* response landing (:mod:`hirelake.streaming.search_runs`) adds the pages a
+  batch completes, once; readers take each page's latest version.
 
 Nothing is ever deleted or overwritten.
 
@@ -35,7 +35,6 @@ from hirelake.operators.filters import JobFilter
 from hirelake.operators.versions import LANDED_ORDER
 from hirelake.plans.load import incremental_load
 from hirelake.sources import raw_pages as rp
-from hirelake.sources import responses as rs
 from hirelake.sources.epochs import EpochTable
 from hirelake.sources.store import PostingStore
 
@@ -208,38 +207,3 @@ def raw_pages_stream(files: DataFrame, store: PostingStore, report: str, checkpo
         EpochTable(batch.sparkSession, report).write(stats, epoch)
 
     return _start(files, checkpoint, each, available_now=available_now)
-
-
-# --- responses ----------------------------------------------------------------------
-
-
-def responses_stream(responses: DataFrame, log: str, landing: str, checkpoint: str,
-                     max_pages: int = rs.MAX_PAGES, available_now: bool = True) -> StreamingQuery:
-    """Land postings from captured responses as they arrive.
-
-    A run's kept pages can change while its day is still being fetched (a
-    retried page turns good), so each batch appends its captures to a log
-    partitioned by UTC day, recomputes the runs of the days it touched from
-    the log, and writes those days' landed rows under its own epoch.
-    :func:`read_stream_landing` takes each day from its latest epoch. Identical
-    captures count once and a committed epoch is never written twice, so a
-    replayed batch changes nothing; nothing is deleted."""
-    captures, landed_days = (EpochTable(responses.sparkSession, path) for path in (log, landing))
-
-    def each(batch: DataFrame, epoch: int) -> None:
-        captured = batch.withColumn("day", rs.utc_day(F.col("fetched_at")))
-        captures.write(captured, epoch, by=("day",))
-        # The batch's days as literals, so the scan opens only their partitions.
-        days = [r["day"] for r in captured.select("day").distinct().collect()]
-        touched = captures.rows(captured.schema).where(F.col("day").isin(days)).drop("day", "epoch")
-        landed_days.write(rs.ingest_responses(touched, max_pages), epoch, by=("ingest_date",))
-
-    return _start(responses, checkpoint, each, available_now=available_now)
-
-
-def read_stream_landing(spark: SparkSession, landing: str) -> DataFrame:
-    """Landed rows of the response stream: each landing day from the latest
-    epoch that wrote it."""
-    rows = EpochTable(spark, landing).rows(schemas.LANDED)
-    latest = rows.groupBy("ingest_date").agg(F.max("epoch").alias("epoch"))
-    return rows.join(latest, ["ingest_date", "epoch"], "left_semi").drop("epoch")
