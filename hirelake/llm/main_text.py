@@ -5,6 +5,10 @@ it, discounted by the share of its text that is links. The element with the
 most points is the article's container; what stands beside it is kept with it
 unless most of it is links. Menus, adverts, forms, notices and reader comments inside are left out by
 tag, role and name, except where such an element is wrapped around the article.
+
+Inside an article names prove less: headings get ids from their words, code and
+search results mark single words. A block there is left out for its class only if
+the class says nothing else, for any other name only if most of its text is links.
 """
 
 from __future__ import annotations
@@ -41,6 +45,10 @@ DROPPED_NAMES = frozenset(
 LENGTHY = frozenset("nav aside footer dialog menu".split())
 LENGTHY_NAMES = frozenset(
     "comment comments disqus respond cookie cookies consent gdpr related recommended recommendations footer".split())
+# Words that say nothing about what an element holds.
+NEUTRAL_NAMES = frozenset(
+    "area bar block body bottom box buttons container content form holder icons inner item items left links list module "
+    "outer panel right row section slot thread top unit widget wrap wrapper".split())
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as ``has-sidebar`` describe the page, not the element.
 STATE = re.compile(r"(?:no|has|with|without|is)[-_]")
@@ -48,20 +56,22 @@ STATE = re.compile(r"(?:no|has|with|without|is)[-_]")
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
 ARTICLE = frozenset(("article", "main"))
+HEADINGS = frozenset(f"h{n}" for n in range(1, 7))
 # Levels that a block's points climb, and the share that arrives at each.
 SHARES = (1.0, 0.5, 0.25, 0.125, 0.0625)
 
 
 class Element:
-    __slots__ = ("tag", "parent", "silent", "marked", "lengthy", "dropped", "main", "letters", "points", "in_article")
+    __slots__ = ("tag", "parent", "silent", "marked", "doubtful", "lengthy", "dropped", "main", "letters", "linked",
+                 "points", "in_article")
 
     def __init__(self, tag: str, parent: Element | None):
         self.tag, self.parent = tag, parent
         self.silent = tag in SILENT or (parent is not None and parent.silent)
         self.in_article = tag in ARTICLE or (parent is not None and parent.in_article)
-        # Marked as boilerplate, and as boilerplate of a lengthy kind.
-        self.marked = self.lengthy = self.dropped = self.main = False
-        self.letters = 0  # of text that is not linked
+        # Marked as boilerplate, marked if it is mostly links, and boilerplate of a lengthy kind.
+        self.marked = self.doubtful = self.lengthy = self.dropped = self.main = False
+        self.letters = self.linked = 0  # of text outside and inside links
         self.points = 0.0
 
 
@@ -89,11 +99,28 @@ class PageTree(HTMLParser):
                     or "display:none" in (a.get("style") or "").replace(" ", "").lower())
         e.lengthy = e.tag in LENGTHY
         if self.use_names and e.tag not in ("html", "body", "main"):
-            names = f"{a.get('class') or ''} {a.get('id') or ''}".split()
-            words = {w.lower() for n in names if not STATE.match(n) for w in NAME_WORDS.findall(n)}
-            words &= {"comment", "comments"} if e.tag == "article" else DROPPED_NAMES
-            e.marked = e.marked or bool(words)
-            e.lengthy = e.lengthy or bool(words & LENGTHY_NAMES)
+            self._mark_by_name(e, (a.get("class") or "").split(), (a.get("id") or "").split())
+
+    def _mark_by_name(self, e: Element, classes: list[str], ids: list[str]) -> None:
+        words = lambda names: [{w.lower() for w in NAME_WORDS.findall(n)} for n in names if not STATE.match(n)]
+        known = {"comment", "comments"} if e.tag == "article" else DROPPED_NAMES
+        found = set().union(*words(classes + ids)) & known
+        if not found or e.tag in INLINE or e.tag in HEADINGS:
+            return
+        if e.parent.in_article:
+            plain = words(classes) + [w for w in words(ids) if w & LENGTHY_NAMES - {"related"}]
+            found = set().union(*(w & known for w in plain if w <= known | NEUTRAL_NAMES))
+        e.marked = e.marked or bool(found)
+        e.doubtful = not e.marked
+        e.lengthy = e.lengthy or bool(found & LENGTHY_NAMES)
+
+    def _settle_doubtful(self) -> None:
+        """Mark the doubtful elements that hold more linked than other text."""
+        plain, linked = ({e: getattr(e, c) for e in self.elements} for c in ("letters", "linked"))
+        for e in reversed(self.elements[1:]):
+            plain[e.parent] += plain[e]
+            linked[e.parent] += linked[e]
+            e.marked = e.marked or e.doubtful and linked[e] > plain[e]
 
     def _unmark_wrappers(self) -> None:
         """Elements around the article are no boilerplate, whatever their tag or
@@ -126,6 +153,8 @@ class PageTree(HTMLParser):
 
     def blocks(self) -> list[tuple[Element, str, float]]:
         """The text blocks outside boilerplate: element, text and share of links."""
+        if any(e.doubtful for e in self.elements):
+            self._settle_doubtful()
         if any(e.marked for e in self.elements):
             self._unmark_wrappers()
             for e in self.elements[1:]:
@@ -196,7 +225,9 @@ class PageTree(HTMLParser):
         if not e.silent:
             linked = self.count["a"] > 0
             self.parts.append((e, data, linked))
-            if not linked:
+            if linked:
+                e.linked += len(data.strip())
+            else:
                 e.letters += len(data.strip())
 
 
@@ -218,18 +249,20 @@ def _article(tree: PageTree, blocks: list[tuple[Element, str, float]]) -> list[s
     while e is not None:
         outer = e if e.tag in ARTICLE else outer
         e = e.parent
+    length, linked = Counter(), Counter()
+    for e, text, links in blocks:
+        length[e] += len(text)
+        linked[e] += len(text) * links
+    for e in reversed(tree.elements[1:]):
+        length[e.parent] += length[e]
+        linked[e.parent] += linked[e]
     if outer is not None:
-        kept, around = {outer}, outer.parent
+        around = outer.parent
+        # So do other articles, as of a page in several parts.
+        kept = {outer} | {e for e in tree.elements if e.tag == "article" and e.parent is around and 2 * linked[e] <= length[e]}
         # Paragraphs and headings beside the article belong to it as well.
         beside = lambda e, links: e.parent is around and e.tag in ("p", "h1", "h2", "h3") and links < 0.25
     else:
-        length, linked = Counter(), Counter()
-        for e, text, links in blocks:
-            length[e] += len(text)
-            linked[e] += len(text) * links
-        for e in reversed(tree.elements[1:]):
-            length[e.parent] += length[e]
-            linked[e.parent] += linked[e]
         while best.parent is not None and length[best.parent] == length[best]:
             best = best.parent  # nothing else in there
         around = best.parent

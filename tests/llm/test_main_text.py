@@ -52,6 +52,25 @@ def test_short_sections_beside_a_long_one_are_kept(part):
     assert main_text(page) == "\n".join(["First", "Short.", *[LONG] * 12, "Last", "loose end"])
 
 
+@pytest.mark.parametrize("part, text", [
+    ('<h2 id="related-work">Related</h2><h3 id="navigation">Ways</h3>', "Related\nWays"),
+    ('<section id="related-work"><h2>Others</h2><p>They, too, did this.</p></section>', "Others\nThey, too, did this."),
+    ('<section id="search"><p>Look, here, for it.</p></section>', "Look, here, for it."),
+    ('<pre>x = 1 <span class="hljs-comment"># set x</span></pre>', "x = 1 # set x"),
+    ('<p>The <span class="search-term">whale</span> sings.</p>', "The whale sings."),
+    ('<div class="ad">Buy, now.</div><div class="ad-slot">Buy.</div><div class="newsletter signup-box">Join.</div>', ""),
+    ('<div class="related-posts"><a href=/1>One, more</a> <a href=/2>Another</a></div><nav>Up</nav>', ""),
+    ('<div id="comments"><p>I, for one, disagree.</p></div><div class="comment-list"><p>So, do, I.</p></div>', ""),
+])
+def test_names_inside_the_article_prove_less(part, text):
+    assert main_text(AROUND % f"<article><p>{LONG}</p>{part}<p>{LONG}</p></article>") == "\n".join(filter(None, [LONG, text, LONG]))
+
+
+def test_articles_side_by_side_are_kept():
+    page = f"<div><article><p>{LONG}</p><p>{LONG}</p></article><article><p>Second part.</p></article><article><a href=/3>More</a></article></div>"
+    assert main_text(AROUND % page) == f"{LONG}\n{LONG}\nSecond part."
+
+
 @pytest.mark.parametrize("html, text", [
     ("", ""), ("just text", "just text"), ("<p>open", "open"), ("<script>x", ""), ("</p></div>a", "a"),
     ("<div class=sidebar><p>all there is</p></div>", "all there is"), ("a &lt;b&gt; &unknown; c", "a <b> &unknown; c")])
