@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.functions.categories import DEFINITIONS
+from hirelake.functions.categories import BREAKDOWN_RULES, DEFINITIONS, OTHER, OVERVIEW_RULES
 from hirelake.operators import dashboard as dash
 from hirelake.operators import distinct_counts, forecast, quality, skills
 from hirelake.operators.filters import NO_FILTER, STANDARD, JobFilter
@@ -168,16 +168,13 @@ FROM ({JOB_LISTING_SQL})
 
 _SCRUB_SQL = "lower(regexp_replace(skill, '[^a-z0-9+#. /-]', ' ', 'g'))"
 
-_OVERVIEW_CASE_SQL = """CASE
-  WHEN s ~ '.*(python|pandas|numpy|sklearn).*' THEN 'Programming'
-  WHEN s ~ '.*(sql|postgres|mysql|snowflake).*' THEN 'Databases'
-  WHEN s ~ '.*(tableau|excel|power bi).*' THEN 'BI and viz'
-  WHEN s ~ '.*(aws|azure|gcp).*' THEN 'Cloud'
-  WHEN s ~ '.*(spark|airflow|kubernetes|docker|hadoop).*' THEN 'Data platform'
-  WHEN s ~ '.*(nlp|machine learning|deep learning).*' THEN 'ML and AI'
-  ELSE 'Other' END"""
+def _category_sql(skill: str, rules: list[tuple[str, list[str]]]) -> str:
+    """The first category one of whose terms occurs in a skill."""
+    found = " ".join(f"WHEN regexp_matches({skill}, '{'|'.join(terms)}') THEN '{name}'" for name, terms in rules)
+    return f"CASE {found} ELSE '{OTHER}' END"
 
-_BREAKDOWN_CASE_SQL = _OVERVIEW_CASE_SQL.replace("power bi", "power ?bi")
+
+_OVERVIEW_CASE_SQL = _category_sql("s", OVERVIEW_RULES)
 
 SKILL_CATEGORIES_SQL = f"""
 WITH f AS (SELECT DISTINCT job_id FROM jobs WHERE {STANDARD_WHERE_SQL}),
@@ -186,31 +183,22 @@ SELECT {_OVERVIEW_CASE_SQL} AS cat, count(DISTINCT job_id)::BIGINT AS c
 FROM b GROUP BY 1 ORDER BY c DESC, cat
 """
 
-_BREAKDOWN_ROWS_SQL = f"""
-f AS (SELECT DISTINCT job_id FROM jobs WHERE {STANDARD_WHERE_SQL}),
-c1 AS (SELECT s.job_id, trim(regexp_replace({_SCRUB_SQL}, '\\s+', ' ', 'g')) AS s
-       FROM job_skills s JOIN f USING (job_id)),
-k AS (SELECT job_id, s FROM c1
-      WHERE s <> '' AND len(string_split(s, ' ')) BETWEEN 1 AND 4 AND length(s) BETWEEN 2 AND 50
-        AND NOT regexp_matches(s, 'clearance|drug|background|screen|communication|writing|years|degree')),
-r AS (SELECT job_id, s AS skill, {_BREAKDOWN_CASE_SQL} AS cat FROM k)
+# One row per category and listed skill of passing postings: how often it is stored, and where.
+CATEGORY_SKILL_ITEMS_SQL = f"""
+SELECT {_category_sql('skill', BREAKDOWN_RULES)} AS cat, skill, count(*)::BIGINT AS c, list(DISTINCT job_id) AS ids
+FROM (SELECT job_id, trim(regexp_replace({_SCRUB_SQL}, '\\s+', ' ', 'g')) AS skill FROM job_skills)
+WHERE job_id IN (SELECT job_id FROM jobs WHERE {STANDARD_WHERE_SQL})
+  AND length(skill) BETWEEN 2 AND 50 AND length(skill) - length(replace(skill, ' ', '')) < 4
+  AND NOT regexp_matches(skill, '{'|'.join(skills.STOP_TERMS)}')
+GROUP BY ALL
 """
 
-CATEGORY_SKILL_COUNTS_SQL = f"""
-WITH {_BREAKDOWN_ROWS_SQL}
-SELECT cat, skill, count(*)::BIGINT AS c FROM r GROUP BY 1, 2
-"""
+CATEGORY_SKILL_COUNTS_SQL = f"SELECT cat, skill, c FROM ({CATEGORY_SKILL_ITEMS_SQL})"
 
 CATEGORY_BREAKDOWN_SQL = f"""
-WITH {_BREAKDOWN_ROWS_SQL},
-sc AS (SELECT cat, skill, count(*) AS c FROM r GROUP BY 1, 2),
-l AS (SELECT cat, string_agg(skill || ' (' || c || ')', ', ' ORDER BY c DESC, skill) AS included_skills
-      FROM sc GROUP BY cat),
-n AS (SELECT cat, count(DISTINCT job_id)::BIGINT AS postings, count(*)::BIGINT AS occurrences
-      FROM r GROUP BY cat)
-SELECT n.cat, postings, occurrences, coalesce(included_skills, '') AS included_skills
-FROM n LEFT JOIN l USING (cat)
-ORDER BY postings DESC, occurrences DESC, cat
+SELECT cat, len(list_distinct(flatten(list(ids))))::BIGINT AS postings, sum(c)::BIGINT AS occurrences,
+       string_agg(format('{{}} ({{}})', skill, c), ', ' ORDER BY c DESC, skill) AS included_skills
+FROM ({CATEGORY_SKILL_ITEMS_SQL}) GROUP BY cat ORDER BY 2 DESC, 3 DESC, 1
 """
 
 DQ_JOB_COUNTS_SQL = "SELECT count(*)::BIGINT AS jobs, count(DISTINCT job_id)::BIGINT AS distinct_jobs FROM jobs"
