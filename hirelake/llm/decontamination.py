@@ -39,7 +39,7 @@ UNSPACED = (
 WORD = re.compile(rf"[^\W_{UNSPACED}]+|(?!\W)[{UNSPACED}]")
 # Edits allowed per word of an item, and words an item needs to count as evidence.
 EDIT_SHARE = 0.2
-MIN_WORDS = 5
+MIN_WORDS = 3
 RECALL = 0.99
 SAMPLED = 2
 MOST_REPEATS = 128
@@ -284,8 +284,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     document holds, with the edits and character span of its closest copy.
 
     Case, punctuation and white space do not count. In scripts without spaces
-    each character is a word. Items of fewer than five words, null and empty texts are never reported. Repeated rows are reported
-    each time; other columns are ignored. An empty benchmark finds nothing."""
+    each character is a word. Items of three or four words are found as exact
+    copies only. One or two words are no evidence: such items, null and empty
+    texts are never reported. Repeated rows are reported each time; other columns
+    are ignored. An empty benchmark finds nothing."""
     empty = docs.sparkSession.createDataFrame([], "item_id long, edits int, start int, end int")
     result = docs.select("doc_id").limit(0).join(empty)
     for index in benchmark_blocks(benchmark):

@@ -86,14 +86,15 @@ def test_leaks_are_found_with_edits_and_clean_texts_are_not(spark):
         around = [" ".join(word() for _ in range(50)) for _ in range(2)]
         docs += [(2 * n, f"{around[0]} {', '.join(w).upper()}. {around[1]}", 0), (2 * n + 1, " ".join(around), 0)]
         want.add((2 * n, i))
-    docs += [(100, None, 0), (101, "", 0), (102, "a few words", 0)]
+    docs += [(100, None, 0), (101, "", 0), (102, "Just a few, words here", 0), (103, "just a few other words", 0)]
+    want.add((102, 99))  # short, but an exact copy
     table = spark.createDataFrame(docs, "doc_id long, text string, item_id int")
-    benchmark = spark.createDataFrame([*items, (98, None), (99, "a few words")], "item_id long, text string")
+    benchmark = spark.createDataFrame([*items, (97, "a few"), (98, None), (99, "a few words")], "item_id long, text string")
     found = decontamination.find_leaks(table, benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == want
     texts = {d: t for d, t, _ in docs}
     for r in found:
-        assert r.edits > 0 and texts[r.doc_id][r.start:r.end].strip()
+        assert (r.edits > 0) == (r.item_id != 99) and texts[r.doc_id][r.start:r.end].strip()
     kept = decontamination.drop_leaking(table, benchmark)
     assert kept.columns == table.columns and {r.doc_id for r in kept.collect()} == {d for d, _, _ in docs} - {d for d, _ in want}
     assert decontamination.find_leaks(table, benchmark.limit(0)).count() == 0
