@@ -57,6 +57,8 @@ JOBS = {
     "posting_history": landed.posting_history,
     "vacancies_by_day": landed.vacancies_by_day,
     "yearly_pay_by_title": landed.yearly_pay_by_title,
+    "skill_bundles": landed.skill_bundles,
+    "skill_pay_gap": landed.skill_pay_gap,
     "open_vacancies_by_day": landed.open_vacancies_by_day,
     "normalize_pay": landed.normalize_pay,
     "export_to_database": export.export_to_database,

@@ -13,29 +13,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.text import clean_skill, name_key, normalize_title
 from hirelake.operators.filters import JobFilter
 from hirelake.operators.quality import PLACEHOLDER_SKILL
-
-
-def exact_median_by(values: DataFrame, group: str, value: str) -> DataFrame:
-    """Exact median of ``value`` per ``group`` without gathering a group's
-    rows in one task: values are first reduced to (group, value, count),
-    then a running count over the distinct values finds the middle ones.
-    Returns ``group, n, median`` (median as DECIMAL(22,7) for decimals)."""
-    counted = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_k"))
-    w = Window.partitionBy(group).orderBy(value)
-    run = counted.select(
-        group, value, "_k",
-        F.sum("_k").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_upto"),
-        F.sum("_k").over(Window.partitionBy(group)).alias("_n"),
-    )
-    lo_pos = F.floor((F.col("_n") + 1) / 2)   # 1-based position of the lower middle
-    hi_pos = F.floor(F.col("_n") / 2) + 1     # 1-based position of the upper middle
-    start = F.col("_upto") - F.col("_k") + 1
-    lo = F.min(F.when((start <= lo_pos) & (F.col("_upto") >= lo_pos), F.col(value)))
-    hi = F.min(F.when((start <= hi_pos) & (F.col("_upto") >= hi_pos), F.col(value)))
-    return run.groupBy(group).agg(
-        F.first("_n").alias("n"),
-        ((lo + hi) / F.lit(2)).cast("decimal(22,7)").alias("median"),
-    )
+from hirelake.operators.ranks import medians
 
 
 def location_salary_stats(jobs: DataFrame, min_postings: int = 10) -> DataFrame:
@@ -46,7 +24,7 @@ def location_salary_stats(jobs: DataFrame, min_postings: int = 10) -> DataFrame:
         jobs.where(F.col("job_id").isNotNull())
         .groupBy("job_id")
         .agg(F.min(F.struct("avg_salary", "location")).alias("_r"))
-        .select(F.col("_r.location").alias("location"), F.col("_r.avg_salary").alias("avg_salary"))
+        .select("job_id", F.col("_r.location").alias("location"), F.col("_r.avg_salary").alias("avg_salary"))
     )
     # A null location is its own group; a struct key keeps it joinable.
     keyed = per_id.withColumn("_loc", F.struct("location"))
@@ -55,7 +33,8 @@ def location_salary_stats(jobs: DataFrame, min_postings: int = 10) -> DataFrame:
         F.min("avg_salary").alias("min_salary"),
         F.max("avg_salary").alias("max_salary"),
     ).where(F.col("postings") >= min_postings)
-    med = exact_median_by(keyed.join(stats.select("_loc"), "_loc", "left_semi"), "_loc", "avg_salary")
+    med = medians(keyed.join(stats.select("_loc"), "_loc", "left_semi"), ["_loc"], "avg_salary", "job_id") \
+        .select("_loc", F.col("median").cast("decimal(22,7)").alias("median"))
     return (
         stats.join(med, "_loc")
         .select(F.col("_loc.location").alias("location"), "postings",

@@ -52,7 +52,12 @@ def near_duplicate_links(postings: DataFrame) -> DataFrame:
     compared by exact prefix filtering: two sets reaching the threshold must
     share one of the first ``n - ceil(0.9 n) + 1`` words of each in a fixed
     order. Candidates share such a word within a block and pass the size filter;
-    each is then verified on the full word sets. Returns ``a, b`` (a < b), whose
+    each is then verified on the full word sets.
+
+    Each set is first compared only with the least set under each of its words.
+    Sets found similar to the same one are in one group already, so descriptions that
+    differ in a reference number cost one link each; only sets of different groups
+    are compared after that. Returns ``a, b`` (a < b), whose
     connected components are the groups; not every similar pair is listed."""
     base = (
         postings.where(F.col("job_id").isNotNull() & F.col("job_description").isNotNull())
@@ -96,22 +101,28 @@ def near_duplicate_links(postings: DataFrame) -> DataFrame:
     prefix_len = F.col("n") - F.floor((F.col("n") * JACCARD_NUM + (JACCARD_DEN - 1)) / JACCARD_DEN) + 1
     ordered = F.array_sort(F.transform("words", lambda w: F.struct(F.xxhash64(w).alias("h"), w.alias("w"))))
     prefixes = sets.select("sid", "t", "c", "l", "n", F.explode(F.slice(ordered, F.lit(1), prefix_len.cast("int"))["w"]).alias("w"))
-    a, b = prefixes.alias("a"), prefixes.alias("b")
-    cand = (
-        a.join(b, ["t", "c", "l", "w"])
-        .where((F.col("a.sid") < F.col("b.sid"))
-               & (F.col("a.n") * JACCARD_NUM <= F.col("b.n") * JACCARD_DEN)
-               & (F.col("b.n") * JACCARD_NUM <= F.col("a.n") * JACCARD_DEN))
-        .select(F.col("a.sid").alias("sa"), F.col("b.sid").alias("sb"))
-        .distinct()
-    )
+    similar_size = lambda x, y: (F.col(x) * JACCARD_NUM <= F.col(y) * JACCARD_DEN) & (F.col(y) * JACCARD_NUM <= F.col(x) * JACCARD_DEN)
     side = lambda x: sets.select(*(F.col(c).alias(c + x) for c in ("first", "words", "n")), F.col("sid").alias("s" + x))
-    shared_words = F.size(F.array_intersect("wordsa", "wordsb"))
-    similar = (
-        cand.join(side("a"), "sa").join(side("b"), "sb").withColumn("_i", shared_words)
-        .where(F.col("_i") * JACCARD_DEN >= (F.col("na") + F.col("nb") - F.col("_i")) * JACCARD_NUM)
-        .select(F.least("firsta", "firstb").alias("a"), F.greatest("firsta", "firstb").alias("b"))
-    )
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs ``sa, sb`` that reach the threshold, with their least ids."""
+        return (
+            pairs.distinct().join(side("a"), "sa").join(side("b"), "sb").withColumn("_i", F.size(F.array_intersect("wordsa", "wordsb")))
+            .where(F.col("_i") * JACCARD_DEN >= (F.col("na") + F.col("nb") - F.col("_i")) * JACCARD_NUM)
+            .select("sa", "sb", F.least("firsta", "firstb").alias("a"), F.greatest("firsta", "firstb").alias("b"))
+        )
+
+    bucket = ["t", "c", "l", "w"]
+    least = prefixes.groupBy(*bucket).agg(F.min(F.struct("sid", "n")).alias("least"))
+    to_least = verified(prefixes.join(least, bucket).where((F.col("least.sid") < F.col("sid")) & similar_size("least.n", "n"))
+                        .select(F.col("least.sid").alias("sa"), F.col("sid").alias("sb"))).checkpoint()
+    groups = to_least.groupBy(F.col("sb").alias("sid")).agg(F.min("sa").alias("group"))
+    grouped = prefixes.join(groups, "sid", "left").withColumn("group", F.coalesce("group", "sid"))
+    mixed = grouped.groupBy(*bucket).agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select(*bucket)
+    grouped = grouped.join(mixed, bucket, "left_semi")
+    others = grouped.alias("a").join(grouped.alias("b"), bucket).where(
+        (F.col("a.sid") < F.col("b.sid")) & (F.col("a.group") != F.col("b.group")) & similar_size("a.n", "b.n"))
+    similar = to_least.unionByName(verified(others.select(F.col("a.sid").alias("sa"), F.col("b.sid").alias("sb")))).select("a", "b")
     return equal.unionByName(similar).where(F.col("a") != F.col("b")).distinct()
 
 

@@ -8,7 +8,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.operators import approx, cleaning, history, insights, models, similarity, versions
+from hirelake.operators import approx, bundles, cleaning, history, insights, models, similarity, versions
 from hirelake.operators.cleaning import clean_landed_postings
 from hirelake.operators.filters import STANDARD
 from hirelake.session import scratch_path
@@ -66,6 +66,11 @@ def top_skills_by_title(spark: SparkSession, root: str, k: int = 5) -> DataFrame
     return insights.top_skills_by_title(tables.jobs(spark, root), tables.job_skills(spark, root), k)
 
 
+def skill_bundles(spark: SparkSession, root: str, min_postings: int = 5, min_share: float = 0.01) -> DataFrame:
+    """Skills that each title's postings ask for together."""
+    return bundles.skill_bundles(tables.jobs(spark, root), tables.job_skills(spark, root), min_postings, min_share)
+
+
 def emerging_skills(spark: SparkSession, root: str, since: dt.date = dt.date(2025, 10, 1)) -> DataFrame:
     return insights.emerging_skills(tables.jobs(spark, root), tables.job_skills(spark, root), since)
 
@@ -128,6 +133,11 @@ def yearly_pay_by_title(spark: SparkSession, root: str) -> DataFrame:
     return history.yearly_pay_by_title(tables.postings(spark, root))
 
 
+def skill_pay_gap(spark: SparkSession, root: str) -> DataFrame:
+    """What postings that ask for a skill pay against others of their title."""
+    return history.skill_pay_gap(tables.postings(spark, root))
+
+
 def list_raw_files(spark: SparkSession, root: str, prefix: str = "raw/") -> DataFrame:
     return rp.list_raw_files(tables.raw_pages(spark, root), prefix)
 

@@ -4,6 +4,7 @@ postings and responses are made up."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,3 +103,23 @@ def test_copies_of_one_posting_cost_one_link_each(spark):
     groups = near_duplicate_postings(table).collect()
     assert {(r.group_id, r["size"]) for r in groups} == {("j000", 201)}
     assert {r.job_id for r in groups} == {f"j{i:03d}" for i in range(200)} | {"k1"}
+
+
+def test_near_equal_descriptions_link_in_proportion(spark):
+    """Made-up re-issued jobs whose descriptions differ in a reference number,
+    next to another family under the same title."""
+    rng = random.Random(3)
+    common = [f"w{i}" for i in range(60)]
+    texts = [common + [f"ref{i}"] for i in range(200)] + [common[:20] + [f"v{i % 45}" for i in range(45)] + [f"no{i}"] for i in range(60)]
+    texts += [rng.sample(common, 57) for _ in range(40)]
+    rows = [(f"j{i:03}", "t", "c", "l", " ".join(words)) for i, words in enumerate(texts)]
+    table = spark.createDataFrame(rows, "job_id string, job_title string, employer_name string, job_location string, job_description string")
+    assert near_duplicate_links(table.limit(200)).count() < 3 * 200
+    group = {r[0]: r[0] for r in rows}
+    for i, a in enumerate(texts):
+        for j, b in enumerate(texts[:i]):
+            if 10 * len(set(a) & set(b)) >= 9 * len(set(a) | set(b)):
+                old, new = sorted((group[rows[i][0]], group[rows[j][0]]), reverse=True)
+                group = {k: new if v == old else v for k, v in group.items()}
+    got = {r["job_id"]: r["group_id"] for r in near_duplicate_postings(table).collect()}
+    assert {**{k: k for k in group}, **got} == group
