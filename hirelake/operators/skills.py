@@ -19,8 +19,10 @@ from hirelake.functions.categories import (
     category_definitions,
     classify,
 )
-from hirelake.functions.text import clean_skill, scrub_skill
+from hirelake.functions.text import clean_skill, collapse_spaces, scrub_skill
 from hirelake.operators.filters import JobFilter
+from hirelake.operators.quality import PLACEHOLDER_SKILL
+from hirelake.session import ensure_checkpoint_dir
 
 # Stop terms: a cleaned skill containing any of them is not a skill.
 STOP_TERMS = [
@@ -266,3 +268,38 @@ def company_category_mix(jobs: DataFrame, skills: DataFrame) -> DataFrame:
                  mix["company"].eqNullSafe(F.col("_c")))
         .select("company", "cat", "postings", "company_postings")
     )
+
+
+# What a skill is made of besides separators; one must not go on before or after it.
+SKILL_LETTER = r"[\p{L}\p{Nd}+#]"
+
+
+def found_skills(jobs: DataFrame, skills: DataFrame, postings: DataFrame, min_postings: int = 5) -> DataFrame:
+    """``job_id, skill``: known skills that the landed descriptions of stored
+    postings without skills name.
+
+    Known are the cleaned skills with the shape of one that at least ``min_postings``
+    postings have. A skill counts where no letter, digit, + or # touches it; case
+    and the kind of white space don't matter. Descriptions meet skills by the skill's
+    first word, so only those that hold it are searched for the whole skill."""
+    words = lambda c: F.regexp_extract_all(c, F.lit(f"({SKILL_LETTER}+)"), 1)
+    cleaned = skills.where(F.col("job_id").isNotNull()).select("job_id", clean_skill(F.col("skill")).alias("skill"))
+    known = (
+        filter_skill_stop_terms(filter_skill_shape(cleaned)).where(F.col("skill") != PLACEHOLDER_SKILL)
+        .groupBy("skill").agg(F.count_distinct("job_id").alias("n")).where(F.col("n") >= min_postings)
+        # A skill of separators alone has no word and is looked up under the empty one.
+        .select("skill", F.coalesce(F.try_element_at(words(F.col("skill")), F.lit(1)), F.lit("")).alias("word"))
+    )
+    skilled = skills.where(~F.col("skill").eqNullSafe(PLACEHOLDER_SKILL)).select("job_id")
+    ensure_checkpoint_dir(jobs.sparkSession)
+    texts = (
+        postings.where(F.col("job_description").isNotNull())
+        .join(jobs.select("job_id"), "job_id", "left_semi").join(skilled, "job_id", "left_anti")
+        .select("job_id", F.lower(collapse_spaces(F.col("job_description"))).alias("text"))
+        .withColumn("digest", F.sha2("text", 256)).dropDuplicates(["job_id", "digest"]).checkpoint()
+    )
+    held = F.array_distinct(F.concat(words(F.col("text")), F.array(F.lit(""))))
+    candidates = texts.select("job_id", "digest", F.explode(held).alias("word")).join(known, "word").drop("word")
+    whole = F.concat(F.lit(f"(?<!{SKILL_LETTER})\\Q"), "skill", F.lit(f"\\E(?!{SKILL_LETTER})"))
+    return candidates.join(texts, ["job_id", "digest"]).where(F.contains("text", "skill") & F.rlike("text", whole)) \
+        .select("job_id", "skill").distinct()

@@ -42,6 +42,28 @@ def first_seen_posting(clean: DataFrame, order: Sequence[str] = LANDED_ORDER,
     )
 
 
+def latest_posting(clean: DataFrame) -> DataFrame:
+    """One row per non-null ``job_id``: of its versions landed on its last day, the
+    first (see :func:`first_seen_posting`)."""
+    age = F.coalesce(-F.unix_date("ingest_date"), F.lit(1 << 30))
+    return first_seen_posting(clean.withColumn("_age", age), ["_age", *LANDED_ORDER]).drop("_age")
+
+
+def with_change(latest: DataFrame, stored: DataFrame) -> DataFrame:
+    """``latest`` with what it does to the stored postings as ``change``: ``inserted``
+    where no row has the id, ``unchanged`` where exactly one has and it is equal in all
+    columns but the skills, else ``updated``. ``same_skills`` tells whether the stored skills
+    are equal too."""
+    columns = [c for c in CLEAN_COLUMNS if c not in ("job_id", "skills")]
+    before = stored.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(
+        F.count("*").alias("_rows"), F.min(F.struct(*columns)).alias("_old"),
+        F.array_sort(F.flatten(F.collect_list("skills"))).alias("_skills"))
+    change = F.when(F.col("_rows").isNull(), "inserted") \
+        .when((F.col("_rows") == 1) & F.col("_old").eqNullSafe(F.struct(*columns)), "unchanged").otherwise("updated")
+    return latest.join(before, "job_id", "left").withColumns({
+        "change": change, "same_skills": F.col("_skills").eqNullSafe(F.col("skills"))}).drop("_rows", "_old", "_skills")
+
+
 def new_jobs_only(rows: DataFrame, stored_jobs: DataFrame) -> DataFrame:
     """Rows whose ``job_id`` is in no stored row.
 

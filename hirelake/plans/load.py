@@ -13,7 +13,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake import schemas
@@ -21,7 +21,8 @@ from hirelake.functions.parse import is_array, reads_json, whole_json
 from hirelake.operators.cleaning import clean_landed_postings, clean_postings
 from hirelake.operators.dashboard import daily_trend
 from hirelake.operators.filters import STANDARD, JobFilter
-from hirelake.operators.versions import LANDED_ORDER, first_seen_posting, new_jobs_only
+from hirelake.operators.skills import found_skills
+from hirelake.operators.versions import LANDED_ORDER, first_seen_posting, latest_posting, new_jobs_only, with_change
 from hirelake.plans.landed import (
     _WS_SQL,
     CLEAN_ROWS_SQL,
@@ -123,6 +124,55 @@ def daily_refresh(spark: SparkSession, root: str, flt: JobFilter = STANDARD, sto
     return daily_trend(store.jobs(), flt).join(new, "d", "left").na.fill(0, ["new_jobs"])
 
 
+def update_postings(store: PostingStore, clean: DataFrame) -> DataFrame:
+    """Bring stored postings and their skills up to their latest delivery and add
+    unseen ones. Returns ``OUTPUT`` and ``change`` (see :func:`with_change`) for every
+    delivered id, as the store then holds it; counting by ``change`` gives the
+    inserted and updated postings. A second run finds all of them unchanged and
+    writes nothing."""
+    spark = store.spark
+    path = scratch_path(spark, "latest-postings")
+    with_change(latest_posting(clean), store.loaded()).write.parquet(path)
+    latest = spark.read.parquet(path)
+    store.upsert(latest.where((F.col("change") != "unchanged") | ~F.col("same_skills")))
+    return store.loaded().select(*OUTPUT).join(latest.select("job_id", "change"), "job_id")
+
+
+def _imported(spark: SparkSession, root: str, name: str) -> PostingStore:
+    """A new store in the work folder that holds a folder's stored tables."""
+    store = PostingStore(spark, scratch_path(spark, name))
+    store.import_tables(tables.jobs(spark, root), tables.job_skills(spark, root))
+    return store
+
+
+def update_store(spark: SparkSession, root: str, store: PostingStore | None = None) -> DataFrame:
+    """Update the folder's stored postings from all landed ones. Without a
+    ``store`` this happens in a copy in the work folder."""
+    store = store or _imported(spark, root, "update-store")
+    return update_postings(store, clean_landed_postings(tables.postings(spark, root)))
+
+
+def fill_missing_skills(spark: SparkSession, root: str, min_postings: int = 5, store: PostingStore | None = None) -> DataFrame:
+    """Give stored postings without skills the known ones that their descriptions
+    name; returns the added ``job_id, skill`` rows. A second run adds nothing. See
+    :func:`update_store` for ``store``."""
+    skills = store.job_skills() if store else tables.job_skills(spark, root)
+    store = store or _imported(spark, root, "fill-skills")
+    path = scratch_path(spark, "found-skills")
+    found_skills(store.jobs(), skills, tables.postings(spark, root), min_postings).write.parquet(path)
+    found = spark.read.parquet(path)
+    lists = found.groupBy("job_id").agg(F.array_sort(F.collect_list("skill")).alias("found"))
+    rows = store.loaded().join(lists, "job_id")
+    # Of several rows of an id, the first gets the skills.
+    columns = F.struct(*schemas.JOB_COLUMNS)
+    place = F.row_number().over(Window.partitionBy("job_id").orderBy(columns))
+    filled = rows.withColumn("skills", F.when(place == 1, F.concat("skills", "found")).otherwise(F.col("skills")))
+    path = scratch_path(spark, "filled-postings")
+    filled.select(*OUTPUT, "ingest_date").write.parquet(path)
+    store.upsert(spark.read.parquet(path))
+    return found
+
+
 def rebuild(store: PostingStore, clean: DataFrame) -> str:
     """Replace the store's table with the winners of all landed rows."""
     winners = first_seen_posting(clean).select(*OUTPUT)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,16 +112,41 @@ class MonthlyTable:
         merge = [m for m in months if m["files"] > 1 and m["mean"] < small_file]
         if not merge:
             return {"files_before": before, "files_after": before}
-        path = self._new_version()
         old = [f"{self.root}/{f}" for m in merge for f in m["folders"]]
-        self._write(self._read(old), path, "error")
-        if self._read([path]).count() != self._read(old).count():
-            raise RuntimeError("rows were appended during the compaction; the table stays as it was")
-        for kept in (f for m in months if m not in merge for f in m["folders"]):
-            write_marker(self.spark, f"{path}/_keeps/{kept.replace('/', '@')}")
-        write_marker(self.spark, f"{path}/_complete")
+
+        def check(path: str) -> None:
+            if self._read([path]).count() != self._read(old).count():
+                raise RuntimeError("rows were appended during the compaction; the table stays as it was")
+
+        self._switch(self._read(old), [f for m in months if m not in merge for f in m["folders"]], check)
         return {"files_before": before, "files_after": self.files().count()}
 
+    def _switch(self, rows: DataFrame, kept: list[str], check: Callable[[str], None] = lambda path: None) -> None:
+        """Write ``rows`` as a new version that takes over the ``kept`` month folders."""
+        path = self._new_version()
+        self._write(rows, path, "error")
+        check(path)
+        for folder in kept:
+            write_marker(self.spark, f"{path}/_keeps/{folder.replace('/', '@')}")
+        write_marker(self.spark, f"{path}/_complete")
+
+    def upsert(self, rows: DataFrame, key: str) -> None:
+        """Put ``rows`` in the place of all rows with the same ``key``, and add those
+        with a new one. Readers see all of it at once or, if the job stops midway,
+        nothing. Only months that lose or gain rows are rewritten.
+
+        ``rows`` is read several times; pass a written or persisted table that does
+        not depend on this one."""
+        stored, keys = self.read(), rows.select(key).distinct()
+        folder = F.concat(F.lit("month="), F.coalesce(F.col("month").cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")))
+        lost = stored.join(keys, key, "left_semi").select(folder.alias("m"))
+        touched = {r["m"] for r in lost.unionByName(rows.select(folder.alias("m"))).distinct().collect()}
+        if not touched:
+            return
+        folders = self.files().select("month", "folder").distinct().collect()
+        others = stored.where(folder.isin(*touched)).join(keys, key, "left_anti")
+        self._switch(others.unionByName(rows.select(*self.schema.names)), [f["folder"] for f in folders if f["month"] not in touched])
+
 
 class PostingStore:
     def __init__(self, spark: SparkSession, root: str,
@@ -184,6 +210,29 @@ class PostingStore:
         self.table.replace(self._stored(rows, load_id))
         return load_id
 
+    def upsert(self, rows: DataFrame) -> str:
+        """Replace the stored postings of the ids in ``rows``, skills included, and
+        add unseen ones, in one step (see :meth:`MonthlyTable.upsert`)."""
+        if self.base_jobs is not None:
+            raise ValueError("a store over other tables cannot change their rows; take them in with import_tables first")
+        load_id = uuid.uuid4().hex
+        self.table.upsert(self._stored(rows, load_id), "job_id")
+        return load_id
+
+    def import_tables(self, jobs: DataFrame, skills: DataFrame) -> str:
+        """Take in tables kept apart, every posting row as it is. The skills of an id lie
+        with one of its rows, so that they are stored once; skills whose id has no
+        posting stay out."""
+        lists = skills.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(F.array_sort(F.collect_list("skill")).alias("skills"))
+        columns = F.struct(*schemas.JOB_COLUMNS)
+        rows = jobs.groupBy(*schemas.JOB_COLUMNS).agg(F.count("*").alias("copies"))
+        first = rows.groupBy("job_id").agg(F.min(columns).alias("first")).join(lists, "job_id").select("first", "skills")
+        one = rows.withColumn("first", columns).join(first, "first", "left") \
+            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+        none = F.array().cast("array<string>")
+        held = F.when(F.col("copy") == 1, F.coalesce("skills", none)).otherwise(none)
+        return self.append(one.select(*schemas.JOB_COLUMNS, held.alias("skills")))
+
     def compact(self) -> dict[str, int]:
         """Merge small files, postings and skills alike (see :meth:`MonthlyTable.compact`)."""
         return self.table.compact()
