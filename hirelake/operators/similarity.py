@@ -100,7 +100,7 @@ def near_duplicate_links(postings: DataFrame) -> DataFrame:
     # order; ordered by hash, no word counts are needed.
     prefix_len = F.col("n") - F.floor((F.col("n") * JACCARD_NUM + (JACCARD_DEN - 1)) / JACCARD_DEN) + 1
     ordered = F.array_sort(F.transform("words", lambda w: F.struct(F.xxhash64(w).alias("h"), w.alias("w"))))
-    prefixes = sets.select("sid", "t", "c", "l", "n", F.explode(F.slice(ordered, F.lit(1), prefix_len.cast("int"))["w"]).alias("w"))
+    prefixes = sets.select("sid", "t", "c", "l", "n", F.explode(F.slice(ordered, F.lit(1), prefix_len.cast("int"))["w"]).alias("w")).checkpoint()
     similar_size = lambda x, y: (F.col(x) * JACCARD_NUM <= F.col(y) * JACCARD_DEN) & (F.col(y) * JACCARD_NUM <= F.col(x) * JACCARD_DEN)
     side = lambda x: sets.select(*(F.col(c).alias(c + x) for c in ("first", "words", "n")), F.col("sid").alias("s" + x))
 
