@@ -25,7 +25,6 @@ from hirelake.llm.labelled import training_sample
 
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = range(3, 8)
-FEATURES = 1000
 # Words kept per worker with the features they have.
 REMEMBERED = 300_000
 
@@ -103,8 +102,8 @@ def _arrays(texts: pa.Array, features: Callable[[str], list[int]]) -> pa.StructA
 COUNTED = "struct<ids: array<long>, counts: array<int>, words: int>"
 
 
-def telling_features(sample: DataFrame, toxic: int, other: int) -> dict[int, float]:
-    """The ``FEATURES`` features whose share of documents differs most between
+def telling_features(sample: DataFrame, toxic: int, other: int, size: int) -> dict[int, float]:
+    """The ``size`` features whose share of documents differs most between
     toxic and other ones, with the difference in standard errors. Features of
     fewer than three documents are left out."""
     @F.arrow_udf(COUNTED)
@@ -117,13 +116,15 @@ def telling_features(sample: DataFrame, toxic: int, other: int) -> dict[int, flo
     best = sample.select("label", F.explode(every("text")["ids"]).alias("id")) \
         .groupBy("id").agg(seen.alias("seen"), bad.alias("bad")).where(F.col("seen") >= 3) \
         .select("id", ((F.col("bad") / toxic - (F.col("seen") - F.col("bad")) / other) / error).alias("z")) \
-        .orderBy(F.desc(F.abs("z")), "id").limit(FEATURES)
+        .orderBy(F.desc(F.abs("z")), "id").limit(size)
     return {r["id"]: r["z"] for r in best.collect()}
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 8_000) -> OrdinalModel:
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 8_000, features: int = 1_000) -> OrdinalModel:
     """Fit on at most ``max_rows`` labelled documents (``labels`` has ``doc_id,
-    toxic``).
+    toxic``), with weights for the ``features`` most telling features of that sample.
+    Every document is then scored by its whole text. Repeated rows of a document
+    count each time.
 
     The labels only say whether a document is toxic. Its grade follows from how
     densely it uses the features that set toxic documents apart: 1 up to the
@@ -135,7 +136,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 8_000) -> OrdinalMod
     toxic_docs = sizes.get(1, 0)
     if not 0 < toxic_docs < sum(sizes.values()):
         return OrdinalModel({}, np.array([np.inf]))
-    telling = telling_features(sample, toxic_docs, sum(sizes.values()) - toxic_docs)
+    telling = telling_features(sample, toxic_docs, sum(sizes.values()) - toxic_docs, features)
 
     @F.arrow_udf(COUNTED)
     def chosen_only(texts: pa.Array) -> pa.Array:
@@ -145,9 +146,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 8_000) -> OrdinalMod
     toxic = rows["label"].to_numpy() == 1
     chosen = np.array(sorted(telling), np.int64)
     row = np.repeat(np.arange(len(toxic)), pc.list_value_length(rows["ids"]).to_numpy())
-    features, n = (pc.list_flatten(rows[c]).to_numpy() for c in ("ids", "counts"))
+    ids, n = (pc.list_flatten(rows[c]).to_numpy() for c in ("ids", "counts"))
     counts = np.zeros((len(toxic), len(chosen)))
-    counts[row, np.searchsorted(chosen, features)] = n
+    counts[row, np.searchsorted(chosen, ids)] = n
     x = weight_of(counts, rows["words"].to_numpy()[:, None])
     density = x[:, [telling[f] > 0 for f in chosen.tolist()]].sum(axis=1)
     grade = np.where(toxic, 1 + (density > np.median(density[toxic])), 0)
