@@ -164,6 +164,15 @@ def company_rows(postings: DataFrame) -> DataFrame:
     return postings.groupBy("employer_name").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def company_counts(postings: DataFrame) -> DataFrame:
+    """:func:`company_postings` and :func:`company_rows` as one running count, so that
+    arriving rows are read by one job and each employer has one total to keep."""
+    ids = postings.where(F.col("job_id").isNotNull()).select("employer_name", "job_id").dropDuplicates()
+    count = lambda df, p, r: df.select("employer_name", F.lit(p).alias("p"), F.lit(r).alias("r"))
+    return count(ids, 1, 0).unionByName(count(postings, 0, 1)).groupBy("employer_name").agg(
+        F.sum("p").alias("postings"), F.sum("r").alias("rows"))
+
+
 def join_company_counts(posts: DataFrame, rows: DataFrame) -> DataFrame:
     """Final table of the two running counts; every employer has rows."""
     p = posts.withColumnRenamed("employer_name", "_e")

@@ -126,6 +126,16 @@ def test_quarantine_and_company_streams_equal_batch(spark):
     assert got == [("", 1, 1), ("Acme", 5, 11)]
 
 
+def test_one_job_counts_postings_and_rows_of_each_employer(spark):
+    src, ck = scratch_path(spark, "src"), scratch_path(spark, "ck")
+    result = jobs.UpdatedCounts(spark, scratch_path(spark, "companies"), ["employer_name"])
+    for d in sorted(DAYS):
+        write_day(spark, src, d)
+        jobs.run(jobs.running_counts(jobs.company_counts(spark.readStream.schema(schemas.POSTINGS).parquet(src)), result, ck))
+    got = {tuple(r) for r in result.read("employer_name string, postings bigint, rows bigint").collect()}
+    assert got == {(None, 1, 1), ("Acme", 5, 11)}
+
+
 def test_update_mode_counts_survive_a_restart_and_late_postings(spark):
     src = scratch_path(spark, "src")
     store = PostingStore(spark, scratch_path(spark, "store"))
