@@ -10,7 +10,7 @@ from hirelake.functions.text import collapse_spaces, name_key, split_words
 from hirelake.operators.graph import connected_components, pagerank
 from hirelake.operators.insights import skill_pairs
 from hirelake.operators.quality import PLACEHOLDER_SKILL
-from hirelake.session import ensure_checkpoint_dir
+from hirelake.session import ensure_checkpoint_dir, scratch_path
 
 
 def employer_clusters(postings: DataFrame) -> DataFrame:
@@ -43,64 +43,74 @@ def _norm(c):
     return F.lower(collapse_spaces(c))
 
 
+# Sizes of one class differ by less than this factor, which exceeds that of similar sets (10/9).
+SIZE_CLASS = 1.125
+
+
+def _marks(sets: DataFrame) -> DataFrame:
+    """``sid, n, mark``: hashes of which two word sets of a block share one at least if
+    their Jaccard similarity reaches the threshold. ``sets`` has one row per set.
+
+    Similar sets whose smaller one has ``a`` words differ in ``a / 9`` words at most.
+    With the words dealt by hash into one part more than that, some part holds the same
+    words in both. The number of parts follows from the smaller set's size class, so each
+    set has marks for its own class and for the one below. A part may be empty; the nulls
+    behind the words give every part a row."""
+    own = F.floor(F.log("n") / F.log(F.lit(SIZE_CLASS)))
+    parts = F.floor(F.pow(F.lit(SIZE_CLASS), F.col("level") + 1) * (JACCARD_DEN - JACCARD_NUM) / JACCARD_NUM) + 1
+    levels = sets.where("n > 0").withColumn("level", F.explode(F.array(own - 1, own))).withColumn("parts", parts)
+    hashed = F.xxhash64("word")
+    return levels.select("sid", "n", "block", "level", "parts", F.posexplode(
+        F.concat("words", F.array_repeat(F.lit(None).cast("string"), F.col("parts").cast("int")))).alias("at", "word")) \
+        .withColumn("part", F.when(F.col("word").isNull(), F.col("at") - F.col("n")).otherwise(F.pmod(hashed, "parts"))) \
+        .groupBy("sid", "n", "block", "level", "part").agg(F.bit_xor(F.when(F.col("word").isNull(), 0).otherwise(hashed)).alias("held")) \
+        .select("sid", "n", F.xxhash64("block", "level", "part", "held").alias("mark"))
+
+
 def near_duplicate_links(postings: DataFrame) -> DataFrame:
     """Pairs of different ids with equal normalized title, employer and
     location whose description word sets have Jaccard similarity >= 0.9.
 
     Equal descriptions in a (title, employer, location) block are linked to the
     least id among them, so copies cost one link each. Different word sets are
-    compared by exact prefix filtering: two sets reaching the threshold must
-    share one of the first ``n - ceil(0.9 n) + 1`` words of each in a fixed
-    order. Candidates share such a word within a block and pass the size filter;
-    each is then verified on the full word sets.
+    candidates if they share a mark (see :func:`_marks`), which stands for about a
+    tenth of their words, so unlike descriptions of a block hardly ever meet, however many
+    it has. Candidates are verified on the full word sets; only theirs are moved.
 
-    Each set is first compared only with the least set under each of its words.
+    Each set is first compared only with the least set under each of its marks.
     Sets found similar to the same one are in one group already, so descriptions that
     differ in a reference number cost one link each; only sets of different groups
     are compared after that. Returns ``a, b`` (a < b), whose
     connected components are the groups; not every similar pair is listed."""
+    spark = postings.sparkSession
+    ensure_checkpoint_dir(spark)
     base = (
         postings.where(F.col("job_id").isNotNull() & F.col("job_description").isNotNull())
         .select(
             "job_id",
-            _norm(F.col("job_title")).alias("t"),
-            _norm(F.col("employer_name")).alias("c"),
-            _norm(F.col("job_location")).alias("l"),
-            "job_description",
+            F.struct(_norm(F.col("job_title")).alias("t"), _norm(F.col("employer_name")).alias("c"),
+                     _norm(F.col("job_location")).alias("l")).alias("block"),
+            F.sort_array(F.array_distinct(split_words(F.lower("job_description")))).alias("words"),
         )
-        .where(F.col("t").isNotNull() & F.col("c").isNotNull() & F.col("l").isNotNull())
-    )
-    # Only blocks holding two different ids can link; most hold one, so they
-    # are dropped before any description is split into words.
-    shared = (
-        base.select("t", "c", "l", "job_id").distinct()
-        .groupBy("t", "c", "l").agg(F.count(F.lit(1)).alias("_ids"))
-        .where(F.col("_ids") >= 2).drop("_ids")
-    )
-    ensure_checkpoint_dir(postings.sparkSession)
-    # The word sets feed three branches below; write them once.
-    rows = (
-        base.join(shared, ["t", "c", "l"], "left_semi")
-        # Spread the word splitting over all tasks: only rows of shared blocks
-        # move, and the split no longer follows the scan's file layout.
-        .repartition("job_id")
-        .select("job_id", "t", "c", "l",
-                F.array_sort(F.array_distinct(split_words(F.lower("job_description")))).alias("words"))
-        .distinct()
-        .withColumn("sid", F.sha2(F.to_json(F.struct("t", "c", "l", "words")), 256))
-        .checkpoint()
+        .where(F.col("block.t").isNotNull() & F.col("block.c").isNotNull() & F.col("block.l").isNotNull())
     )
+    # Written once; each use below reads only the columns that it needs.
+    path = scratch_path(spark, "descriptions")
+    base.select("job_id", F.unhex(F.md5(F.to_json(F.struct("block", "words")))).alias("sid"), F.xxhash64("block").alias("block"),
+                "words", F.size("words").alias("n")).write.parquet(path)
+    rows = spark.read.parquet(path)
     # Postings with the same words form a star around the least id; only the
     # different word sets of a block are compared.
-    sets = rows.groupBy("sid").agg(F.min("job_id").alias("first"), *(F.any_value(x).alias(x) for x in "tcl"),
-                                   F.any_value("words").alias("words")).withColumn("n", F.size("words")).checkpoint()
-    equal = rows.select("sid", "job_id").join(sets.select("sid", "first"), "sid") \
-        .select(F.col("first").alias("a"), F.col("job_id").alias("b"))
-    # Sets that are similar enough share one of their first words in any fixed
-    # order; ordered by hash, no word counts are needed.
-    prefix_len = F.col("n") - F.floor((F.col("n") * JACCARD_NUM + (JACCARD_DEN - 1)) / JACCARD_DEN) + 1
-    ordered = F.array_sort(F.transform("words", lambda w: F.struct(F.xxhash64(w).alias("h"), w.alias("w"))))
-    prefixes = sets.select("sid", "t", "c", "l", "n", F.explode(F.slice(ordered, F.lit(1), prefix_len.cast("int"))["w"]).alias("w")).checkpoint()
+    ids = rows.select("sid", "job_id").distinct()
+    firsts = ids.groupBy("sid").agg(F.min("job_id").alias("first"))
+    equal = ids.join(firsts, "sid").select(F.col("first").alias("a"), F.col("job_id").alias("b"))
+    # Dealt by set alone, so that its words need not move again to be put into parts.
+    marked = _marks(rows.select("sid", "block", "words", "n").groupBy("sid").agg(*(F.any_value(c).alias(c) for c in ("block", "words", "n"))))
+    repeated = marked.groupBy("mark").agg(F.count("*").alias("_sets")).where("_sets > 1").select("mark")
+    marked = marked.join(repeated, "mark", "left_semi").checkpoint()
+    least = marked.groupBy("mark").agg(F.min(F.struct("sid", "n")).alias("least"))
+    sets = rows.select("sid", "words", "n").join(marked.select("sid").distinct(), "sid", "left_semi").distinct() \
+        .join(firsts, "sid").checkpoint()
     similar_size = lambda x, y: (F.col(x) * JACCARD_NUM <= F.col(y) * JACCARD_DEN) & (F.col(y) * JACCARD_NUM <= F.col(x) * JACCARD_DEN)
     side = lambda x: sets.select(*(F.col(c).alias(c + x) for c in ("first", "words", "n")), F.col("sid").alias("s" + x))
 
@@ -112,15 +122,13 @@ def near_duplicate_links(postings: DataFrame) -> DataFrame:
             .select("sa", "sb", F.least("firsta", "firstb").alias("a"), F.greatest("firsta", "firstb").alias("b"))
         )
 
-    bucket = ["t", "c", "l", "w"]
-    least = prefixes.groupBy(*bucket).agg(F.min(F.struct("sid", "n")).alias("least"))
-    to_least = verified(prefixes.join(least, bucket).where((F.col("least.sid") < F.col("sid")) & similar_size("least.n", "n"))
+    to_least = verified(marked.join(least, "mark").where((F.col("least.sid") < F.col("sid")) & similar_size("least.n", "n"))
                         .select(F.col("least.sid").alias("sa"), F.col("sid").alias("sb"))).checkpoint()
     groups = to_least.groupBy(F.col("sb").alias("sid")).agg(F.min("sa").alias("group"))
-    grouped = prefixes.join(groups, "sid", "left").withColumn("group", F.coalesce("group", "sid"))
-    mixed = grouped.groupBy(*bucket).agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select(*bucket)
-    grouped = grouped.join(mixed, bucket, "left_semi")
-    others = grouped.alias("a").join(grouped.alias("b"), bucket).where(
+    grouped = marked.join(groups, "sid", "left").withColumn("group", F.coalesce("group", "sid"))
+    mixed = grouped.groupBy("mark").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("mark")
+    grouped = grouped.join(mixed, "mark", "left_semi")
+    others = grouped.alias("a").join(grouped.alias("b"), "mark").where(
         (F.col("a.sid") < F.col("b.sid")) & (F.col("a.group") != F.col("b.group")) & similar_size("a.n", "b.n"))
     similar = to_least.unionByName(verified(others.select(F.col("a.sid").alias("sa"), F.col("b.sid").alias("sb")))).select("a", "b")
     return equal.unionByName(similar).where(F.col("a") != F.col("b")).distinct()
@@ -129,7 +137,7 @@ def near_duplicate_links(postings: DataFrame) -> DataFrame:
 def near_duplicate_postings(postings: DataFrame) -> DataFrame:
     """Ids grouped with their re-issued copies: ``job_id, group_id, size``
     for every group of two or more ids."""
-    links = near_duplicate_links(postings)
+    links = near_duplicate_links(postings).checkpoint()
     nodes = links.select(F.col("a").alias("id")).unionByName(links.select(F.col("b").alias("id")))
     comp = connected_components(nodes, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))

@@ -13,7 +13,7 @@ from hirelake.functions.parse import extract_skills
 from hirelake.operators.approx import sample_postings
 from hirelake.operators.cleaning import quarantine_reason, with_qualifications
 from hirelake.operators.graph import pagerank
-from hirelake.operators.similarity import near_duplicate_links, near_duplicate_postings
+from hirelake.operators.similarity import _marks, near_duplicate_links, near_duplicate_postings
 from hirelake.plans import landing
 from hirelake.session import scratch_path
 from hirelake.sources import raw_pages as rp
@@ -123,3 +123,18 @@ def test_near_equal_descriptions_link_in_proportion(spark):
                 group = {k: new if v == old else v for k, v in group.items()}
     got = {r["job_id"]: r["group_id"] for r in near_duplicate_postings(table).collect()}
     assert {**{k: k for k in group}, **got} == group
+
+
+def test_unlike_descriptions_of_common_words_hardly_meet(spark):
+    # Made-up descriptions from one small vocabulary; the last ten are near copies of the first ten.
+    draw = random.Random(3)
+    texts = [draw.sample([f"word{i}" for i in range(150)], 70) for _ in range(300)]
+    texts += [[*t[1:], "changed"] for t in texts[:10]]
+    sets = spark.createDataFrame([(i, 1, sorted(t), len(t)) for i, t in enumerate(texts)], "sid int, block long, words array<string>, n int")
+    marks = _marks(sets).select("sid", "mark")
+    met = marks.join(marks.withColumnRenamed("sid", "other"), "mark").where("sid < other").select("sid", "other").distinct().collect()
+    assert {(i, 300 + i) for i in range(10)} <= {tuple(r) for r in met}
+    assert len(met) < 300
+    rows = [(f"p{i:03}", "Data Engineer", "Acme", "Remote", " ".join(t)) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "job_id string, job_title string, employer_name string, job_location string, job_description string")
+    assert {tuple(r) for r in near_duplicate_links(table).collect()} == {(f"p{i:03}", f"p{300 + i}") for i in range(10)}
