@@ -20,6 +20,7 @@ from hirelake.functions.text import (
     like_pattern,
     name_key,
     scrub_skill,
+    split_words,
     strip_unicode,
 )
 
@@ -84,6 +85,12 @@ def test_strip_and_collapse_unicode_space(spark):
     assert got == ["Acme Corp"]
 
 
+def test_words_part_at_every_white_space_character_and_no_other(spark):
+    chars = [chr(i) for i in range(0x10000) if not 0xD800 <= i < 0xE000]
+    got = one_col(spark, [f"a{c}b{c}" for c in chars], split_words)
+    assert [c for c, words in zip(chars, got) if words == ["a", "b"]] == [c for c in chars if c.isspace()]
+
+
 def test_scrub_replaces_before_lowercasing(spark):
     got = one_col(spark, ["C++", "c++, java", "Résumé review", "power bi"], scrub_skill)
     assert got == [" ++", "c++  java", "  sum  review", "power bi"]
