@@ -67,6 +67,14 @@ def _marks(sets: DataFrame) -> DataFrame:
         .select("sid", "n", F.xxhash64("block", "level", "part", "held").alias("mark"))
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the work folder and read back. Spark then knows how small they
+    are before it plans a join with them, and leaves the other side where it is."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def near_duplicate_links(postings: DataFrame) -> DataFrame:
     """Pairs of different ids with equal normalized title, employer and
     location whose description word sets have Jaccard similarity >= 0.9.
@@ -95,10 +103,8 @@ def near_duplicate_links(postings: DataFrame) -> DataFrame:
         .where(F.col("block.t").isNotNull() & F.col("block.c").isNotNull() & F.col("block.l").isNotNull())
     )
     # Written once; each use below reads only the columns that it needs.
-    path = scratch_path(spark, "descriptions")
-    base.select("job_id", F.unhex(F.md5(F.to_json(F.struct("block", "words")))).alias("sid"), F.xxhash64("block").alias("block"),
-                "words", F.size("words").alias("n")).write.parquet(path)
-    rows = spark.read.parquet(path)
+    rows = _written(base.select("job_id", F.unhex(F.md5(F.to_json(F.struct("block", "words")))).alias("sid"),
+                                F.xxhash64("block").alias("block"), "words", F.size("words").alias("n")), "descriptions")
     # Postings with the same words form a star around the least id; only the
     # different word sets of a block are compared.
     ids = rows.select("sid", "job_id").distinct()
@@ -106,10 +112,11 @@ def near_duplicate_links(postings: DataFrame) -> DataFrame:
     equal = ids.join(firsts, "sid").select(F.col("first").alias("a"), F.col("job_id").alias("b"))
     # Dealt by set alone, so that its words need not move again to be put into parts.
     marked = _marks(rows.select("sid", "block", "words", "n").groupBy("sid").agg(*(F.any_value(c).alias(c) for c in ("block", "words", "n"))))
-    repeated = marked.groupBy("mark").agg(F.count("*").alias("_sets")).where("_sets > 1").select("mark")
-    marked = marked.join(repeated, "mark", "left_semi").checkpoint()
+    repeated = _written(marked.groupBy("mark").agg(F.count("*").alias("_sets")).where("_sets > 1").select("mark"), "shared-marks")
+    marked = _written(marked.join(repeated, "mark", "left_semi"), "marked-sets")
     least = marked.groupBy("mark").agg(F.min(F.struct("sid", "n")).alias("least"))
-    sets = rows.select("sid", "words", "n").join(marked.select("sid").distinct(), "sid", "left_semi").distinct() \
+    alike = _written(marked.select("sid").distinct(), "alike-sets")
+    sets = rows.select("sid", "words", "n").join(alike, "sid", "left_semi").distinct() \
         .join(firsts, "sid").checkpoint()
     similar_size = lambda x, y: (F.col(x) * JACCARD_NUM <= F.col(y) * JACCARD_DEN) & (F.col(y) * JACCARD_NUM <= F.col(x) * JACCARD_DEN)
     side = lambda x: sets.select(*(F.col(c).alias(c + x) for c in ("first", "words", "n")), F.col("sid").alias("s" + x))

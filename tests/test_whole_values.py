@@ -13,7 +13,7 @@ from hirelake.functions.parse import extract_skills
 from hirelake.operators.approx import sample_postings
 from hirelake.operators.cleaning import quarantine_reason, with_qualifications
 from hirelake.operators.graph import pagerank
-from hirelake.operators.similarity import _marks, near_duplicate_links, near_duplicate_postings
+from hirelake.operators.similarity import _marks, _written, near_duplicate_links, near_duplicate_postings
 from hirelake.plans import landing
 from hirelake.session import scratch_path
 from hirelake.sources import raw_pages as rp
@@ -125,6 +125,13 @@ def test_near_equal_descriptions_link_in_proportion(spark):
     assert {**{k: k for k in group}, **got} == group
 
 
+def test_a_large_table_stays_in_place_when_it_meets_a_few_written_rows(spark):
+    few = spark.range(10_000_000).where("id % 1000000 = 0")
+    plan = lambda rows: spark.range(10_000_000).join(rows, "id", "left_semi")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan(few.checkpoint())
+    assert "BroadcastHashJoin" in plan(_written(few, "few"))
+
+
 def test_unlike_descriptions_of_common_words_hardly_meet(spark):
     # Made-up descriptions from one small vocabulary; the last ten are near copies of the first ten.
     draw = random.Random(3)
