@@ -64,7 +64,8 @@ class MonthlyTable:
         leaves no files."""
         folders = self.folders()
         if not folders:
-            return self.spark.createDataFrame([], self.schema)
+            # Known to be empty when planned; rows made from a Python list would start Python workers.
+            return self.spark.range(0).where(F.lit(False)).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
         return self._read(folders)
 
     def _read(self, folders: list[str]) -> DataFrame:

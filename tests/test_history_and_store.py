@@ -12,6 +12,7 @@ from hirelake.operators import history
 from hirelake.plans import load
 from hirelake.session import scratch_path
 from hirelake.sources import tables
+from hirelake.sources.store import PostingStore
 
 
 def landed(spark, *rows):
@@ -78,3 +79,13 @@ def test_load_report_counts_what_a_load_per_folder_inserts(spark, sf001):
     for day in sorted(report)[:3]:
         one = load.backfill(store, pages.where(pages["path"].startswith(f"raw/{day}/")))
         assert (one.postings, one.skills) == report[day]
+
+
+def test_a_new_store_is_known_to_be_empty_before_anything_runs(spark):
+    loaded = PostingStore(spark, scratch_path(spark, "new-store")).loaded()
+    assert loaded.columns == schemas.STORED.names
+    assert [f.dataType for f in loaded.schema] == [f.dataType for f in schemas.STORED]
+    assert all(f.nullable for f in loaded.schema)
+    plan = loaded._jdf.queryExecution().executedPlan().toString()
+    assert "LocalTableScan <empty>" in plan, plan
+    assert loaded.count() == 0
